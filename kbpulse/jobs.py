@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from kbpulse.model import REGION_TABLES
-from kbpulse.plans import drilldown, summary
+from kbpulse.plans import drilldown, explore, summary
 from kbpulse.sources.tables import Tables
 
 # Standard report settings.
@@ -124,3 +124,97 @@ def trend_matrix(
     spark: SparkSession, data_dir: str, account_id: int = DRILLDOWN_ACCOUNT, as_of=REPORT_DATE, days: int = TREND_DAYS
 ) -> DataFrame:
     return drilldown.trend_matrix(_trends_all(_tables(spark, data_dir), as_of, days, sort=False), account_id)
+
+
+# --- portfolio, search and breakdowns ---------------------------------------
+
+# Standard choices of the account search.
+FILTER_CHOICES = {"term": "", "arr_band": "$100K-$500K", "segment": "Enterprise", "industry": "All"}
+
+
+def _summary(t: Tables, region: str = "AMER") -> DataFrame:
+    return summary.account_summary(t.metrics(region), t.account_snapshot(), sort=False)
+
+
+def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.portfolio_kpis(_summary(_tables(spark, data_dir)))
+
+
+def portfolio_kpi_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.portfolio_kpi_text(explore.portfolio_kpis(_summary(_tables(spark, data_dir))))
+
+
+def facet_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.facet_options(_summary(_tables(spark, data_dir)))
+
+
+def account_search(spark: SparkSession, data_dir: str, term: str = "zen|^42000") -> DataFrame:
+    return explore.search_accounts(_summary(_tables(spark, data_dir)), term)
+
+
+def account_search_literal(spark: SparkSession, data_dir: str, term: str = "s.a.") -> DataFrame:
+    return explore.search_accounts(_summary(_tables(spark, data_dir)), term, literal=True)
+
+
+def _filtered(t: Tables, choices: dict) -> DataFrame:
+    return explore.filter_accounts(_summary(t), **choices)
+
+
+def filtered_accounts(spark: SparkSession, data_dir: str, **choices) -> DataFrame:
+    return _filtered(_tables(spark, data_dir), {**FILTER_CHOICES, **choices})
+
+
+def account_options(spark: SparkSession, data_dir: str, **choices) -> DataFrame:
+    return explore.account_options(_filtered(_tables(spark, data_dir), {**FILTER_CHOICES, **choices}))
+
+
+def account_profile(spark: SparkSession, data_dir: str, account_id: int = DRILLDOWN_ACCOUNT) -> DataFrame:
+    return explore.account_profile(_filtered(_tables(spark, data_dir), {"term": ""}), account_id)
+
+
+def facet_value_counts(
+    spark: SparkSession, data_dir: str, term: str = "zen", arr_band: str = "$500K+", segment: str = "All", industry: str = "All"
+) -> DataFrame:
+    return explore.facet_value_counts(_summary(_tables(spark, data_dir)), term, arr_band, segment, industry)
+
+
+def kpis_by_facet(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.kpis_by_facet(_summary(_tables(spark, data_dir)))
+
+
+def kpis_by_crm_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.kpis_by_crm_region(_summary(_tables(spark, data_dir)))
+
+
+def region_kpi_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return explore.region_kpi_comparison({r: _summary(t, r) for r in REGION_TABLES})
+
+
+def threshold_alerts(spark: SparkSession, data_dir: str, threshold: float = 50.0) -> DataFrame:
+    from kbpulse.operators.readings import clean_readings, latest_per_series
+    from kbpulse.operators.rollups import account_rollup
+
+    rollup = account_rollup(latest_per_series(clean_readings(_tables(spark, data_dir).metrics("AMER"))))
+    return explore.threshold_alerts(rollup, threshold)
+
+
+def lowest_readiness_accounts(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    return explore.lowest_readiness_accounts(_summary(_tables(spark, data_dir)), k)
+
+
+def brand_ranking_within_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return explore.brand_ranking_within_account(drilldown.brand_detail_all(t.metrics("AMER"), t.brand_snapshot(), sort=False))
+
+
+def brand_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.brand_count_distribution(_summary(_tables(spark, data_dir)))
+
+
+def seat_utilization_vs_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.seat_utilization_vs_scores(_summary(_tables(spark, data_dir)))
+
+
+def score_arr_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.score_arr_correlation(_summary(_tables(spark, data_dir)))
