@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from kbpulse.model import REGION_TABLES
-from kbpulse.plans import drilldown, explore, summary
+from kbpulse.plans import drilldown, explore, reports, summary
+from kbpulse.workspace import run_folder
 from kbpulse.sources.tables import Tables
 
 # Standard report settings.
@@ -218,3 +219,29 @@ def seat_utilization_vs_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_arr_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.score_arr_correlation(_summary(_tables(spark, data_dir)))
+
+
+# --- reports ------------------------------------------------------------------
+
+
+def account_report(spark: SparkSession, data_dir: str, **choices) -> DataFrame:
+    return reports.account_report(_filtered(_tables(spark, data_dir), {**FILTER_CHOICES, **choices}))
+
+
+def brand_report(spark: SparkSession, data_dir: str, account_id: int = DRILLDOWN_ACCOUNT) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return reports.brand_report(drilldown.brand_detail_all(t.metrics("AMER"), t.brand_snapshot(), account_id=account_id, sort=False))
+
+
+def brand_report_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return reports.brand_report_all(drilldown.brand_detail_all(t.metrics("AMER"), t.brand_snapshot(), sort=False))
+
+
+def account_report_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Export the unfiltered account report as CSV and return the rows read
+    back from the written folder."""
+    report = reports.account_report(_filtered(_tables(spark, data_dir), {"term": ""}))
+    folder = folder or run_folder(spark, "account_report_export")
+    reports.export_report(report, folder)
+    return reports.read_exported_report(spark, folder, report)
