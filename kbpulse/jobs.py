@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from kbpulse.model import REGION_TABLES
-from kbpulse.plans import drilldown, explore, reports, summary
+from kbpulse.plans import drilldown, explore, quality, reports, summary
 from kbpulse.workspace import run_folder
 from kbpulse.sources.tables import Tables
 
@@ -245,3 +245,71 @@ def account_report_export(spark: SparkSession, data_dir: str, folder: str | None
     folder = folder or run_folder(spark, "account_report_export")
     reports.export_report(report, folder)
     return reports.read_exported_report(spark, folder, report)
+
+
+# --- data quality -------------------------------------------------------------
+
+
+def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_readings(_tables(spark, data_dir).metrics("AMER"))
+
+
+def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.key_conflicts(_tables(spark, data_dir).metrics("AMER"))
+
+
+def out_of_catalogue_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.out_of_catalogue_metrics(_tables(spark, data_dir).metrics("AMER"))
+
+
+def invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.invalid_values(_tables(spark, data_dir).metrics("AMER"))
+
+
+def unmatched_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.unmatched_accounts(t.metrics("AMER"), t.account_snapshot())
+
+
+def duplicate_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_current_customers(_tables(spark, data_dir).account_snapshot())
+
+
+def brands_missing_from_newest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.brands_missing_from_newest_snapshot(t.metrics("AMER"), t.brand_snapshot())
+
+
+def unknown_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.unknown_brands(t.metrics("AMER"), t.brand_snapshot())
+
+
+def brand_owner_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.brand_owner_mismatches(t.metrics("AMER"), t.brand_snapshot())
+
+
+def brand_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.brand_name_collisions(_tables(spark, data_dir).brand_snapshot())
+
+
+def future_dated_readings(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    return quality.future_dated_readings(_tables(spark, data_dir).metrics("AMER"), as_of)
+
+
+def latest_flag_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.latest_flag_mismatches(_tables(spark, data_dir).account_snapshot())
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrivals(_tables(spark, data_dir).metrics("AMER"))
+
+
+def accounts_in_both_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.accounts_in_both_regions(t.metrics("AMER"), t.metrics("EMEA"))
+
+
+def stale_series(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, days: int = 30) -> DataFrame:
+    return quality.stale_series(_tables(spark, data_dir).metrics("AMER"), as_of, days)
