@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from kbpulse.model import REGION_TABLES
-from kbpulse.plans import drilldown, explore, quality, reports, summary
+from kbpulse.plans import drilldown, explore, history, quality, reports, series, summary
 from kbpulse.workspace import run_folder
 from kbpulse.sources.tables import Tables
 
@@ -313,3 +313,40 @@ def accounts_in_both_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_series(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, days: int = 30) -> DataFrame:
     return quality.stale_series(_tables(spark, data_dir).metrics("AMER"), as_of, days)
+
+
+# --- snapshot history and series analytics -----------------------------------
+
+# Standard period of the daily score views: the trend window ending on the
+# reporting date.
+PERIOD_START = REPORT_DATE - dt.timedelta(days=TREND_DAYS)
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.customer_history(_tables(spark, data_dir).account_snapshot())
+
+
+def customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.customer_changes(_tables(spark, data_dir).account_snapshot())
+
+
+def brand_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.brand_renames(_tables(spark, data_dir).brand_snapshot())
+
+
+def forward_filled_daily_scores(spark: SparkSession, data_dir: str, start=PERIOD_START, end=REPORT_DATE) -> DataFrame:
+    return series.forward_filled_daily_scores(_tables(spark, data_dir).metrics("AMER"), start, end)
+
+
+def decline_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.decline_streaks(_tables(spark, data_dir).metrics("AMER"))
+
+
+def score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.score_anomalies(_tables(spark, data_dir).metrics("AMER"))
+
+
+def score_change_between_dates(
+    spark: SparkSession, data_dir: str, start: str = "2025-12-01 00:00:00", end: str = "2025-12-31 23:59:59.999999"
+) -> DataFrame:
+    return series.score_change_between_dates(_tables(spark, data_dir).metrics("AMER"), start, end)
