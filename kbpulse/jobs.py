@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from kbpulse.model import REGION_TABLES
-from kbpulse.plans import drilldown, explore, history, quality, reports, series, summary
+from kbpulse.plans import drilldown, estimates, explore, history, quality, reports, series, summary
 from kbpulse.workspace import run_folder
 from kbpulse.sources.tables import Tables
 
@@ -350,3 +350,26 @@ def score_change_between_dates(
     spark: SparkSession, data_dir: str, start: str = "2025-12-01 00:00:00", end: str = "2025-12-31 23:59:59.999999"
 ) -> DataFrame:
     return series.score_change_between_dates(_tables(spark, data_dir).metrics("AMER"), start, end)
+
+
+# --- distributions, sketches and models --------------------------------------
+
+
+def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.score_histogram(_tables(spark, data_dir).metrics("AMER"))
+
+
+def approx_distinct_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_brands(_tables(spark, data_dir).metrics("AMER"))
+
+
+def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_score_quantiles(_tables(spark, data_dir).metrics("AMER"))
+
+
+def account_clustering(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    return estimates.account_clustering(_summary(_tables(spark, data_dir)), k=k)
+
+
+def score_forecast(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    return estimates.score_forecast(_tables(spark, data_dir).metrics("AMER"), as_of)
