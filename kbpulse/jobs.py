@@ -14,7 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from kbpulse.model import REGION_TABLES
-from kbpulse.plans import drilldown, estimates, explore, history, quality, reports, series, summary
+from kbpulse.plans import drilldown, estimates, explore, history, quality, refresh, reports, series, summary
+from kbpulse.sources import ingest
+from kbpulse.operators import snapshots
 from kbpulse.workspace import run_folder
 from kbpulse.sources.tables import Tables
 
@@ -373,3 +375,40 @@ def account_clustering(spark: SparkSession, data_dir: str, k: int = 4) -> DataFr
 
 def score_forecast(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     return estimates.score_forecast(_tables(spark, data_dir).metrics("AMER"), as_of)
+
+
+# --- snapshots, ingest and materialised results -------------------------------
+
+
+def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.current_customers(_tables(spark, data_dir).account_snapshot())
+
+
+def current_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.current_brands(_tables(spark, data_dir).brand_snapshot())
+
+
+def metrics_ingest(spark: SparkSession, data_dir: str, region: str = "AMER", out_dir: str | None = None) -> DataFrame:
+    return ingest.ingest_metrics(spark, data_dir, region, out_dir or run_folder(spark, "metrics_ingest"))
+
+
+def account_snapshot_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return ingest.ingest_account_snapshot(spark, data_dir, out_dir or run_folder(spark, "account_snapshot_ingest"))
+
+
+def brand_snapshot_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return ingest.ingest_brand_snapshot(spark, data_dir, out_dir or run_folder(spark, "brand_snapshot_ingest"))
+
+
+def dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    region: str = "AMER",
+    now: dt.datetime = dt.datetime(2026, 1, 1),
+    store_root: str | None = None,
+    ttl_seconds: float = refresh.TTL_SECONDS,
+) -> DataFrame:
+    """Materialised account summary; without ``store_root`` a new, empty
+    store is used, so the summary is computed and stored."""
+    root = store_root or run_folder(spark, "dashboard_store")
+    return refresh.dashboard_refresh(spark, data_dir, root, region, now, ttl_seconds)

@@ -86,3 +86,16 @@ POINT_IN_TIME_SUMMARY_SQL = f"""WITH readings AS ({sqltext.clean_readings_sql('m
   WHERE created_at <= TIMESTAMP '2025-11-15 00:00:00'),
 latest AS ({sqltext.latest_sql('readings')})
 {sqltext.account_rollup_sql('latest')}"""
+
+CURRENT_CUSTOMERS_SQL = "SELECT DISTINCT * FROM account_snapshot WHERE is_latest"
+
+CURRENT_BRANDS_SQL = sqltext.current_brands_sql()
+
+METRICS_INGEST_SQL = f"""SELECT DISTINCT *, 'AMER' AS region FROM ({sqltext.clean_readings_sql('metrics_amer')})
+WHERE account_id IS NOT NULL AND brand_id IS NOT NULL AND metric_id IS NOT NULL AND created_at IS NOT NULL"""
+
+ACCOUNT_SNAPSHOT_INGEST_SQL = "SELECT DISTINCT * FROM account_snapshot WHERE snapshot_date IS NOT NULL"
+
+BRAND_SNAPSHOT_INGEST_SQL = "SELECT DISTINCT * FROM brand_snapshot"
+
+DASHBOARD_REFRESH_SQL = f"""SELECT *, 'AMER' AS region, TIMESTAMP '2026-01-01 00:00:00' AS refreshed_at FROM ({ACCOUNT_SUMMARY_SQL})"""
