@@ -12,10 +12,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from kbpulse.model import REGION_TABLES
 from kbpulse.plans import drilldown, estimates, explore, history, quality, refresh, reports, series, summary
 from kbpulse.sources import ingest
+from kbpulse.streaming import jobs as streaming
+from kbpulse.streaming.store import VersionedStore
+from kbpulse.model import ACCOUNT_SUMMARY_COLUMNS, METRICS_SCHEMA
 from kbpulse.operators import snapshots
 from kbpulse.workspace import run_folder
 from kbpulse.sources.tables import Tables
@@ -412,3 +416,66 @@ def dashboard_refresh(
     store is used, so the summary is computed and stored."""
     root = store_root or run_folder(spark, "dashboard_store")
     return refresh.dashboard_refresh(spark, data_dir, root, region, now, ttl_seconds)
+
+
+# --- streaming and incremental maintenance ------------------------------------
+
+
+def _stream_work(spark: SparkSession, name: str, work_dir: str | None):
+    import os
+
+    work = work_dir or run_folder(spark, name)
+    return VersionedStore(spark, os.path.join(work, "tables")), os.path.join(work, "checkpoint")
+
+
+def _or_empty(spark: SparkSession, df, schema):
+    return df if df is not None else spark.createDataFrame([], schema)
+
+
+def streaming_latest_metrics(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None
+) -> DataFrame:
+    t = _tables(spark, data_dir)
+    store, checkpoint = _stream_work(spark, "streaming_latest_metrics", work_dir)
+    streaming.stream_latest_metrics(streaming.metric_stream(spark, t.path("metrics_amer"), max_files_per_trigger), store, checkpoint)
+    return _or_empty(spark, store.read("latest"), METRICS_SCHEMA)
+
+
+def streaming_daily_close(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None
+) -> DataFrame:
+    t = _tables(spark, data_dir)
+    store, checkpoint = _stream_work(spark, "streaming_daily_close", work_dir)
+    streaming.stream_daily_close(streaming.metric_stream(spark, t.path("metrics_amer"), max_files_per_trigger), store, checkpoint)
+    return _or_empty(spark, store.read("daily_close"), T.StructType([*METRICS_SCHEMA.fields, T.StructField("metric_date", T.DateType())]))
+
+
+def streaming_quality_counts(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None
+) -> DataFrame:
+    t = _tables(spark, data_dir)
+    store, checkpoint = _stream_work(spark, "streaming_quality_counts", work_dir)
+    streaming.stream_quality_counts(streaming.metric_stream(spark, t.path("metrics_amer"), max_files_per_trigger), store, checkpoint)
+    return streaming.quality_counts_result(store)
+
+
+def latest_state_merge(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None
+) -> DataFrame:
+    t = _tables(spark, data_dir)
+    store, checkpoint = _stream_work(spark, "latest_state_merge", work_dir)
+    streaming.merge_batches(streaming.metric_stream(spark, t.path("metrics_amer"), max_files_per_trigger), store, checkpoint)
+    return _or_empty(spark, store.read("latest"), METRICS_SCHEMA)
+
+
+def streaming_account_summary(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None
+) -> DataFrame:
+    t = _tables(spark, data_dir)
+    store, checkpoint = _stream_work(spark, "streaming_account_summary", work_dir)
+    stream = streaming.metric_stream(spark, t.path("metrics_amer"), max_files_per_trigger)
+    streaming.stream_account_summary(stream, t.account_snapshot(), store, checkpoint)
+    out = store.read("summary")
+    if out is None:
+        return summary.account_summary(t.metrics("AMER").limit(0), t.account_snapshot())
+    return out.select(*ACCOUNT_SUMMARY_COLUMNS).orderBy("account_id")

@@ -238,3 +238,5 @@ SELECT b.account_id, b.brand_id,
        CASE WHEN b.brand_id IS NOT NULL AND (b.brand_name = '' OR lower(b.brand_name) = 'account average' OR k.n > 1)
             THEN b.brand_name || ' (' || CAST(b.brand_id AS VARCHAR) || ')' ELSE b.brand_name END AS column_label
 FROM b LEFT JOIN k ON b.account_id = k.account_id AND lower(b.brand_name) = k.key"""
+
+STREAMING_DAILY_CLOSE_SQL = DAILY_CLOSE_SQL

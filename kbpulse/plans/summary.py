@@ -99,3 +99,14 @@ ACCOUNT_SNAPSHOT_INGEST_SQL = "SELECT DISTINCT * FROM account_snapshot WHERE sna
 BRAND_SNAPSHOT_INGEST_SQL = "SELECT DISTINCT * FROM brand_snapshot"
 
 DASHBOARD_REFRESH_SQL = f"""SELECT *, 'AMER' AS region, TIMESTAMP '2026-01-01 00:00:00' AS refreshed_at FROM ({ACCOUNT_SUMMARY_SQL})"""
+
+STREAMING_LATEST_METRICS_SQL = LATEST_METRICS_SQL
+LATEST_STATE_MERGE_SQL = LATEST_METRICS_SQL
+STREAMING_ACCOUNT_SUMMARY_SQL = ACCOUNT_SUMMARY_SQL
+
+STREAMING_QUALITY_COUNTS_SQL = """SELECT CAST(created_at AS DATE) AS metric_date, count(*) AS rows,
+       count(*) FILTER (WHERE value_amount IS NULL) AS null_values,
+       count(*) FILTER (WHERE isnan(value_amount) OR value_amount < 0 OR value_amount > 100) AS bad_values,
+       count(*) FILTER (WHERE metric_id NOT IN ('article_ai_readiness', 'content_coverage', 'article_freshness')) AS other_metric,
+       count(*) - count(DISTINCT (account_id, brand_id, metric_id, value_amount, trend_change_amount, created_at)) AS repeats
+FROM metrics_amer GROUP BY 1"""
