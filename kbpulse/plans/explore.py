@@ -316,3 +316,30 @@ q AS (SELECT metric_id, count(*) AS pairs, corr(x, y) AS r, var_pop(x) AS vx, va
 m(metric_id) AS (VALUES ('article_ai_readiness'), ('content_coverage'), ('article_freshness'))
 SELECT m.metric_id, coalesce(q.pairs, 0) AS pairs, CASE WHEN q.pairs >= 2 AND q.vx > 0 AND q.vy > 0 THEN q.r END AS correlation
 FROM m LEFT JOIN q ON m.metric_id = q.metric_id"""
+
+PORTFOLIO_KPI_TEXT_SQL = f"""SELECT format('{{:,}}', total_accounts) AS total_accounts_text,
+       printf('%.1f', article_ai_readiness_avg) || '%' AS article_ai_readiness_text,
+       printf('%.1f', content_coverage_avg) || '%' AS content_coverage_text,
+       printf('%.1f', article_freshness_avg) || '%' AS article_freshness_text
+FROM ({PORTFOLIO_KPIS_SQL})"""
+
+ACCOUNT_PROFILE_SQL = f"""SELECT account_id,
+       coalesce(account_name || ' (Account ' || CAST(account_id AS VARCHAR) || ')', 'Account ' || CAST(account_id AS VARCHAR)) AS title,
+       subdomain, industry,
+       CASE WHEN arr_usd IS NOT NULL THEN '$' || format('{{:,.0f}}', arr_usd) END AS arr_text
+FROM {_SUMMARY} WHERE account_id = 4200017 LIMIT 1"""
+
+_DETAIL_ALL = f"""(WITH readings AS ({sqltext.clean_readings_sql('metrics_amer')}),
+latest AS ({sqltext.latest_sql('readings')}),
+b AS ({sqltext.brand_rollup_sql('latest')}),
+cur AS ({sqltext.current_brands_sql()})
+SELECT b.*, {sqltext.brand_name_sql('b', 'cur')} AS brand_name FROM b LEFT JOIN cur ON b.brand_id = cur.brand_id)"""
+
+BRAND_RANKING_WITHIN_ACCOUNT_SQL = f"""SELECT account_id, brand_id, brand_name, article_ai_readiness_value AS readiness,
+       CAST(rank() OVER (PARTITION BY account_id ORDER BY article_ai_readiness_value DESC) AS INTEGER) AS rank_in_account,
+       count(*) OVER (PARTITION BY account_id) AS brands_ranked
+FROM {_DETAIL_ALL} d WHERE article_ai_readiness_value IS NOT NULL"""
+
+BRAND_NAME_MAP_SQL = f"""SELECT account_id,
+       map_from_entries(coalesce(list(struct_pack(k := brand_id, v := brand_name)) FILTER (WHERE brand_id IS NOT NULL), [])) AS brand_names
+FROM {_DETAIL_ALL} d GROUP BY account_id"""

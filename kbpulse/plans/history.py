@@ -155,3 +155,18 @@ n AS (SELECT * FROM t WHERE snapshot_date = (SELECT d FROM d2) AND account_id IN
         for a in CUSTOMER_ATTRIBUTES
     )
 )
+
+CUSTOMER_HISTORY_SQL = f"""WITH r AS (SELECT DISTINCT * FROM account_snapshot),
+d AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS idx FROM (SELECT DISTINCT snapshot_date FROM r)),
+n AS (SELECT account_id, snapshot_date, count(*) AS cnt FROM r GROUP BY account_id, snapshot_date),
+v AS (SELECT r.*, d.idx, n.cnt > 1 AS conflict, struct_pack({_ATTRS}) AS version
+      FROM r JOIN d ON r.snapshot_date = d.snapshot_date JOIN n ON r.account_id = n.account_id AND r.snapshot_date = n.snapshot_date),
+s AS (SELECT *, CASE WHEN lag(idx) OVER w IS NULL OR lag(idx) OVER w <> idx - 1 OR version IS DISTINCT FROM lag(version) OVER w THEN 1 ELSE 0 END AS start
+      FROM v WHERE NOT conflict WINDOW w AS (PARTITION BY account_id ORDER BY idx)),
+g AS (SELECT *, sum(start) OVER (PARTITION BY account_id ORDER BY idx ROWS UNBOUNDED PRECEDING) AS run FROM s),
+m AS (SELECT account_id, min(snapshot_date) AS valid_from, max(snapshot_date) AS valid_to, any_value(version) AS version, false AS conflict
+      FROM g GROUP BY account_id, run
+      UNION ALL SELECT account_id, snapshot_date, snapshot_date, version, true FROM v WHERE conflict)
+SELECT account_id, valid_from, valid_to, {', '.join('version.' + a for a in CUSTOMER_ATTRIBUTES)}, conflict,
+       valid_to = (SELECT max(snapshot_date) FROM account_snapshot) AS is_current
+FROM m"""

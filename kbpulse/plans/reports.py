@@ -141,3 +141,6 @@ d AS (SELECT b.*, {sqltext.brand_name_sql('b', 'cur')} AS brand_name FROM b LEFT
 
 BRAND_REPORT_SQL = _DETAIL.format(where=" WHERE account_id = 4200017") + f"\nSELECT {_spec_sql(BRAND_REPORT_COLUMNS)} FROM d"
 BRAND_REPORT_ALL_SQL = _DETAIL.format(where="") + f"\nSELECT account_id, {_spec_sql(BRAND_REPORT_COLUMNS)} FROM d"
+
+ACCOUNT_REPORT_EXPORT_SQL = f"""SELECT {_spec_sql(ACCOUNT_REPORT_COLUMNS)}
+FROM ({sqltext.account_summary_sql('metrics_amer')})"""

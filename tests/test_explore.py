@@ -77,3 +77,21 @@ def test_filters_commute(spark, sf001):
     a = explore.filter_accounts(explore.filter_accounts(s, arr_band="$500K+"), term="a")
     b = explore.filter_accounts(s, term="a", arr_band="$500K+")
     assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+
+
+MORE = [
+    ("portfolio_kpi_text", explore.PORTFOLIO_KPI_TEXT_SQL),
+    ("account_profile", explore.ACCOUNT_PROFILE_SQL),
+    ("brand_ranking_within_account", explore.BRAND_RANKING_WITHIN_ACCOUNT_SQL),
+    ("brand_name_map", explore.BRAND_NAME_MAP_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", MORE, ids=[c[0] for c in MORE])
+def test_more_match_sql(spark, sf001, name, sql):
+    assert_same(getattr(jobs, name)(spark, sf001), duck(sf001, sql))
+
+
+@pytest.mark.parametrize("name,sql", MORE, ids=[c[0] for c in MORE])
+def test_more_match_sql_on_odd_rows(spark, odd, name, sql):
+    assert_same(getattr(jobs, name)(spark, odd), duck(odd, sql))

@@ -91,3 +91,11 @@ def test_forward_fill_law(spark, sf001):
                 w = ff[(r.account_id, m)]
                 assert (v is None and w is None) or abs(v - w) < 1e-9
     assert dt.date(2025, 12, 31) == jobs.REPORT_DATE
+
+
+def test_customer_history_matches_sql(spark, sf001):
+    assert_same(jobs.customer_history(spark, sf001), duck(sf001, history.CUSTOMER_HISTORY_SQL))
+
+
+def test_customer_history_matches_sql_on_odd_rows(spark, odd):
+    assert_same(jobs.customer_history(spark, odd), duck(odd, history.CUSTOMER_HISTORY_SQL))

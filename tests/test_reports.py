@@ -59,3 +59,8 @@ def test_export_quotes_awkward_text(spark):
     assert got[0] == (1, 'Acme, "Inc."', " pad ")
     assert got[1][1] == "two\nlines"
     assert got[2] == (3, None, None)
+
+
+def test_export_matches_sql(spark, sf001):
+    folder = os.path.join(tempfile.mkdtemp(prefix="export-"), "out")
+    assert_same(jobs.account_report_export(spark, sf001, folder=folder), duck(sf001, reports.ACCOUNT_REPORT_EXPORT_SQL))
