@@ -69,14 +69,14 @@ def point_in_time_summary(spark: SparkSession, data_dir: str, at: str = "2025-11
 
 
 
-def brand_detail(spark: SparkSession, data_dir: str, account_id: int = DRILLDOWN_ACCOUNT) -> DataFrame:
+def brand_detail(spark: SparkSession, data_dir: str, account_id: int = DRILLDOWN_ACCOUNT, region: str = "AMER") -> DataFrame:
     t = _tables(spark, data_dir)
-    return drilldown.brand_detail(t.metrics("AMER"), t.brand_snapshot(), account_id)
+    return drilldown.brand_detail(t.metrics(region), t.brand_snapshot(), account_id)
 
 
-def brand_detail_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_detail_all(spark: SparkSession, data_dir: str, region: str = "AMER") -> DataFrame:
     t = _tables(spark, data_dir)
-    return drilldown.brand_detail_all(t.metrics("AMER"), t.brand_snapshot())
+    return drilldown.brand_detail_all(t.metrics(region), t.brand_snapshot())
 
 
 def daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,18 +84,23 @@ def daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_trends(
-    spark: SparkSession, data_dir: str, account_id: int = DRILLDOWN_ACCOUNT, as_of=REPORT_DATE, days: int = TREND_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    account_id: int = DRILLDOWN_ACCOUNT,
+    as_of=REPORT_DATE,
+    days: int = TREND_DAYS,
+    region: str = "AMER",
 ) -> DataFrame:
     t = _tables(spark, data_dir)
-    return drilldown.brand_trends(t.metrics("AMER"), t.brand_snapshot(), account_id, as_of, days)
+    return drilldown.brand_trends(t.metrics(region), t.brand_snapshot(), account_id, as_of, days)
 
 
-def _trends_all(t: Tables, as_of=REPORT_DATE, days: int = TREND_DAYS, sort: bool = True) -> DataFrame:
-    return drilldown.brand_trends_all(t.metrics("AMER"), t.brand_snapshot(), as_of, days, sort=sort)
+def _trends_all(t: Tables, as_of=REPORT_DATE, days: int = TREND_DAYS, sort: bool = True, region: str = "AMER") -> DataFrame:
+    return drilldown.brand_trends_all(t.metrics(region), t.brand_snapshot(), as_of, days, sort=sort)
 
 
-def brand_trends_all(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, days: int = TREND_DAYS) -> DataFrame:
-    return _trends_all(_tables(spark, data_dir), as_of, days)
+def brand_trends_all(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, days: int = TREND_DAYS, region: str = "AMER") -> DataFrame:
+    return _trends_all(_tables(spark, data_dir), as_of, days, region=region)
 
 
 def date_range_trends(spark: SparkSession, data_dir: str, start: str = "2025-11-01", end: str = "2025-11-30") -> DataFrame:
@@ -128,9 +133,16 @@ def trend_matrix_labels(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, d
 
 
 def trend_matrix(
-    spark: SparkSession, data_dir: str, account_id: int = DRILLDOWN_ACCOUNT, as_of=REPORT_DATE, days: int = TREND_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    account_id: int = DRILLDOWN_ACCOUNT,
+    as_of=REPORT_DATE,
+    days: int = TREND_DAYS,
+    region: str = "AMER",
 ) -> DataFrame:
-    return drilldown.trend_matrix(_trends_all(_tables(spark, data_dir), as_of, days, sort=False), account_id)
+    t = _tables(spark, data_dir)
+    recent = drilldown.brand_trends_all(t.metrics(region), t.brand_snapshot(), as_of, days, account_id=account_id, sort=False)
+    return drilldown.trend_matrix(recent, account_id)
 
 
 # --- portfolio, search and breakdowns ---------------------------------------
@@ -234,9 +246,9 @@ def account_report(spark: SparkSession, data_dir: str, **choices) -> DataFrame:
     return reports.account_report(_filtered(_tables(spark, data_dir), {**FILTER_CHOICES, **choices}))
 
 
-def brand_report(spark: SparkSession, data_dir: str, account_id: int = DRILLDOWN_ACCOUNT) -> DataFrame:
+def brand_report(spark: SparkSession, data_dir: str, account_id: int = DRILLDOWN_ACCOUNT, region: str = "AMER") -> DataFrame:
     t = _tables(spark, data_dir)
-    return reports.brand_report(drilldown.brand_detail_all(t.metrics("AMER"), t.brand_snapshot(), account_id=account_id, sort=False))
+    return reports.brand_report(drilldown.brand_detail_all(t.metrics(region), t.brand_snapshot(), account_id=account_id, sort=False))
 
 
 def brand_report_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,12 +171,14 @@ def trend_matrix(trends: DataFrame, account_id: int, metric_id: str | None = Non
     (sorted), then Account Average. The labels of the one account are the only
     values brought to the driver (they name the pivot columns).
     """
-    rows = trends.where(F.col("account_id") == F.lit(account_id)).where(F.col("metric_id").isin(*CATALOGUE_IDS))
+    account = trends.where(F.col("account_id") == F.lit(account_id))
+    labels = trend_matrix_labels(account)
+    rows = account.where(F.col("metric_id").isin(*CATALOGUE_IDS))
     if metric_id is not None:
         rows = rows.where(F.col("metric_id") == F.lit(metric_id))
-    labels = trend_matrix_labels(rows)
     labelled = rows.join(labels, on=["account_id", "brand_id"], how="left")
-    names = sorted(r[0] for r in labels.select("column_label").distinct().collect() if r[0] is not None)
+    shown = labels.join(rows.select("account_id", "brand_id").distinct(), ["account_id", "brand_id"], "left_semi")
+    names = sorted(r[0] for r in shown.select("column_label").distinct().collect() if r[0] is not None)
     matrix = labelled.groupBy("metric_id", "metric_date").pivot("column_label", names).agg(F.first("value_amount"))
     average = labelled.groupBy("metric_id", "metric_date").agg(F.avg("value_amount").alias(AVERAGE_COLUMN))
     out = matrix.join(average, on=["metric_id", "metric_date"], how="inner")

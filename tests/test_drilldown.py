@@ -60,3 +60,24 @@ def test_trend_matrix_average_column(spark, sf001):
         want = daily[(r.metric_id, r.metric_date)]
         got = r["Account Average"]
         assert (got is None and want is None) or abs(got - want) < 1e-9
+
+
+def test_trend_matrix_cells_equal_daily_closes(spark, sf001):
+    m = jobs.trend_matrix(spark, sf001)
+    labels = {r.brand_id: r.column_label for r in jobs.trend_matrix_labels(spark, sf001).where("account_id = 4200017").collect()}
+    closes = jobs.brand_trends(spark, sf001).where("metric_id in ('article_ai_readiness','content_coverage','article_freshness')").collect()
+    # A NULL brand id has no label and so no column; it still counts in the average.
+    want = {(r.metric_id, r.metric_date, labels[r.brand_id]): r.value_amount for r in closes if labels[r.brand_id] is not None}
+    brand_cols = [c for c in m.columns[3:-1]]
+    got = {}
+    for r in m.collect():
+        for c in brand_cols:
+            if (r.metric_id, r.metric_date, c) in want or r[c] is not None:
+                got[(r.metric_id, r.metric_date, c)] = r[c]
+    assert got == want
+
+
+def test_drilldown_follows_the_region(spark, sf001):
+    emea = jobs.brand_detail_all(spark, sf001, region="EMEA")
+    accounts = {r.account_id for r in jobs.latest_metrics(spark, sf001, region="EMEA").select("account_id").distinct().collect()}
+    assert {r.account_id for r in emea.select("account_id").distinct().collect()} == accounts
