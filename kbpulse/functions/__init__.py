@@ -2,6 +2,7 @@
 
 from kbpulse.functions.columns import (
     brand_display_name,
+    exact_mean,
     format_grouped,
     metric_label,
     nan_to_null,
@@ -13,6 +14,7 @@ from kbpulse.functions.columns import (
 
 __all__ = [
     "brand_display_name",
+    "exact_mean",
     "format_grouped",
     "metric_label",
     "nan_to_null",

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kbpulse.functions.columns import exact_mean
 from kbpulse.model import CATALOGUE_IDS, CUSTOMER_ATTRIBUTES, trend_column, value_column
 from kbpulse.operators.snapshots import customer_attributes
 
@@ -27,12 +28,13 @@ def _measures(agg, catalogue: Sequence[str]):
 
 def account_rollup(latest: DataFrame, catalogue: Sequence[str] = CATALOGUE_IDS) -> DataFrame:
     """One row per account: distinct non-NULL brands, the plain mean over its
-    series of each catalogue metric's value and trend (NULLs skipped), and the
+    series of each catalogue metric's value and trend (NULLs skipped; exact,
+    see ``exact_mean``), and the
     newest reading time. Metric ids outside the catalogue count only for the
     brand count and the last update."""
     return latest.groupBy("account_id").agg(
         F.count_distinct("brand_id").alias("brand_count"),
-        *_measures(F.avg, catalogue),
+        *_measures(exact_mean, catalogue),
         F.max("created_at").alias("last_updated"),
     )
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kbpulse.functions.columns import metric_label
+from kbpulse.functions.columns import exact_mean, metric_label
 from kbpulse.model import CATALOGUE_IDS
 from kbpulse.operators.readings import clean_readings, daily_close, latest_per_series, trailing_window
 from kbpulse.operators.rollups import brand_rollup
@@ -98,7 +98,7 @@ def account_daily_average(trends: DataFrame) -> DataFrame:
     return (
         trends.where(F.col("metric_id").isin(*CATALOGUE_IDS))
         .groupBy("account_id", "metric_id", "metric_date")
-        .agg(F.avg("value_amount").alias("account_average"), F.count("value_amount").alias("brand_values"))
+        .agg(exact_mean("value_amount").alias("account_average"), F.count("value_amount").alias("brand_values"))
         .select(
             "account_id",
             "metric_id",
@@ -114,7 +114,7 @@ def portfolio_daily_trend(daily_average: DataFrame) -> DataFrame:
     """Daily portfolio mean of account-level daily averages (each account
     weighs the same)."""
     return daily_average.groupBy("metric_id", "metric_date").agg(
-        F.count("account_average").alias("accounts"), F.avg("account_average").alias("portfolio_average")
+        F.count("account_average").alias("accounts"), exact_mean("account_average").alias("portfolio_average")
     )
 
 
@@ -180,7 +180,7 @@ def trend_matrix(trends: DataFrame, account_id: int, metric_id: str | None = Non
     shown = labels.join(rows.select("account_id", "brand_id").distinct(), ["account_id", "brand_id"], "left_semi")
     names = sorted(r[0] for r in shown.select("column_label").distinct().collect() if r[0] is not None)
     matrix = labelled.groupBy("metric_id", "metric_date").pivot("column_label", names).agg(F.first("value_amount"))
-    average = labelled.groupBy("metric_id", "metric_date").agg(F.avg("value_amount").alias(AVERAGE_COLUMN))
+    average = labelled.groupBy("metric_id", "metric_date").agg(exact_mean("value_amount").alias(AVERAGE_COLUMN))
     out = matrix.join(average, on=["metric_id", "metric_date"], how="inner")
     return out.select(
         "metric_id", metric_label().alias("metric_label"), "metric_date", *[F.col(f"`{n}`") for n in names], F.col(f"`{AVERAGE_COLUMN}`")
@@ -218,12 +218,12 @@ DATE_RANGE_TRENDS_SQL = _TRENDS_BODY.format(
 
 ACCOUNT_DAILY_AVERAGE_SQL = f"""WITH t AS ({BRAND_TRENDS_ALL_SQL}),
 labels(metric_id, metric_label) AS (VALUES ('article_ai_readiness', 'AI Readiness'), ('content_coverage', 'Content Coverage'), ('article_freshness', 'Article Freshness'))
-SELECT t.account_id, t.metric_id, l.metric_label, t.metric_date, avg(t.value_amount) AS account_average, count(t.value_amount) AS brand_values
+SELECT t.account_id, t.metric_id, l.metric_label, t.metric_date, {sqltext.exact_avg_sql('t.value_amount')} AS account_average, count(t.value_amount) AS brand_values
 FROM t JOIN labels l ON t.metric_id = l.metric_id
 GROUP BY t.account_id, t.metric_id, l.metric_label, t.metric_date"""
 
 PORTFOLIO_DAILY_TREND_SQL = f"""WITH a AS ({ACCOUNT_DAILY_AVERAGE_SQL})
-SELECT metric_id, metric_date, count(account_average) AS accounts, avg(account_average) AS portfolio_average
+SELECT metric_id, metric_date, count(account_average) AS accounts, {sqltext.exact_avg_sql('account_average')} AS portfolio_average
 FROM a GROUP BY metric_id, metric_date"""
 
 METRIC_AVAILABILITY_SQL = f"""WITH t AS ({BRAND_TRENDS_ALL_SQL}),
@@ -234,11 +234,11 @@ SELECT a.account_id, l.metric_id, l.metric_label, coalesce(c.n, 0) > 0 AS has_hi
 FROM accts a CROSS JOIN labels l LEFT JOIN c ON c.account_id = a.account_id AND c.metric_id = l.metric_id"""
 
 TREND_MATRIX_LABELS_SQL = f"""WITH t AS ({BRAND_TRENDS_ALL_SQL}),
-b AS (SELECT DISTINCT account_id, brand_id, brand_name FROM t),
-k AS (SELECT account_id, lower(brand_name) AS key, count(DISTINCT brand_id) AS n FROM b GROUP BY account_id, lower(brand_name))
+b AS (SELECT DISTINCT account_id, brand_id, brand_name, {sqltext.unicode_lower_sql('brand_name')} AS key FROM t),
+k AS (SELECT account_id, key, count(DISTINCT brand_id) AS n FROM b GROUP BY account_id, key)
 SELECT b.account_id, b.brand_id,
-       CASE WHEN b.brand_id IS NOT NULL AND (b.brand_name = '' OR lower(b.brand_name) = 'account average' OR k.n > 1)
+       CASE WHEN b.brand_id IS NOT NULL AND (b.brand_name = '' OR b.key = 'account average' OR k.n > 1)
             THEN b.brand_name || ' (' || CAST(b.brand_id AS VARCHAR) || ')' ELSE b.brand_name END AS column_label
-FROM b LEFT JOIN k ON b.account_id = k.account_id AND lower(b.brand_name) = k.key"""
+FROM b LEFT JOIN k ON b.account_id = k.account_id AND b.key = k.key"""
 
 STREAMING_DAILY_CLOSE_SQL = DAILY_CLOSE_SQL

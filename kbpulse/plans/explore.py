@@ -12,13 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kbpulse.functions.columns import facet_predicate, format_grouped, percent_text, search_predicate
+from kbpulse.functions.columns import exact_mean, facet_predicate, format_grouped, percent_text, search_predicate
 from kbpulse.model import ALL, CATALOGUE_IDS, FACETS, value_column
 from kbpulse.plans import sqltext
 
 
 def _avg_columns(catalogue: Sequence[str] = CATALOGUE_IDS):
-    return [F.avg(value_column(m)).alias(f"{m}_avg") for m in catalogue]
+    return [exact_mean(value_column(m)).alias(f"{m}_avg") for m in catalogue]
 
 
 def portfolio_kpis(summary: DataFrame) -> DataFrame:
@@ -239,7 +239,7 @@ def score_arr_correlation(summary: DataFrame) -> DataFrame:
 
 
 _SUMMARY = f"({sqltext.account_summary_sql('metrics_amer')})"
-_AVGS = ", ".join(f"avg({m}_value) AS {m}_avg" for m in CATALOGUE_IDS)
+_AVGS = ", ".join(f"{sqltext.exact_avg_sql(m + '_value')} AS {m}_avg" for m in CATALOGUE_IDS)
 
 PORTFOLIO_KPIS_SQL = f"SELECT count(*) AS total_accounts, {_AVGS} FROM {_SUMMARY}"
 

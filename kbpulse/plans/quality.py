@@ -258,8 +258,9 @@ p AS (SELECT account_id, brand_id, count(*) AS rows FROM metrics_amer WHERE bran
 SELECT p.brand_id, p.account_id, o.owners AS snapshot_owners, p.rows FROM p JOIN o ON p.brand_id = o.brand_id
 WHERE NOT list_contains(o.owners, p.account_id)"""
 
-BRAND_NAME_COLLISIONS_SQL = f"""SELECT account_id, lower(brand_name) AS name_key, count(DISTINCT brand_id) AS brands, list_sort(list(DISTINCT brand_id)) AS brand_ids
-FROM ({sqltext.current_brands_sql()}) WHERE brand_name IS NOT NULL GROUP BY account_id, lower(brand_name) HAVING count(DISTINCT brand_id) >= 2"""
+BRAND_NAME_COLLISIONS_SQL = f"""SELECT account_id, {sqltext.unicode_lower_sql('brand_name')} AS name_key, count(DISTINCT brand_id) AS brands,
+       list_sort(list(DISTINCT brand_id)) AS brand_ids
+FROM ({sqltext.current_brands_sql()}) WHERE brand_name IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT brand_id) >= 2"""
 
 FUTURE_DATED_READINGS_SQL = """SELECT account_id, count(*) AS rows, min(created_at) AS earliest, max(created_at) AS latest
 FROM metrics_amer WHERE created_at >= TIMESTAMP '2026-01-01 00:00:00' GROUP BY account_id"""

@@ -9,6 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kbpulse.functions.columns import exact_mean
 from kbpulse.model import CATALOGUE_IDS, SERIES_KEYS
 from kbpulse.operators.readings import clean_readings, daily_close, latest_per_series, readings_as_of, top_per_group, window_start
 from kbpulse.plans import sqltext
@@ -118,7 +119,7 @@ def _metric_values_at(metrics: DataFrame, at: str) -> DataFrame:
     return (
         latest.where(F.col("metric_id").isin(*CATALOGUE_IDS))
         .groupBy("account_id", "metric_id")
-        .agg(F.avg("value_amount").alias("value"))
+        .agg(exact_mean("value_amount").alias("value"))
     )
 
 
@@ -156,7 +157,7 @@ FROM m"""
 
 
 def _values_at_sql(at: str) -> str:
-    return f"""SELECT account_id, metric_id, avg(value_amount) AS value FROM (
+    return f"""SELECT account_id, metric_id, {sqltext.exact_avg_sql('value_amount')} AS value FROM (
   SELECT * FROM ({sqltext.clean_readings_sql('metrics_amer')} WHERE created_at <= TIMESTAMP '{at}')
   QUALIFY row_number() OVER (PARTITION BY account_id, brand_id, metric_id ORDER BY {sqltext.RANK_ORDER_SQL}) = 1)
 WHERE metric_id IN ('article_ai_readiness', 'content_coverage', 'article_freshness') GROUP BY account_id, metric_id"""

@@ -23,11 +23,18 @@ def latest_sql(source: str) -> str:
 QUALIFY row_number() OVER (PARTITION BY account_id, brand_id, metric_id ORDER BY {RANK_ORDER_SQL}) = 1"""
 
 
+def exact_avg_sql(expr: str) -> str:
+    """Mean from an exact decimal sum, as the library computes it."""
+    return f"CAST(avg(CAST({expr} AS DECIMAL(38,12))) AS DOUBLE)"
+
+
 def measures_sql(agg: str) -> str:
     parts = []
     for m in CATALOGUE_IDS:
-        parts.append(f"{agg}(CASE WHEN metric_id = '{m}' THEN value_amount END) AS {m}_value")
-        parts.append(f"{agg}(CASE WHEN metric_id = '{m}' THEN trend_change_amount END) AS {m}_trend")
+        for col, suffix in (("value_amount", "value"), ("trend_change_amount", "trend")):
+            expr = f"CASE WHEN metric_id = '{m}' THEN {col} END"
+            text = exact_avg_sql(expr) if agg == "avg" else f"{agg}({expr})"
+            parts.append(f"{text} AS {m}_{suffix}")
     return ",\n       ".join(parts)
 
 
@@ -66,3 +73,13 @@ WHERE snapshot_date = (SELECT max(snapshot_date) FROM brand_snapshot)"""
 
 def brand_name_sql(alias_rows: str, alias_names: str) -> str:
     return f"coalesce({alias_names}.brand_name, 'Brand ' || CAST({alias_rows}.brand_id AS VARCHAR))"
+
+
+def unicode_lower_sql(expr: str) -> str:
+    """Unicode default lower-casing in DuckDB SQL, whose lower() uses simple
+    case mapping: capital I with dot above lower-cases to 'i' plus a combining
+    dot above, and a capital sigma ending a word to a final sigma."""
+    return (
+        f"lower(regexp_replace(replace({expr}, '\u0130', 'i\u0307'), "
+        f"'(\\p{{L}})\u03a3([^\\p{{L}}]|$)', '\\1\u03c2\\2', 'g'))"
+    )
