@@ -10,19 +10,21 @@ search and facet choices).
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from kbpulse.model import REGION_TABLES
+from kbpulse.model import ACCOUNT_SUMMARY_COLUMNS, METRICS_SCHEMA, REGION_TABLES
+from kbpulse.operators import snapshots
+from kbpulse.operators.readings import clean_readings, latest_per_series
+from kbpulse.operators.rollups import account_rollup
 from kbpulse.plans import drilldown, estimates, explore, history, quality, refresh, reports, series, summary
 from kbpulse.sources import ingest
+from kbpulse.sources.tables import Tables, region_table
 from kbpulse.streaming import jobs as streaming
 from kbpulse.streaming.store import VersionedStore
-from kbpulse.model import ACCOUNT_SUMMARY_COLUMNS, METRICS_SCHEMA
-from kbpulse.operators import snapshots
 from kbpulse.workspace import run_folder
-from kbpulse.sources.tables import Tables
 
 # Standard report settings.
 REPORT_DATE = dt.date(2025, 12, 31)
@@ -49,8 +51,6 @@ def account_summary(spark: SparkSession, data_dir: str, region: str = "AMER") ->
 
 def regional_account_summary(spark: SparkSession, data_dir: str, region: str = "EMEA") -> DataFrame:
     t = _tables(spark, data_dir)
-    from kbpulse.sources.tables import region_table
-
     region_table(region)
     return summary.regional_account_summary(region, {region: t.metrics(region)}, t.account_snapshot())
 
@@ -211,9 +211,6 @@ def region_kpi_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_alerts(spark: SparkSession, data_dir: str, threshold: float = 50.0) -> DataFrame:
-    from kbpulse.operators.readings import clean_readings, latest_per_series
-    from kbpulse.operators.rollups import account_rollup
-
     rollup = account_rollup(latest_per_series(clean_readings(_tables(spark, data_dir).metrics("AMER"))))
     return explore.threshold_alerts(rollup, threshold)
 
@@ -434,8 +431,6 @@ def dashboard_refresh(
 
 
 def _stream_work(spark: SparkSession, name: str, work_dir: str | None):
-    import os
-
     work = work_dir or run_folder(spark, name)
     return VersionedStore(spark, os.path.join(work, "tables")), os.path.join(work, "checkpoint")
 

@@ -33,9 +33,11 @@ def ingest_metrics(spark: SparkSession, data_dir: str, region: str, out_dir: str
     """Clean reading table of one data region.
 
     NaN scores and trends become NULL; rows with a NULL key column go to
-    ``<out_dir>/quarantine`` with a reason; the distinct valid rows, plus the
-    region, go to ``<out_dir>/readings``, sorted within files by series and
-    time so that Parquet statistics prune account and time filters.
+    ``<out_dir>/quarantine/region=<region>`` with a reason; the distinct valid
+    rows go to ``<out_dir>/readings``, one table for all regions partitioned
+    by ``region``. A run replaces only its own region's partitions, so regions
+    can be ingested independently and rerun. Files are sorted by series and
+    time so that Parquet statistics prune account filters.
     """
     table = region_table(region, REGION_TABLES)
     raw = read_checked(spark, os.path.join(data_dir, f"{table}.parquet"), METRICS_SCHEMA)
@@ -47,16 +49,20 @@ def ingest_metrics(spark: SparkSession, data_dir: str, region: str, out_dir: str
         .withColumn("region", F.lit(region))
         .sortWithinPartitions("account_id", "brand_id", "metric_id", "created_at")
     )
-    quarantine = rows.where(F.col("_reason") != "").withColumnRenamed("_reason", "reason").distinct()
+    quarantine = rows.where(F.col("_reason") != "").withColumnRenamed("_reason", "reason").distinct().withColumn("region", F.lit(region))
     readings_path = os.path.join(out_dir, "readings")
-    quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    valid.write.mode("overwrite").parquet(readings_path)
-    return spark.read.parquet(readings_path)
+    _replace_partitions(quarantine, os.path.join(out_dir, "quarantine"), "region")
+    _replace_partitions(valid, readings_path, "region")
+    return spark.read.parquet(readings_path).where(F.col("region") == F.lit(region))
+
+
+def _replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    # Dynamic overwrite: partitions present in ``df`` are replaced, others kept.
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
 def _write_by_day(df: DataFrame, path: str) -> None:
-    # Dynamic overwrite: days present in ``df`` are replaced, others kept.
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(path)
+    _replace_partitions(df, path, "snapshot_date")
 
 
 def ingest_account_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

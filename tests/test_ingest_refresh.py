@@ -101,3 +101,13 @@ def test_refresh_reuses_then_recomputes(spark, sf0001):
         assert str(kpis.refreshed_at) == e.refreshed_at
     other_region = jobs.dashboard_refresh(spark, sf0001, region="EMEA", now=t0 + dt.timedelta(seconds=10), store_root=root)
     assert other_region.select(F.max("region")).first()[0] == "EMEA"
+
+
+def test_regions_share_one_clean_table(spark, odd):
+    out = _tmp("regions")
+    amer = jobs.metrics_ingest(spark, odd, region="AMER", out_dir=out).count()
+    emea = jobs.metrics_ingest(spark, odd, region="EMEA", out_dir=out).count()
+    again = jobs.metrics_ingest(spark, odd, region="AMER", out_dir=out).count()
+    table = spark.read.parquet(os.path.join(out, "readings"))
+    counts = {r.region: r["count"] for r in table.groupBy("region").count().collect()}
+    assert counts == {"AMER": amer, "EMEA": emea} and again == amer
