@@ -309,6 +309,10 @@ def brand_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.brand_name_collisions(_tables(spark, data_dir).brand_snapshot())
 
 
+def incomplete_brands(spark: SparkSession, data_dir: str, region: str = "AMER") -> DataFrame:
+    return quality.incomplete_brands(_tables(spark, data_dir).metrics(region))
+
+
 def future_dated_readings(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     return quality.future_dated_readings(_tables(spark, data_dir).metrics("AMER"), as_of)
 

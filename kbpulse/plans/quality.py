@@ -136,6 +136,24 @@ def brand_name_collisions(brand_snapshot: DataFrame) -> DataFrame:
     )
 
 
+def incomplete_brands(metrics: DataFrame) -> DataFrame:
+    """Brands whose newest state lacks one or more catalogue metrics, or
+    holds only NULL values for some: such brands pull account means toward
+    the brands that are fully scored. ``missing`` lists the catalogue ids
+    with no series, ``null_latest`` those whose newest reading has no value
+    (both in catalogue order)."""
+    latest = latest_per_series(clean_readings(metrics)).where(F.col("metric_id").isin(*CATALOGUE_IDS))
+    per_brand = latest.groupBy("account_id", "brand_id").agg(
+        F.collect_set("metric_id").alias("_present"),
+        F.collect_set(F.when(F.col("value_amount").isNull(), F.col("metric_id"))).alias("_null"),
+    )
+    catalogue = F.array(*[F.lit(m) for m in CATALOGUE_IDS])
+    missing = F.filter(catalogue, lambda m: ~F.array_contains(F.col("_present"), m))
+    null_latest = F.filter(catalogue, lambda m: F.array_contains(F.col("_null"), m))
+    out = per_brand.select("account_id", "brand_id", missing.alias("missing"), null_latest.alias("null_latest"))
+    return out.where((F.size("missing") > 0) | (F.size("null_latest") > 0))
+
+
 def future_dated_readings(metrics: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Accounts with readings stamped on or after the day after ``as_of``."""
     if isinstance(as_of, str):
@@ -282,3 +300,13 @@ latest AS ({sqltext.latest_sql('readings')})
 SELECT account_id, brand_id, metric_id, created_at AS last_reading_at,
        CAST(date_diff('day', CAST(created_at AS DATE), DATE '2025-12-31') AS INTEGER) AS days_since
 FROM latest WHERE created_at < TIMESTAMP '2025-12-01 00:00:00'"""
+
+INCOMPLETE_BRANDS_SQL = f"""WITH readings AS ({sqltext.clean_readings_sql('metrics_amer')}),
+latest AS ({sqltext.latest_sql('readings')}),
+c AS (SELECT * FROM latest WHERE metric_id IN ({_CAT})),
+b AS (SELECT account_id, brand_id, list(metric_id) AS present, list(metric_id) FILTER (WHERE value_amount IS NULL) AS nulls
+      FROM c GROUP BY account_id, brand_id),
+o AS (SELECT account_id, brand_id,
+             list_filter([{_CAT}], lambda x: NOT list_contains(present, x)) AS missing,
+             list_filter([{_CAT}], lambda x: list_contains(coalesce(nulls, []), x)) AS null_latest FROM b)
+SELECT * FROM o WHERE len(missing) > 0 OR len(null_latest) > 0"""

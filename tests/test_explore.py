@@ -43,6 +43,7 @@ def test_kpi_text_format(spark):
 
 
 def test_profile_title_and_revenue(spark):
+    # Made-up accounts.
     df = spark.createDataFrame(
         [(1, "Acme Inc.", "acme", "Retail", 1234.5), (0, None, None, None, 1235.5), (2, "X", "x", None, None)],
         "account_id long, account_name string, subdomain string, industry string, arr_usd double",

@@ -22,6 +22,7 @@ CASES = [
     ("latest_flag_mismatches", quality.LATEST_FLAG_MISMATCHES_SQL),
     ("accounts_in_both_regions", quality.ACCOUNTS_IN_BOTH_REGIONS_SQL),
     ("stale_series", quality.STALE_SERIES_SQL),
+    ("incomplete_brands", quality.INCOMPLETE_BRANDS_SQL),
 ]
 
 
