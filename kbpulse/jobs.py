@@ -443,22 +443,30 @@ def _or_empty(spark: SparkSession, df, schema):
     return df if df is not None else spark.createDataFrame([], schema)
 
 
+def _ranked_work(spark: SparkSession, name: str, work_dir: str | None):
+    work = work_dir or run_folder(spark, name)
+    return os.path.join(work, "table"), os.path.join(work, "checkpoint")
+
+
 def streaming_latest_metrics(
     spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None
 ) -> DataFrame:
     t = _tables(spark, data_dir)
-    store, checkpoint = _stream_work(spark, "streaming_latest_metrics", work_dir)
-    streaming.stream_latest_metrics(streaming.metric_stream(spark, t.path("metrics_amer"), max_files_per_trigger), store, checkpoint)
-    return _or_empty(spark, store.read("latest"), METRICS_SCHEMA)
+    root, checkpoint = _ranked_work(spark, "streaming_latest_metrics", work_dir)
+    table = streaming.latest_table(spark, root)
+    streaming.stream_latest_metrics(streaming.metric_stream(spark, t.path("metrics_amer"), max_files_per_trigger), table, checkpoint)
+    return _or_empty(spark, table.compact(), METRICS_SCHEMA)
 
 
 def streaming_daily_close(
     spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None
 ) -> DataFrame:
     t = _tables(spark, data_dir)
-    store, checkpoint = _stream_work(spark, "streaming_daily_close", work_dir)
-    streaming.stream_daily_close(streaming.metric_stream(spark, t.path("metrics_amer"), max_files_per_trigger), store, checkpoint)
-    return _or_empty(spark, store.read("daily_close"), T.StructType([*METRICS_SCHEMA.fields, T.StructField("metric_date", T.DateType())]))
+    root, checkpoint = _ranked_work(spark, "streaming_daily_close", work_dir)
+    table = streaming.daily_close_table(spark, root)
+    streaming.stream_daily_close(streaming.metric_stream(spark, t.path("metrics_amer"), max_files_per_trigger), table, checkpoint)
+    schema = T.StructType([*METRICS_SCHEMA.fields, T.StructField("metric_date", T.DateType())])
+    return _or_empty(spark, table.compact(), schema)
 
 
 def streaming_quality_counts(
@@ -474,9 +482,10 @@ def latest_state_merge(
     spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None
 ) -> DataFrame:
     t = _tables(spark, data_dir)
-    store, checkpoint = _stream_work(spark, "latest_state_merge", work_dir)
-    streaming.merge_batches(streaming.metric_stream(spark, t.path("metrics_amer"), max_files_per_trigger), store, checkpoint)
-    return _or_empty(spark, store.read("latest"), METRICS_SCHEMA)
+    root, checkpoint = _ranked_work(spark, "latest_state_merge", work_dir)
+    table = streaming.latest_table(spark, root)
+    streaming.merge_batches(streaming.metric_stream(spark, t.path("metrics_amer"), max_files_per_trigger), table, checkpoint)
+    return _or_empty(spark, table.compact(), METRICS_SCHEMA)
 
 
 def streaming_account_summary(

@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kbpulse.functions.columns import rank_struct
+from kbpulse.functions.columns import rank_order, rank_struct
 from kbpulse.model import ACCOUNT_SUMMARY_COLUMNS, CATALOGUE_IDS, METRICS_SCHEMA, SERIES_KEYS
 from kbpulse.operators.readings import clean_readings, latest_per_series
 from kbpulse.operators.rollups import account_rollup, attach_customers
 from kbpulse.operators.snapshots import current_customers
+from kbpulse.streaming.ranked import RankedTable
 from kbpulse.streaming.store import VersionedStore, series_key, upsert
 
 READING_COLUMNS = ["account_id", "brand_id", "metric_id", "value_amount", "trend_change_amount", "created_at"]
@@ -40,23 +41,32 @@ def _flatten_rank(df: DataFrame, keys) -> DataFrame:
     return df.select(*keys, F.col("_r.value_amount").alias("value_amount"), F.col("_r.trend_change_amount").alias("trend_change_amount"), F.col("_r.created_at").alias("created_at"))
 
 
-def stream_latest_metrics(stream: DataFrame, store: VersionedStore, checkpoint: str) -> None:
+def latest_table(spark: SparkSession, root: str) -> RankedTable:
+    """Newest reading per series, kept as a ranked change log."""
+    return RankedTable(spark, root, SERIES_KEYS, rank_order)
+
+
+def daily_close_table(spark: SparkSession, root: str) -> RankedTable:
+    """Daily close per series and day, kept as a ranked change log."""
+    return RankedTable(spark, root, [*SERIES_KEYS, "metric_date"], rank_order)
+
+
+def stream_latest_metrics(stream: DataFrame, table: RankedTable, checkpoint: str) -> None:
     """Latest reading per series kept in Spark's state store (a streaming
-    aggregation keeping the greatest reading under the ranking order); each
-    micro-batch emits the series it changed and upserts them into the
-    ``latest`` table. No reading is dropped for lateness: a late reading
-    replaces the state only if it ranks higher."""
+    aggregation keeping the greatest reading under the ranking order, partially
+    aggregated before its shuffle); each micro-batch appends the series it
+    changed to the ``latest`` table. No reading is dropped for lateness: a late
+    reading replaces the state only if it ranks higher."""
     agg = clean_readings(stream).groupBy(*SERIES_KEYS).agg(F.max(rank_struct()).alias("_r"))
 
     def sink(updates: DataFrame, batch_id: int) -> None:
-        rows = _flatten_rank(updates, SERIES_KEYS).select(*READING_COLUMNS)
-        store.write(batch_id, {"latest": upsert(store.read("latest"), rows, SERIES_KEYS)})
+        table.append(batch_id, _flatten_rank(updates, SERIES_KEYS).select(*READING_COLUMNS))
 
     q = agg.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
 
 
-def stream_daily_close(stream: DataFrame, store: VersionedStore, checkpoint: str) -> None:
+def stream_daily_close(stream: DataFrame, table: RankedTable, checkpoint: str) -> None:
     """Daily close per series kept in the state store keyed by series and
     day; a late reading updates an already emitted day when it ranks
     higher."""
@@ -64,8 +74,7 @@ def stream_daily_close(stream: DataFrame, store: VersionedStore, checkpoint: str
     agg = clean_readings(stream).withColumn("metric_date", F.to_date("created_at")).groupBy(*keys).agg(F.max(rank_struct()).alias("_r"))
 
     def sink(updates: DataFrame, batch_id: int) -> None:
-        rows = _flatten_rank(updates, keys).select(*READING_COLUMNS, "metric_date")
-        store.write(batch_id, {"daily_close": upsert(store.read("daily_close"), rows, keys)})
+        table.append(batch_id, _flatten_rank(updates, keys).select(*READING_COLUMNS, "metric_date"))
 
     q = agg.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
@@ -137,13 +146,15 @@ def merge_latest(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
     return untouched.unionByName(latest_per_series(touched.unionByName(newest)))
 
 
-def merge_batches(stream: DataFrame, store: VersionedStore, checkpoint: str) -> None:
-    """Upsert each micro-batch of readings into the stored ``latest`` table
-    (no Spark state: the stored table is the state). Progress is Spark's
-    checkpoint; a replayed batch is recognised by its id and skipped."""
+def merge_batches(stream: DataFrame, table: RankedTable, checkpoint: str) -> None:
+    """Merge each micro-batch of readings into the stored latest-state table
+    (no Spark state: the table is the state). A batch contributes its newest
+    reading per series; a stored reading is replaced only by a higher-ranked
+    one, so late and replayed batches change nothing they should not.
+    Progress is Spark's checkpoint."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch_id, {"latest": merge_latest(store.read("latest"), batch)})
+        table.append(batch_id, latest_per_series(clean_readings(batch)).select(*READING_COLUMNS))
 
     q = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)

@@ -1,0 +1,82 @@
+"""Keyed tables whose current row per key is the highest-ranked one ever
+written: newest reading per series, daily close per series and day.
+
+Each micro-batch appends its candidate rows to ``<root>/log/batch_id=<id>``
+(O(changes) per batch; a replayed batch overwrites its own folder, so replays
+are idempotent). The current table is the top-ranked row per key over a
+compacted base and the log batches written after it. ``compact`` writes a new
+base, ``<root>/base/<id>``, and records it; later reads prune the log to newer
+batches by partition. Because the top-ranked row is an associative,
+order-free choice, the result does not depend on batch boundaries, replays or
+late rows.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from kbpulse.operators.readings import top_per_group
+
+BASE_SCHEMA = "base_id long"
+
+
+class RankedTable:
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: Callable[[], list[Column]]):
+        self.spark = spark
+        self.root = root
+        self.keys = list(keys)
+        self.order = order
+        self.log = os.path.join(root, "log")
+        self.bases = os.path.join(root, "_bases")
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add a micro-batch's candidate rows (any number per key)."""
+        rows.write.mode("overwrite").parquet(os.path.join(self.log, f"batch_id={batch_id}"))
+
+    def _base_id(self) -> int | None:
+        try:
+            return self.spark.read.schema(BASE_SCHEMA).json(self.bases).agg(F.max("base_id")).first()[0]
+        except AnalysisException:
+            return None
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.log)
+        except AnalysisException:
+            return None
+
+    def current(self) -> DataFrame | None:
+        """Top-ranked row per key over the base and the newer log batches."""
+        base_id = self._base_id()
+        parts = []
+        if base_id is not None:
+            parts.append(self.spark.read.parquet(os.path.join(self.root, "base", f"{base_id:012d}")))
+        log = self._log()
+        if log is not None:
+            newer = log.where(F.col("batch_id") > F.lit(-1 if base_id is None else base_id)).drop("batch_id")
+            parts.append(newer)
+        if not parts:
+            return None
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return top_per_group(rows, self.keys, self.order())
+
+    def compact(self) -> DataFrame | None:
+        """Write the current table as a new base (one row per key) and
+        return it read back."""
+        log = self._log()
+        if log is None:
+            return self.current()
+        last = log.agg(F.max("batch_id")).first()[0]
+        base_id = self._base_id()
+        if base_id is not None and base_id >= last:
+            return self.current()
+        folder = os.path.join(self.root, "base", f"{last:012d}")
+        current = self.current()
+        current.write.mode("overwrite").parquet(folder)
+        self.spark.createDataFrame([(last,)], BASE_SCHEMA).coalesce(1).write.mode("append").json(self.bases)
+        return self.spark.read.parquet(folder)

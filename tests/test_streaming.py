@@ -67,7 +67,8 @@ def test_many_batches_and_restart(spark, odd, name, sql):
     for f in later:
         os.rename(os.path.join(aside, f), os.path.join(metrics, f))
     result = getattr(jobs, name)(spark, folder, max_files_per_trigger=1, work_dir=work)
-    assert VersionedStore(spark, os.path.join(work, "tables")).committed() is not None or name == "streaming_quality_counts"
+    if name == "streaming_account_summary":
+        assert VersionedStore(spark, os.path.join(work, "tables")).committed() is not None
     assert_same(result, duck(odd, sql))
 
 
@@ -89,3 +90,21 @@ def test_late_reading_never_replaces_newer(spark):
     merged = streaming.merge_latest(streaming.merge_latest(None, new), old).collect()
     got = {(r.brand_id, r.value_amount) for r in merged}
     assert got == {(2, 50.0), (None, 7.0)}
+
+
+def test_ranked_table_replay_and_compaction(spark, odd):
+    from kbpulse.streaming.jobs import latest_table
+
+    root = os.path.join(tempfile.mkdtemp(prefix="ranked-"), "t")
+    table = latest_table(spark, root)
+    batch = jobs._tables(spark, odd).metrics("AMER")
+    first, second = batch.limit(3000), batch
+    table.append(0, streaming.latest_per_series(streaming.clean_readings(first)))
+    table.append(1, streaming.latest_per_series(streaming.clean_readings(second)))
+    want = sorted(map(repr, jobs.latest_metrics(spark, odd).collect()))
+    assert sorted(map(repr, table.current().collect())) == want
+    # Replaying a batch, before or after compaction, changes nothing.
+    table.append(1, streaming.latest_per_series(streaming.clean_readings(second)))
+    assert sorted(map(repr, table.compact().collect())) == want
+    table.append(1, streaming.latest_per_series(streaming.clean_readings(second)))
+    assert sorted(map(repr, table.current().collect())) == want
