@@ -492,9 +492,12 @@ def streaming_account_summary(
     spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None
 ) -> DataFrame:
     t = _tables(spark, data_dir)
-    store, checkpoint = _stream_work(spark, "streaming_account_summary", work_dir)
+    work = work_dir or run_folder(spark, "streaming_account_summary")
+    store = VersionedStore(spark, os.path.join(work, "tables"))
+    latest = streaming.latest_table(spark, os.path.join(work, "latest"))
     stream = streaming.metric_stream(spark, t.path("metrics_amer"), max_files_per_trigger)
-    streaming.stream_account_summary(stream, t.account_snapshot(), store, checkpoint)
+    streaming.stream_account_summary(stream, t.account_snapshot(), latest, store, os.path.join(work, "checkpoint"))
+    latest.compact()
     out = store.read("summary")
     if out is None:
         return summary.account_summary(t.metrics("AMER").limit(0), t.account_snapshot())

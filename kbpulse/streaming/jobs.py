@@ -160,19 +160,22 @@ def merge_batches(stream: DataFrame, table: RankedTable, checkpoint: str) -> Non
     _run(q)
 
 
-def stream_account_summary(stream: DataFrame, account_snapshot: DataFrame, store: VersionedStore, checkpoint: str) -> None:
-    """Account summary kept current: each micro-batch merges its readings into
-    the latest-state table, recomputes the rows of the accounts it touched
-    (joined to the static current customer snapshot) and rewrites just those
-    accounts' rows in the ``summary`` table."""
+def stream_account_summary(
+    stream: DataFrame, account_snapshot: DataFrame, latest: RankedTable, store: VersionedStore, checkpoint: str
+) -> None:
+    """Account summary kept current: each micro-batch appends its newest
+    reading per series to the ``latest`` change log, recomputes the rows of the
+    accounts it touched from the current newest readings (joined to the
+    static current customer snapshot) and rewrites just those accounts' rows
+    in the ``summary`` table."""
     customers = current_customers(account_snapshot)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if store.is_done(batch_id):
             return
-        latest = store.put(batch_id, "latest", merge_latest(store.read("latest"), batch))
+        latest.append(batch_id, latest_per_series(clean_readings(batch)).select(*READING_COLUMNS))
         touched = batch.select("account_id").distinct()
-        rollup = account_rollup(latest.join(touched, "account_id", "left_semi"))
+        rollup = account_rollup(latest.current().join(touched, "account_id", "left_semi"))
         rows = attach_customers(rollup, customers).select(*ACCOUNT_SUMMARY_COLUMNS)
         previous = store.read("summary")
         summary = rows if previous is None else previous.join(touched, "account_id", "left_anti").unionByName(rows)
