@@ -167,8 +167,8 @@ def trend_matrix(trends: DataFrame, account_id: int, metric_id: str | None = Non
     """Date-by-brand matrix of one account's daily closes with a cross-brand
     ``Account Average`` column, one block of rows per catalogue metric.
 
-    Columns: metric_id, metric_label, metric_date, one column per brand label
-    (sorted), then Account Average. The labels of the one account are the only
+    Columns: account_id, metric_id, metric_label, metric_date, one column per
+    brand label (sorted), then Account Average. The labels of the one account are the only
     values brought to the driver (they name the pivot columns).
     """
     account = trends.where(F.col("account_id") == F.lit(account_id))
@@ -183,7 +183,12 @@ def trend_matrix(trends: DataFrame, account_id: int, metric_id: str | None = Non
     average = labelled.groupBy("metric_id", "metric_date").agg(exact_mean("value_amount").alias(AVERAGE_COLUMN))
     out = matrix.join(average, on=["metric_id", "metric_date"], how="inner")
     return out.select(
-        "metric_id", metric_label().alias("metric_label"), "metric_date", *[F.col(f"`{n}`") for n in names], F.col(f"`{AVERAGE_COLUMN}`")
+        F.lit(account_id).cast("long").alias("account_id"),
+        "metric_id",
+        metric_label().alias("metric_label"),
+        "metric_date",
+        *[F.col(f"`{n}`") for n in names],
+        F.col(f"`{AVERAGE_COLUMN}`"),
     ).orderBy("metric_id", "metric_date")
 
 

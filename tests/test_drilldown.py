@@ -50,7 +50,7 @@ def test_brand_name_map_has_each_brand(spark, sf001):
 
 def test_trend_matrix_average_column(spark, sf001):
     m = jobs.trend_matrix(spark, sf001)
-    assert m.columns[:3] == ["metric_id", "metric_label", "metric_date"]
+    assert m.columns[:4] == ["account_id", "metric_id", "metric_label", "metric_date"]
     assert m.columns[-1] == "Account Average"
     daily = {
         (r.metric_id, r.metric_date): r.account_average
@@ -68,7 +68,7 @@ def test_trend_matrix_cells_equal_daily_closes(spark, sf001):
     closes = jobs.brand_trends(spark, sf001).where("metric_id in ('article_ai_readiness','content_coverage','article_freshness')").collect()
     # A NULL brand id has no label and so no column; it still counts in the average.
     want = {(r.metric_id, r.metric_date, labels[r.brand_id]): r.value_amount for r in closes if labels[r.brand_id] is not None}
-    brand_cols = [c for c in m.columns[3:-1]]
+    brand_cols = [c for c in m.columns[4:-1]]
     got = {}
     for r in m.collect():
         for c in brand_cols:
