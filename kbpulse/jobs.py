@@ -494,7 +494,7 @@ def streaming_account_summary(
     t = _tables(spark, data_dir)
     work = work_dir or run_folder(spark, "streaming_account_summary")
     store = VersionedStore(spark, os.path.join(work, "tables"))
-    latest = streaming.latest_table(spark, os.path.join(work, "latest"))
+    latest = streaming.latest_table(spark, os.path.join(work, "latest"), bucket_by="account_id")
     stream = streaming.metric_stream(spark, t.path("metrics_amer"), max_files_per_trigger)
     streaming.stream_account_summary(stream, t.account_snapshot(), latest, store, os.path.join(work, "checkpoint"))
     latest.compact()

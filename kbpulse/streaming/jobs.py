@@ -41,9 +41,10 @@ def _flatten_rank(df: DataFrame, keys) -> DataFrame:
     return df.select(*keys, F.col("_r.value_amount").alias("value_amount"), F.col("_r.trend_change_amount").alias("trend_change_amount"), F.col("_r.created_at").alias("created_at"))
 
 
-def latest_table(spark: SparkSession, root: str) -> RankedTable:
-    """Newest reading per series, kept as a ranked change log."""
-    return RankedTable(spark, root, SERIES_KEYS, rank_order)
+def latest_table(spark: SparkSession, root: str, bucket_by: str | None = None) -> RankedTable:
+    """Newest reading per series, kept as a ranked change log (optionally
+    bucketed by a key column for selective reads)."""
+    return RankedTable(spark, root, SERIES_KEYS, rank_order, bucket_by=bucket_by)
 
 
 def daily_close_table(spark: SparkSession, root: str) -> RankedTable:
@@ -175,7 +176,7 @@ def stream_account_summary(
             return
         latest.append(batch_id, latest_per_series(clean_readings(batch)).select(*READING_COLUMNS))
         touched = batch.select("account_id").distinct()
-        rollup = account_rollup(latest.current().join(touched, "account_id", "left_semi"))
+        rollup = account_rollup(latest.current(restrict=touched))
         rows = attach_customers(rollup, customers).select(*ACCOUNT_SUMMARY_COLUMNS)
         previous = store.read("summary")
         summary = rows if previous is None else previous.join(touched, "account_id", "left_anti").unionByName(rows)

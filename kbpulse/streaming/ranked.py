@@ -9,6 +9,10 @@ base, ``<root>/base/<id>``, and records it; later reads prune the log to newer
 batches by partition. Because the top-ranked row is an associative,
 order-free choice, the result does not depend on batch boundaries, replays or
 late rows.
+
+With ``bucket_by``, the log and the base are partitioned by a hash bucket of
+that column, so reading the rows of a few keys (``current(restrict=...)``)
+lists and scans only their buckets.
 """
 
 from __future__ import annotations
@@ -26,17 +30,36 @@ BASE_SCHEMA = "base_id long"
 
 
 class RankedTable:
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: Callable[[], list[Column]]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        order: Callable[[], list[Column]],
+        bucket_by: str | None = None,
+        buckets: int = 64,
+    ):
         self.spark = spark
         self.root = root
         self.keys = list(keys)
         self.order = order
+        self.bucket_by = bucket_by
+        self.buckets = buckets
         self.log = os.path.join(root, "log")
         self.bases = os.path.join(root, "_bases")
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.bucket_by)), F.lit(self.buckets)).cast("int")
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self.bucket_by is None:
+            rows.write.mode("overwrite").parquet(folder)
+        else:
+            rows.withColumn("_bucket", self._bucket()).write.mode("overwrite").partitionBy("_bucket").parquet(folder)
+
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add a micro-batch's candidate rows (any number per key)."""
-        rows.write.mode("overwrite").parquet(os.path.join(self.log, f"batch_id={batch_id}"))
+        self._write(rows, os.path.join(self.log, f"batch_id={batch_id}"))
 
     def _base_id(self) -> int | None:
         try:
@@ -50,8 +73,10 @@ class RankedTable:
         except AnalysisException:
             return None
 
-    def current(self) -> DataFrame | None:
-        """Top-ranked row per key over the base and the newer log batches."""
+    def current(self, restrict: DataFrame | None = None) -> DataFrame | None:
+        """Top-ranked row per key over the base and the newer log batches;
+        with ``restrict`` (a DataFrame holding ``bucket_by`` values) only the
+        rows of those values, read from their buckets alone."""
         base_id = self._base_id()
         parts = []
         if base_id is not None:
@@ -63,6 +88,15 @@ class RankedTable:
         if not parts:
             return None
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        if restrict is not None:
+            wanted = restrict.select(self.bucket_by).distinct()
+            if self.bucket_by is not None:
+                # At most ``buckets`` small integers reach the driver.
+                ids = [r[0] for r in wanted.select(self._bucket().alias("b")).distinct().collect()]
+                rows = rows.where(F.col("_bucket").isin(ids))
+            rows = rows.join(wanted, self.bucket_by, "left_semi")
+        if self.bucket_by is not None:
+            rows = rows.drop("_bucket")
         return top_per_group(rows, self.keys, self.order())
 
     def compact(self) -> DataFrame | None:
@@ -76,7 +110,7 @@ class RankedTable:
         if base_id is not None and base_id >= last:
             return self.current()
         folder = os.path.join(self.root, "base", f"{last:012d}")
-        current = self.current()
-        current.write.mode("overwrite").parquet(folder)
+        self._write(self.current(), folder)
         self.spark.createDataFrame([(last,)], BASE_SCHEMA).coalesce(1).write.mode("append").json(self.bases)
-        return self.spark.read.parquet(folder)
+        out = self.spark.read.parquet(folder)
+        return out.drop("_bucket") if self.bucket_by is not None else out

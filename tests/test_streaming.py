@@ -108,3 +108,20 @@ def test_ranked_table_replay_and_compaction(spark, odd):
     assert sorted(map(repr, table.compact().collect())) == want
     table.append(1, streaming.latest_per_series(streaming.clean_readings(second)))
     assert sorted(map(repr, table.current().collect())) == want
+
+
+def test_bucketed_ranked_table_reads_only_requested_keys(spark, odd):
+    from kbpulse.streaming.jobs import latest_table
+
+    root = os.path.join(tempfile.mkdtemp(prefix="bucketed-"), "t")
+    table = latest_table(spark, root, bucket_by="account_id")
+    batch = jobs._tables(spark, odd).metrics("AMER")
+    table.append(0, streaming.latest_per_series(streaming.clean_readings(batch)))
+    want = jobs.latest_metrics(spark, odd)
+    assert sorted(map(repr, table.current().collect())) == sorted(map(repr, want.collect()))
+    some = want.select("account_id").distinct().limit(3)
+    ids = {r.account_id for r in some.collect()}
+    got = table.current(restrict=spark.createDataFrame([(i,) for i in ids], "account_id long")).collect()
+    assert {r.account_id for r in got} == ids
+    assert sorted(map(repr, got)) == sorted(map(repr, want.where(want.account_id.isin(list(ids))).collect()))
+    assert sorted(map(repr, table.compact().collect())) == sorted(map(repr, want.collect()))
