@@ -90,3 +90,12 @@ def test_forecast_matches_least_squares(spark, sf001):
             want = ys.mean()
         want = min(max(want, 0.0), 100.0)
         assert abs(r.forecast_value - want) < 1e-6
+
+
+def test_clustering_degenerate_inputs(spark):
+    schema = "account_id long, article_ai_readiness_value double, content_coverage_value double, article_freshness_value double, arr_usd double"
+    assert estimates.account_clustering(spark.createDataFrame([], schema)).count() == 0
+    # Made-up accounts: fewer than k, one feature never filled.
+    few = spark.createDataFrame([(1, 10.0, None, 5.0, 100.0), (2, 90.0, None, 95.0, None)], schema)
+    seg = {r.account_id: r.segment for r in estimates.account_clustering(few, k=4).collect()}
+    assert seg == {1: 0, 2: 1}
