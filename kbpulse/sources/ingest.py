@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kbpulse.model import ACCOUNT_SNAPSHOT_SCHEMA, BRAND_SNAPSHOT_SCHEMA, METRICS_SCHEMA, REGION_TABLES
 from kbpulse.operators.readings import clean_readings
@@ -53,7 +54,8 @@ def ingest_metrics(spark: SparkSession, data_dir: str, region: str, out_dir: str
     readings_path = os.path.join(out_dir, "readings")
     _replace_partitions(quarantine, os.path.join(out_dir, "quarantine"), "region")
     _replace_partitions(valid, readings_path, "region")
-    return spark.read.parquet(readings_path).where(F.col("region") == F.lit(region))
+    schema = T.StructType([*METRICS_SCHEMA.fields, T.StructField("region", T.StringType())])
+    return spark.read.schema(schema).parquet(readings_path).where(F.col("region") == F.lit(region))
 
 
 def _replace_partitions(df: DataFrame, path: str, column: str) -> None:
@@ -73,7 +75,7 @@ def ingest_account_snapshot(spark: SparkSession, data_dir: str, out_dir: str) ->
     quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     path = os.path.join(out_dir, "account_snapshot")
     _write_by_day(raw.where(F.col("snapshot_date").isNotNull()).distinct(), path)
-    return spark.read.parquet(path).select(*[f.name for f in ACCOUNT_SNAPSHOT_SCHEMA.fields])
+    return spark.read.schema(ACCOUNT_SNAPSHOT_SCHEMA).parquet(path).select(*[f.name for f in ACCOUNT_SNAPSHOT_SCHEMA.fields])
 
 
 def ingest_brand_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -90,4 +92,4 @@ def ingest_brand_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> D
         raise DuplicateSnapshotRows(f"brand snapshot holds different rows for one brand and date: {named}")
     path = os.path.join(out_dir, "brand_snapshot")
     _write_by_day(rows, path)
-    return spark.read.parquet(path).select(*[f.name for f in BRAND_SNAPSHOT_SCHEMA.fields])
+    return spark.read.schema(BRAND_SNAPSHOT_SCHEMA).parquet(path).select(*[f.name for f in BRAND_SNAPSHOT_SCHEMA.fields])

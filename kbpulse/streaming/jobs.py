@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kbpulse.functions.columns import rank_order, rank_struct
 from kbpulse.model import ACCOUNT_SUMMARY_COLUMNS, CATALOGUE_IDS, METRICS_SCHEMA, SERIES_KEYS
@@ -16,6 +17,7 @@ from kbpulse.streaming.ranked import RankedTable
 from kbpulse.streaming.store import VersionedStore, series_key, upsert
 
 READING_COLUMNS = ["account_id", "brand_id", "metric_id", "value_amount", "trend_change_amount", "created_at"]
+DAILY_CLOSE_SCHEMA = T.StructType([*METRICS_SCHEMA.fields, T.StructField("metric_date", T.DateType())])
 
 
 def metric_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,12 +46,12 @@ def _flatten_rank(df: DataFrame, keys) -> DataFrame:
 def latest_table(spark: SparkSession, root: str, bucket_by: str | None = None) -> RankedTable:
     """Newest reading per series, kept as a ranked change log (optionally
     bucketed by a key column for selective reads)."""
-    return RankedTable(spark, root, SERIES_KEYS, rank_order, bucket_by=bucket_by)
+    return RankedTable(spark, root, SERIES_KEYS, rank_order, METRICS_SCHEMA, bucket_by=bucket_by)
 
 
 def daily_close_table(spark: SparkSession, root: str) -> RankedTable:
     """Daily close per series and day, kept as a ranked change log."""
-    return RankedTable(spark, root, [*SERIES_KEYS, "metric_date"], rank_order)
+    return RankedTable(spark, root, [*SERIES_KEYS, "metric_date"], rank_order, DAILY_CLOSE_SCHEMA)
 
 
 def stream_latest_metrics(stream: DataFrame, table: RankedTable, checkpoint: str) -> None:

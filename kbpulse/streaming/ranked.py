@@ -22,6 +22,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from kbpulse.operators.readings import top_per_group
@@ -36,11 +37,13 @@ class RankedTable:
         root: str,
         keys: Sequence[str],
         order: Callable[[], list[Column]],
+        schema: T.StructType,
         bucket_by: str | None = None,
         buckets: int = 64,
     ):
         self.spark = spark
         self.root = root
+        self.schema = schema
         self.keys = list(keys)
         self.order = order
         self.bucket_by = bucket_by
@@ -48,6 +51,18 @@ class RankedTable:
         self.log = os.path.join(root, "log")
         self.bases = os.path.join(root, "_bases")
 
+    def _stored_schema(self, *extra: T.StructField) -> T.StructType:
+        fields = list(self.schema.fields)
+        if self.bucket_by is not None:
+            fields.append(T.StructField("_bucket", T.IntegerType()))
+        return T.StructType(fields + list(extra))
+
+    def _read(self, path: str, *extra: T.StructField) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(self._stored_schema(*extra)).parquet(path)
+        except AnalysisException:
+            return None
+
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.col(self.bucket_by)), F.lit(self.buckets)).cast("int")
 
@@ -68,10 +83,7 @@ class RankedTable:
             return None
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log)
-        except AnalysisException:
-            return None
+        return self._read(self.log, T.StructField("batch_id", T.LongType()))
 
     def current(self, restrict: DataFrame | None = None) -> DataFrame | None:
         """Top-ranked row per key over the base and the newer log batches;
@@ -80,7 +92,9 @@ class RankedTable:
         base_id = self._base_id()
         parts = []
         if base_id is not None:
-            parts.append(self.spark.read.parquet(os.path.join(self.root, "base", f"{base_id:012d}")))
+            base = self._read(os.path.join(self.root, "base", f"{base_id:012d}"))
+            if base is not None:
+                parts.append(base)
         log = self._log()
         if log is not None:
             newer = log.where(F.col("batch_id") > F.lit(-1 if base_id is None else base_id)).drop("batch_id")
@@ -107,10 +121,10 @@ class RankedTable:
             return self.current()
         last = log.agg(F.max("batch_id")).first()[0]
         base_id = self._base_id()
-        if base_id is not None and base_id >= last:
+        if last is None or (base_id is not None and base_id >= last):
             return self.current()
         folder = os.path.join(self.root, "base", f"{last:012d}")
         self._write(self.current(), folder)
         self.spark.createDataFrame([(last,)], BASE_SCHEMA).coalesce(1).write.mode("append").json(self.bases)
-        out = self.spark.read.parquet(folder)
+        out = self._read(folder)
         return out.drop("_bucket") if self.bucket_by is not None else out
