@@ -111,3 +111,26 @@ def test_regions_share_one_clean_table(spark, odd):
     table = spark.read.parquet(os.path.join(out, "readings"))
     counts = {r.region: r["count"] for r in table.groupBy("region").count().collect()}
     assert counts == {"AMER": amer, "EMEA": emea} and again == amer
+
+
+def test_snapshot_rows_without_date_are_quarantined(spark):
+    from kbpulse.model import ACCOUNT_SNAPSHOT_SCHEMA
+
+    folder = tempfile.mkdtemp(prefix="nodate-")
+    names = ACCOUNT_SNAPSHOT_SCHEMA.fieldNames()
+
+    def row(account_id, day, name):
+        r = dict.fromkeys(names)
+        r.update(account_id=account_id, snapshot_date=day, is_latest=day is not None, account_name=name)
+        return tuple(r[n] for n in names)
+
+    # Made-up customer rows, one without a snapshot date and one repeated.
+    rows = [row(1, dt.date(2025, 1, 2), "A"), row(1, dt.date(2025, 1, 2), "A"), row(2, None, "B"), row(3, dt.date(2025, 1, 1), "C")]
+    spark.createDataFrame(rows, ACCOUNT_SNAPSHOT_SCHEMA).write.parquet(os.path.join(folder, "account_snapshot.parquet"))
+    out = _tmp("nodate")
+    written = jobs.account_snapshot_ingest(spark, folder, out_dir=out)
+    assert sorted(r.account_id for r in written.collect()) == [1, 3]
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).collect()
+    assert [(r.account_id, r.reason) for r in quarantined] == [(2, "null snapshot_date")]
+    days = sorted(f for f in os.listdir(os.path.join(out, "account_snapshot")) if f.startswith("snapshot_date="))
+    assert days == ["snapshot_date=2025-01-01", "snapshot_date=2025-01-02"]
