@@ -81,3 +81,13 @@ def test_drilldown_follows_the_region(spark, sf001):
     emea = jobs.brand_detail_all(spark, sf001, region="EMEA")
     accounts = {r.account_id for r in jobs.latest_metrics(spark, sf001, region="EMEA").select("account_id").distinct().collect()}
     assert {r.account_id for r in emea.select("account_id").distinct().collect()} == accounts
+
+
+@pytest.mark.parametrize("name,sql", [("daily_close", drilldown.DAILY_CLOSE_SQL), ("brand_trends_all", drilldown.BRAND_TRENDS_ALL_SQL)])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(getattr(jobs, name)(spark, sf001), duck(sf001, sql))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
