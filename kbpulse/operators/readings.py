@@ -32,8 +32,15 @@ def clean_readings(metrics: DataFrame) -> DataFrame:
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column]) -> DataFrame:
-    """Keep the first row of each group under ``order`` (NULL keys form groups)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
+    """Keep the first row of each group under ``order`` (NULL keys form groups).
+
+    The window is partitioned by a 64-bit hash of the keys followed by the keys
+    themselves: the same groups, but the sort behind the window compares the
+    well-spread hash first, so a group-heavy key (one account holding many
+    series) does not force full-row comparisons.
+    """
+    cols = [F.col(k) if isinstance(k, str) else k for k in keys]
+    w = Window.partitionBy(F.xxhash64(*cols), *cols).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
