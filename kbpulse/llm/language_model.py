@@ -17,20 +17,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kbpulse.llm.features import is_held_out
 from kbpulse.llm.store import saved, table
-from kbpulse.llm.text import SPACED, raw_bytes, runs, split_words
+from kbpulse.llm.text import SPACED, raw_bytes, runs, split_words, word_hashes
 
 ORDER = 5
 #: Ends every text; as white space it can't be part of a word.
 END = 10
 BLOCK_STRINGS = 8_000_000
 FREQUENT_WORDS = 1 << 18
-COUNTED = 2_000_000
+COUNTED = 1_000_000
+#: Each byte takes several 64-bit numbers while its text is read.
+READ_BYTES = 2 << 20
 
 
 def strings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,17 +126,18 @@ def training_counts(documents: DataFrame) -> DataFrame:
         held: dict[bool, list] = {False: [], True: []}
 
         def merged(word: bool) -> tuple[np.ndarray, np.ndarray]:
-            keys, which = np.unique(np.concatenate([k for k, _ in held[word]]), return_inverse=True)
-            return keys, np.bincount(which, np.concatenate([n for _, n in held[word]])).astype(np.int64)
+            which, keys = pd.factorize(np.concatenate([k for k, _ in held[word]]))
+            return keys, np.bincount(which, np.concatenate([n for _, n in held[word]]), len(keys)).astype(np.int64)
 
         def rows(word: bool) -> pa.RecordBatch:
             keys, counts = merged(word)
             return pa.RecordBatch.from_pydict({"word": pa.array(np.full(len(keys), word)), "key": pa.array(keys.view(np.int64)), "count": pa.array(counts)})
 
-        for run in runs(batches, "text"):
+        for run in runs(batches, "text", READ_BYTES):
             words = split_words(run.column("text"))
-            held[True].append((np.unique(words.hashes(), return_counts=True)))
-            held[False].append(np.unique(strings(run.column("text"))[0], return_counts=True))
+            held[True].append((word_hashes(words.vocabulary), np.bincount(words.codes, minlength=len(words.vocabulary))))
+            which, keys = pd.factorize(strings(run.column("text"))[0])
+            held[False].append((keys, np.bincount(which, minlength=len(keys))))
             for word in held:
                 held[word] = [merged(word)]
                 if len(held[word][0][0]) > COUNTED:
@@ -178,9 +182,9 @@ def text_scores(documents: DataFrame, counts: DataFrame, block_strings: int = BL
 def _scorer(shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         concerned, model = shared.value
-        for run in runs(batches, "text"):
+        for run in runs(batches, "text", READ_BYTES):
             keys, starts = strings(run.column("text"))
-            distinct, which = np.unique(keys, return_inverse=True)
+            which, distinct = pd.factorize(keys)
             mine = concerned[(distinct >> np.uint64(8)).astype(np.uint8)]
             each = np.zeros(len(distinct))
             each[mine] = model.log10(distinct[mine])
