@@ -44,6 +44,13 @@ class Indicators:
 Extract = Callable[[pa.Array], Indicators]
 
 
+def indicators(texts: pa.Array, extract: Extract) -> Indicators:
+    """The features of many texts, a few at a time to bound the memory it takes."""
+    parts = [extract(run.column("text")) for run in runs(iter([pa.record_batch([texts], ["text"])]), "text", 1 << 20)]
+    sizes = np.concatenate([part.sizes() for part in parts]) if parts else np.empty(0, np.int64)
+    return Indicators(np.concatenate([part.ids for part in parts]) if parts else sizes, np.concatenate([[0], np.cumsum(sizes)]))
+
+
 def distinct(owners: np.ndarray, ids: np.ndarray, texts: int) -> Indicators:
     """Each text's features once. ``ids`` are below ``2 ** BITS``."""
     keys = np.unique((owners.astype(np.uint64) << np.uint64(BITS)) | ids.astype(np.uint64))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from kbpulse.llm.features import BITS, Indicators, is_held_out, labelled_sample, sample_texts, score_texts, style_indicators
+from kbpulse.llm.features import BITS, Indicators, indicators, is_held_out, labelled_sample, sample_texts, score_texts, style_indicators
 from kbpulse.llm.store import table
 
 SAMPLE_PER_CLASS = 2500
@@ -83,7 +83,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE
     texts, good = sample_texts(documents, labelled_sample(labels, "quality", per_class))
     if len(set(good.tolist())) < 2:
         return QualityModel(np.zeros((1 << BITS) + 1), 1.0, 0.0)
-    found = style_indicators(texts)
+    found = indicators(texts, style_indicators)
     ratios = count_ratios(found, good)
     hinge = hinge_weights(found, ratios, good)
     model = QualityModel(np.append(hinge[:-1] * ratios, hinge[-1]).astype(np.float32), 1.0, 0.0)

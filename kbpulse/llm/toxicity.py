@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from kbpulse.llm.features import BITS, Indicators, is_held_out, labelled_sample, sample_texts, score_texts, word_indicators
+from kbpulse.llm.features import BITS, Indicators, indicators, is_held_out, labelled_sample, sample_texts, score_texts, word_indicators
 from kbpulse.llm.store import table
 
 SAMPLE_PER_CLASS = 3000
@@ -105,8 +105,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = SAMPL
         return ToxicityModel(np.zeros((1 << BITS) + 1))
     sentences = [s for text in texts.to_pylist() for s in re.split(r"(?<=[.!?])\s+|\n", text)]
     pairs = [(s, other) for s in sentences if (other := swapped(s, groups))]
-    both = tuple(word_indicators(pa.array(side, pa.string())) for side in zip(*pairs, strict=True)) if pairs else None
-    return ToxicityModel(fit_words(word_indicators(texts), toxic, both).astype(np.float32))
+    both = tuple(indicators(pa.array(side, pa.string()), word_indicators) for side in zip(*pairs, strict=True)) if pairs else None
+    return ToxicityModel(fit_words(indicators(texts, word_indicators), toxic, both).astype(np.float32))
 
 
 def toxicity_scores(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
