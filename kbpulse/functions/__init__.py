@@ -2,7 +2,6 @@
 
 from kbpulse.functions.columns import (
     brand_display_name,
-    exact_mean,
     format_grouped,
     metric_label,
     nan_to_null,
@@ -14,7 +13,6 @@ from kbpulse.functions.columns import (
 
 __all__ = [
     "brand_display_name",
-    "exact_mean",
     "format_grouped",
     "metric_label",
     "nan_to_null",

@@ -39,22 +39,6 @@ def rank_struct(time_col: str = "created_at") -> Column:
     )
 
 
-# Means are summed as decimals with this scale when every value is below
-# EXACT_LIMIT in magnitude, so they do not depend on summation order.
-EXACT_DECIMAL = "decimal(38,12)"
-EXACT_LIMIT = 1e15
-
-
-def exact_mean(col: str | Column) -> Column:
-    """Mean of the non-NULL values, computed from an exact decimal sum and
-    rounded once to a double: the same result under any partitioning or
-    order, so rounded reports do not flicker between runs. Falls back to a
-    double mean if a value is too large for the decimal sum."""
-    c = F.col(col) if isinstance(col, str) else col
-    exact = F.avg(c.try_cast(EXACT_DECIMAL)).cast("double")
-    return F.when(F.max(F.abs(c)) < F.lit(EXACT_LIMIT), exact).otherwise(F.avg(c))
-
-
 def round_half_even(col: str | Column, digits: int) -> Column:
     """Round to ``digits`` decimals: nearest integer to the double x*10^d, exact
     ties to even, divided by 10^d. NULL stays NULL."""

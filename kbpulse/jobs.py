@@ -88,6 +88,18 @@ def brand_detail_all(spark: SparkSession, data_dir: str, region: str = "AMER") -
     return drilldown.brand_detail_all(t.metrics(region), t.brand_snapshot())
 
 
+def brand_detail_emea(spark: SparkSession, data_dir: str, account_id: int | None = None) -> DataFrame:
+    """Drill-down of one account in the EMEA history; by default the account with the smallest id."""
+    history = _tables(spark, data_dir).metrics("EMEA")
+    first = history.agg({"account_id": "min"}).first()[0] if account_id is None else account_id
+    return brand_detail(spark, data_dir, -1 if first is None else first, "EMEA")
+
+
+def brand_trends_all_emea(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing-window daily closes of every account, brand and metric of the EMEA history."""
+    return brand_trends_all(spark, data_dir, region="EMEA")
+
+
 def daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closing reading of each calendar day of every series over the whole history."""
     return drilldown.daily_close_history(_tables(spark, data_dir).metrics("AMER"))
@@ -121,33 +133,38 @@ def date_range_trends(spark: SparkSession, data_dir: str, start: str = "2025-11-
     return drilldown.date_range_trends(t.metrics("AMER"), t.brand_snapshot(), start, end)
 
 
-def account_daily_average(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, days: int = TREND_DAYS) -> DataFrame:
+def account_daily_average(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, days: int = TREND_DAYS, region: str = "AMER") -> DataFrame:
     """Cross-brand daily average of each catalogue metric per account over the trailing window."""
-    return drilldown.account_daily_average(_trends_all(_tables(spark, data_dir), as_of, days, sort=False))
+    return drilldown.account_daily_average(_trends_all(_tables(spark, data_dir), as_of, days, sort=False, region=region))
 
 
-def portfolio_daily_trend(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, days: int = TREND_DAYS) -> DataFrame:
+def portfolio_daily_trend(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, days: int = TREND_DAYS, region: str = "AMER") -> DataFrame:
     """Daily portfolio mean of the account-level daily averages."""
-    daily = drilldown.account_daily_average(_trends_all(_tables(spark, data_dir), as_of, days, sort=False))
+    daily = drilldown.account_daily_average(_trends_all(_tables(spark, data_dir), as_of, days, sort=False, region=region))
     return drilldown.portfolio_daily_trend(daily)
 
 
-def metric_availability(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, days: int = TREND_DAYS) -> DataFrame:
+def metric_availability(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, days: int = TREND_DAYS, region: str = "AMER") -> DataFrame:
     """For every account and catalogue metric, whether the trailing window holds any trend row."""
     t = _tables(spark, data_dir)
-    accounts = t.metrics("AMER").select("account_id")
-    return drilldown.metric_availability(accounts, _trends_all(t, as_of, days, sort=False))
+    accounts = t.metrics(region).select("account_id")
+    return drilldown.metric_availability(accounts, _trends_all(t, as_of, days, sort=False, region=region))
 
 
-def brand_name_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_name_map(spark: SparkSession, data_dir: str, region: str = "AMER") -> DataFrame:
     """Per account, a map from brand id to current brand name."""
     t = _tables(spark, data_dir)
-    return drilldown.brand_name_map(drilldown.brand_detail_all(t.metrics("AMER"), t.brand_snapshot(), sort=False))
+    return drilldown.brand_name_map(drilldown.brand_detail_all(t.metrics(region), t.brand_snapshot(), sort=False))
 
 
-def trend_matrix_labels(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, days: int = TREND_DAYS) -> DataFrame:
+def trend_matrix_labels(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, days: int = TREND_DAYS, region: str = "AMER") -> DataFrame:
     """Column label of each brand in each account's trend matrix, with colliding names disambiguated."""
-    return drilldown.trend_matrix_labels(_trends_all(_tables(spark, data_dir), as_of, days, sort=False))
+    return drilldown.trend_matrix_labels(_trends_all(_tables(spark, data_dir), as_of, days, sort=False, region=region))
+
+
+def trend_matrix_long(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, days: int = TREND_DAYS, region: str = "AMER") -> DataFrame:
+    """The trend matrix of every account in long form, one row per filled cell."""
+    return drilldown.trend_matrix_long(_trends_all(_tables(spark, data_dir), as_of, days, sort=False, region=region))
 
 
 def trend_matrix(
@@ -174,65 +191,65 @@ def _summary(t: Tables, region: str = "AMER") -> DataFrame:
     return summary.account_summary(t.metrics(region), t.account_snapshot(), sort=False)
 
 
-def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_kpis(spark: SparkSession, data_dir: str, region: str = "AMER") -> DataFrame:
     """Headline numbers: summary rows and mean account-level score of each catalogue metric."""
-    return explore.portfolio_kpis(_summary(_tables(spark, data_dir)))
+    return explore.portfolio_kpis(_summary(_tables(spark, data_dir), region))
 
 
-def portfolio_kpi_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_kpi_text(spark: SparkSession, data_dir: str, region: str = "AMER") -> DataFrame:
     """The headline numbers as display text ('1,234', '56.7%')."""
-    return explore.portfolio_kpi_text(explore.portfolio_kpis(_summary(_tables(spark, data_dir))))
+    return explore.portfolio_kpi_text(explore.portfolio_kpis(_summary(_tables(spark, data_dir), region)))
 
 
-def facet_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def facet_options(spark: SparkSession, data_dir: str, region: str = "AMER") -> DataFrame:
     """Filter options: 'All' then the sorted distinct ARR bands, segments and industries of summarised accounts."""
-    return explore.facet_options(_summary(_tables(spark, data_dir)))
+    return explore.facet_options(_summary(_tables(spark, data_dir), region))
 
 
-def account_search(spark: SparkSession, data_dir: str, term: str = "zen|^42000") -> DataFrame:
+def account_search(spark: SparkSession, data_dir: str, term: str = "zen|^42000", region: str = "AMER") -> DataFrame:
     """Summary rows whose id, name or subdomain match a case-insensitive regular expression."""
-    return explore.search_accounts(_summary(_tables(spark, data_dir)), term)
+    return explore.search_accounts(_summary(_tables(spark, data_dir), region), term)
 
 
-def account_search_literal(spark: SparkSession, data_dir: str, term: str = "s.a.") -> DataFrame:
+def account_search_literal(spark: SparkSession, data_dir: str, term: str = "s.a.", region: str = "AMER") -> DataFrame:
     """Summary rows whose id, name or subdomain contain a literal text, ignoring case."""
-    return explore.search_accounts(_summary(_tables(spark, data_dir)), term, literal=True)
+    return explore.search_accounts(_summary(_tables(spark, data_dir), region), term, literal=True)
 
 
-def _filtered(t: Tables, choices: dict) -> DataFrame:
-    return explore.filter_accounts(_summary(t), **choices)
+def _filtered(t: Tables, choices: dict, region: str = "AMER") -> DataFrame:
+    return explore.filter_accounts(_summary(t, region), **choices)
 
 
-def filtered_accounts(spark: SparkSession, data_dir: str, **choices) -> DataFrame:
+def filtered_accounts(spark: SparkSession, data_dir: str, region: str = "AMER", **choices) -> DataFrame:
     """Summary rows passing the search and the facet choices."""
-    return _filtered(_tables(spark, data_dir), {**FILTER_CHOICES, **choices})
+    return _filtered(_tables(spark, data_dir), {**FILTER_CHOICES, **choices}, region)
 
 
-def account_options(spark: SparkSession, data_dir: str, **choices) -> DataFrame:
+def account_options(spark: SparkSession, data_dir: str, region: str = "AMER", **choices) -> DataFrame:
     """Drill-down choices: 'Account <id> (<n> brands)' per filtered account."""
-    return explore.account_options(_filtered(_tables(spark, data_dir), {**FILTER_CHOICES, **choices}))
+    return explore.account_options(_filtered(_tables(spark, data_dir), {**FILTER_CHOICES, **choices}, region))
 
 
-def account_profile(spark: SparkSession, data_dir: str, account_id: int = DRILLDOWN_ACCOUNT) -> DataFrame:
+def account_profile(spark: SparkSession, data_dir: str, account_id: int = DRILLDOWN_ACCOUNT, region: str = "AMER") -> DataFrame:
     """Header of one account: title, subdomain, industry and revenue text."""
-    return explore.account_profile(_filtered(_tables(spark, data_dir), {"term": ""}), account_id)
+    return explore.account_profile(_filtered(_tables(spark, data_dir), {"term": ""}, region), account_id)
 
 
 def facet_value_counts(
-    spark: SparkSession, data_dir: str, term: str = "zen", arr_band: str = "$500K+", segment: str = "All", industry: str = "All"
+    spark: SparkSession, data_dir: str, term: str = "zen", arr_band: str = "$500K+", segment: str = "All", industry: str = "All", region: str = "AMER"
 ) -> DataFrame:
     """For each facet value, the accounts that would remain if it were chosen under the other current choices."""
-    return explore.facet_value_counts(_summary(_tables(spark, data_dir)), term, arr_band, segment, industry)
+    return explore.facet_value_counts(_summary(_tables(spark, data_dir), region), term, arr_band, segment, industry)
 
 
-def kpis_by_facet(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpis_by_facet(spark: SparkSession, data_dir: str, region: str = "AMER") -> DataFrame:
     """Summary rows and mean scores per value of each facet."""
-    return explore.kpis_by_facet(_summary(_tables(spark, data_dir)))
+    return explore.kpis_by_facet(_summary(_tables(spark, data_dir), region))
 
 
-def kpis_by_crm_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpis_by_crm_region(spark: SparkSession, data_dir: str, region: str = "AMER") -> DataFrame:
     """Summary rows and mean scores per sales region and country, with subtotals and a total."""
-    return explore.kpis_by_crm_region(_summary(_tables(spark, data_dir)))
+    return explore.kpis_by_crm_region(_summary(_tables(spark, data_dir), region))
 
 
 def region_kpi_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,44 +258,44 @@ def region_kpi_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.region_kpi_comparison({r: _summary(t, r) for r in REGION_TABLES})
 
 
-def threshold_alerts(spark: SparkSession, data_dir: str, threshold: float = 50.0) -> DataFrame:
+def threshold_alerts(spark: SparkSession, data_dir: str, threshold: float = 50.0, region: str = "AMER") -> DataFrame:
     """Accounts whose account-level score of a catalogue metric is below the threshold."""
-    rollup = account_rollup(latest_per_series(clean_readings(_tables(spark, data_dir).metrics("AMER"))))
+    rollup = account_rollup(latest_per_series(clean_readings(_tables(spark, data_dir).metrics(region))))
     return explore.threshold_alerts(rollup, threshold)
 
 
-def lowest_readiness_accounts(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def lowest_readiness_accounts(spark: SparkSession, data_dir: str, k: int = 20, region: str = "AMER") -> DataFrame:
     """The k live accounts with the lowest AI readiness."""
-    return explore.lowest_readiness_accounts(_summary(_tables(spark, data_dir)), k)
+    return explore.lowest_readiness_accounts(_summary(_tables(spark, data_dir), region), k)
 
 
-def brand_ranking_within_account(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_ranking_within_account(spark: SparkSession, data_dir: str, region: str = "AMER") -> DataFrame:
     """Brands of every account ranked by newest AI readiness."""
     t = _tables(spark, data_dir)
-    return explore.brand_ranking_within_account(drilldown.brand_detail_all(t.metrics("AMER"), t.brand_snapshot(), sort=False))
+    return explore.brand_ranking_within_account(drilldown.brand_detail_all(t.metrics(region), t.brand_snapshot(), sort=False))
 
 
-def brand_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_count_distribution(spark: SparkSession, data_dir: str, region: str = "AMER") -> DataFrame:
     """Accounts per number of brands with readings."""
-    return explore.brand_count_distribution(_summary(_tables(spark, data_dir)))
+    return explore.brand_count_distribution(_summary(_tables(spark, data_dir), region))
 
 
-def seat_utilization_vs_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def seat_utilization_vs_scores(spark: SparkSession, data_dir: str, region: str = "AMER") -> DataFrame:
     """Mean scores of accounts per seat utilisation band."""
-    return explore.seat_utilization_vs_scores(_summary(_tables(spark, data_dir)))
+    return explore.seat_utilization_vs_scores(_summary(_tables(spark, data_dir), region))
 
 
-def score_arr_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_arr_correlation(spark: SparkSession, data_dir: str, region: str = "AMER") -> DataFrame:
     """Correlation of revenue with each catalogue score across accounts."""
-    return explore.score_arr_correlation(_summary(_tables(spark, data_dir)))
+    return explore.score_arr_correlation(_summary(_tables(spark, data_dir), region))
 
 
 # --- reports ------------------------------------------------------------------
 
 
-def account_report(spark: SparkSession, data_dir: str, **choices) -> DataFrame:
+def account_report(spark: SparkSession, data_dir: str, region: str = "AMER", **choices) -> DataFrame:
     """Report table of the filtered accounts: sixteen labelled, rounded columns."""
-    return reports.account_report(_filtered(_tables(spark, data_dir), {**FILTER_CHOICES, **choices}))
+    return reports.account_report(_filtered(_tables(spark, data_dir), {**FILTER_CHOICES, **choices}, region))
 
 
 def brand_report(spark: SparkSession, data_dir: str, account_id: int = DRILLDOWN_ACCOUNT, region: str = "AMER") -> DataFrame:
@@ -287,16 +304,16 @@ def brand_report(spark: SparkSession, data_dir: str, account_id: int = DRILLDOWN
     return reports.brand_report(drilldown.brand_detail_all(t.metrics(region), t.brand_snapshot(), account_id=account_id, sort=False))
 
 
-def brand_report_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_report_all(spark: SparkSession, data_dir: str, region: str = "AMER") -> DataFrame:
     """Brand report of every account in one table."""
     t = _tables(spark, data_dir)
-    return reports.brand_report_all(drilldown.brand_detail_all(t.metrics("AMER"), t.brand_snapshot(), sort=False))
+    return reports.brand_report_all(drilldown.brand_detail_all(t.metrics(region), t.brand_snapshot(), sort=False))
 
 
-def account_report_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def account_report_export(spark: SparkSession, data_dir: str, folder: str | None = None, region: str = "AMER") -> DataFrame:
     """Export the unfiltered account report as CSV and return the rows read
     back from the written folder."""
-    report = reports.account_report(_filtered(_tables(spark, data_dir), {"term": ""}))
+    report = reports.account_report(_filtered(_tables(spark, data_dir), {"term": ""}, region))
     folder = folder or run_folder(spark, "account_report_export")
     reports.export_report(report, folder)
     return reports.read_exported_report(spark, folder, report)
@@ -417,6 +434,11 @@ def forward_filled_daily_scores(spark: SparkSession, data_dir: str, start=PERIOD
     return series.forward_filled_daily_scores(_tables(spark, data_dir).metrics("AMER"), start, end)
 
 
+def threshold_notifications(spark: SparkSession, data_dir: str, threshold: float = 50.0, start=PERIOD_START, end=REPORT_DATE) -> DataFrame:
+    """Days on which an account's score fell below the alert threshold or recovered."""
+    return series.threshold_notifications(forward_filled_daily_scores(spark, data_dir, start, end), threshold)
+
+
 def decline_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest and current run of daily score declines per series."""
     return series.decline_streaks(_tables(spark, data_dir).metrics("AMER"))
@@ -452,9 +474,9 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_score_quantiles(_tables(spark, data_dir).metrics("AMER"))
 
 
-def account_clustering(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+def account_clustering(spark: SparkSession, data_dir: str, k: int = 4, region: str = "AMER") -> DataFrame:
     """Account segments by newest scores and revenue (k-means)."""
-    return estimates.account_clustering(_summary(_tables(spark, data_dir)), k=k)
+    return estimates.account_clustering(_summary(_tables(spark, data_dir), region), k=k)
 
 
 def score_forecast(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
@@ -462,6 +484,11 @@ def score_forecast(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> Dat
     return estimates.score_forecast(_tables(spark, data_dir).metrics("AMER"), as_of)
 
 
+def score_forecast_backtest(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Error of the next-week forecast over the last twelve weeks, per metric."""
+    return estimates.score_forecast_backtest(_tables(spark, data_dir).metrics("AMER"), as_of)
+
+
 # --- snapshots, ingest and materialised results -------------------------------
 
 
@@ -507,16 +534,11 @@ def dashboard_refresh(
 # --- streaming and incremental maintenance ------------------------------------
 
 
-def _stream_work(spark: SparkSession, name: str, work_dir: str | None):
-    work = work_dir or run_folder(spark, name)
-    return VersionedStore(spark, os.path.join(work, "tables")), os.path.join(work, "checkpoint")
-
-
 def _or_empty(spark: SparkSession, df, schema):
     return df if df is not None else spark.createDataFrame([], schema)
 
 
-def _ranked_work(spark: SparkSession, name: str, work_dir: str | None):
+def _merged_work(spark: SparkSession, name: str, work_dir: str | None):
     work = work_dir or run_folder(spark, name)
     return os.path.join(work, "table"), os.path.join(work, "checkpoint")
 
@@ -526,10 +548,10 @@ def streaming_latest_metrics(
 ) -> DataFrame:
     """Newest reading per series maintained from the history read as a stream."""
     t = _tables(spark, data_dir)
-    root, checkpoint = _ranked_work(spark, "streaming_latest_metrics", work_dir)
+    root, checkpoint = _merged_work(spark, "streaming_latest_metrics", work_dir)
     table = streaming.latest_table(spark, root)
     streaming.stream_latest_metrics(streaming.metric_stream(spark, t.path("metrics_amer"), max_files_per_trigger), table, checkpoint)
-    return _or_empty(spark, table.compact(), METRICS_SCHEMA)
+    return _or_empty(spark, table.current(), METRICS_SCHEMA)
 
 
 def streaming_daily_close(
@@ -537,11 +559,11 @@ def streaming_daily_close(
 ) -> DataFrame:
     """Daily closes maintained from the stream, correcting days when late readings arrive."""
     t = _tables(spark, data_dir)
-    root, checkpoint = _ranked_work(spark, "streaming_daily_close", work_dir)
+    root, checkpoint = _merged_work(spark, "streaming_daily_close", work_dir)
     table = streaming.daily_close_table(spark, root)
     streaming.stream_daily_close(streaming.metric_stream(spark, t.path("metrics_amer"), max_files_per_trigger), table, checkpoint)
     schema = T.StructType([*METRICS_SCHEMA.fields, T.StructField("metric_date", T.DateType())])
-    return _or_empty(spark, table.compact(), schema)
+    return _or_empty(spark, table.current(), schema)
 
 
 def streaming_quality_counts(
@@ -549,9 +571,9 @@ def streaming_quality_counts(
 ) -> DataFrame:
     """Per-day data-quality counters maintained from the stream."""
     t = _tables(spark, data_dir)
-    store, checkpoint = _stream_work(spark, "streaming_quality_counts", work_dir)
-    streaming.stream_quality_counts(streaming.metric_stream(spark, t.path("metrics_amer"), max_files_per_trigger), store, checkpoint)
-    return streaming.quality_counts_result(store)
+    root, checkpoint = _merged_work(spark, "streaming_quality_counts", work_dir)
+    streaming.stream_quality_counts(streaming.metric_stream(spark, t.path("metrics_amer"), max_files_per_trigger), root, checkpoint)
+    return streaming.quality_counts_result(spark, root)
 
 
 def latest_state_merge(
@@ -559,10 +581,10 @@ def latest_state_merge(
 ) -> DataFrame:
     """Incremental merge of reading batches into a stored latest-state table."""
     t = _tables(spark, data_dir)
-    root, checkpoint = _ranked_work(spark, "latest_state_merge", work_dir)
+    root, checkpoint = _merged_work(spark, "latest_state_merge", work_dir)
     table = streaming.latest_table(spark, root)
     streaming.merge_batches(streaming.metric_stream(spark, t.path("metrics_amer"), max_files_per_trigger), table, checkpoint)
-    return _or_empty(spark, table.compact(), METRICS_SCHEMA)
+    return _or_empty(spark, table.current(), METRICS_SCHEMA)
 
 
 def streaming_account_summary(
@@ -572,10 +594,9 @@ def streaming_account_summary(
     t = _tables(spark, data_dir)
     work = work_dir or run_folder(spark, "streaming_account_summary")
     store = VersionedStore(spark, os.path.join(work, "tables"))
-    latest = streaming.latest_table(spark, os.path.join(work, "latest"), bucket_by="account_id")
+    latest = streaming.latest_table(spark, os.path.join(work, "latest"), bucket_by=["account_id"])
     stream = streaming.metric_stream(spark, t.path("metrics_amer"), max_files_per_trigger)
     streaming.stream_account_summary(stream, t.account_snapshot(), latest, store, os.path.join(work, "checkpoint"))
-    latest.compact()
     out = store.read("summary")
     if out is None:
         return summary.account_summary(t.metrics("AMER").limit(0), t.account_snapshot())

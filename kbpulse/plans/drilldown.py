@@ -9,11 +9,13 @@ is a window partition key, so the filter may pass below the window).
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kbpulse.functions.columns import exact_mean, metric_label
+from kbpulse.functions.columns import metric_label
 from kbpulse.model import CATALOGUE_IDS
 from kbpulse.operators.readings import clean_readings, daily_close, latest_per_series, trailing_window
 from kbpulse.operators.rollups import brand_rollup
@@ -98,7 +100,7 @@ def account_daily_average(trends: DataFrame) -> DataFrame:
     return (
         trends.where(F.col("metric_id").isin(*CATALOGUE_IDS))
         .groupBy("account_id", "metric_id", "metric_date")
-        .agg(exact_mean("value_amount").alias("account_average"), F.count("value_amount").alias("brand_values"))
+        .agg(F.avg("value_amount").alias("account_average"), F.count("value_amount").alias("brand_values"))
         .select(
             "account_id",
             "metric_id",
@@ -114,7 +116,7 @@ def portfolio_daily_trend(daily_average: DataFrame) -> DataFrame:
     """Daily portfolio mean of account-level daily averages (each account
     weighs the same)."""
     return daily_average.groupBy("metric_id", "metric_date").agg(
-        F.count("account_average").alias("accounts"), exact_mean("account_average").alias("portfolio_average")
+        F.count("account_average").alias("accounts"), F.avg("account_average").alias("portfolio_average")
     )
 
 
@@ -163,33 +165,69 @@ def trend_matrix_labels(trends: DataFrame) -> DataFrame:
     return brands.select("account_id", "brand_id", label.alias("column_label"))
 
 
+def distinct_labels(brands: list[tuple[int | None, str | None]], taken: tuple[str, ...] = (AVERAGE_COLUMN,)) -> list[str | None]:
+    """A label for each (id, name) of one account's brands, all different
+    ignoring case and different from ``taken``: the name, with the id appended
+    where needed. A brand without an id keeps its name."""
+    named = [name for _, name in brands]
+    appended = [False] * len(brands)
+    while True:
+        uses = Counter(label.lower() for label in [*taken, *(x for x in named if x is not None)])
+        clash = [
+            k for k, label in enumerate(named) if label is not None and brands[k][0] is not None and not appended[k] and (not label or uses[label.lower()] > 1)
+        ]
+        if not clash:
+            return named
+        for k in clash:
+            named[k], appended[k] = f"{named[k]} ({brands[k][0]})", True
+
+
+def trend_matrix_long(trends: DataFrame) -> DataFrame:
+    """The filled cells of every account's trend matrix: one row per daily
+    close of a catalogue metric under its brand's label, and the ``Account
+    Average`` rows. One account's brand names are the only rows that have to
+    meet in one place."""
+
+    def label(brands: pd.DataFrame) -> pd.DataFrame:
+        ids = [None if missing else int(text) for text, missing in zip(brands["brand"], brands["brand"].isna(), strict=True)]
+        names = [None if missing else name for name, missing in zip(brands["brand_name"], brands["brand_name"].isna(), strict=True)]
+        return brands[["account_id", "brand"]].assign(column_label=distinct_labels(list(zip(ids, names, strict=True))))
+
+    key = F.col("brand_id").cast("string").alias("brand")
+    brands = trends.where("account_id is not null").select("account_id", key, "brand_name").distinct()
+    labels = brands.groupBy("account_id").applyInPandas(label, "account_id long, brand string, column_label string").where("brand is not null")
+    rows = trends.where(F.col("metric_id").isin(*CATALOGUE_IDS)).withColumn("brand", key)
+    cells = rows.join(labels, ["account_id", "brand"], "left").select(
+        "account_id", "metric_id", "metric_date", "column_label", F.col("value_amount").alias("value")
+    )
+    average = rows.groupBy("account_id", "metric_id", "metric_date").agg(F.avg("value_amount").alias("value"))
+    return cells.unionByName(average.withColumn("column_label", F.lit(AVERAGE_COLUMN)))
+
+
 def trend_matrix(trends: DataFrame, account_id: int, metric_id: str | None = None) -> DataFrame:
     """Date-by-brand matrix of one account's daily closes with a cross-brand
     ``Account Average`` column, one block of rows per catalogue metric.
 
     Columns: account_id, metric_id, metric_label, metric_date, one column per
-    brand label (sorted), then Account Average. The labels of the one account are the only
-    values brought to the driver (they name the pivot columns).
+    brand in the order of their labels, then Account Average. Readings without a
+    brand have the column ``No brand``. The account's brands are brought to the
+    driver, as they name the columns; use :func:`trend_matrix_long` for accounts
+    with very many.
     """
-    account = trends.where(F.col("account_id") == F.lit(account_id))
-    labels = trend_matrix_labels(account)
-    rows = account.where(F.col("metric_id").isin(*CATALOGUE_IDS))
+    rows = trends.where((F.col("account_id") == F.lit(account_id)) & F.col("metric_id").isin(*CATALOGUE_IDS))
     if metric_id is not None:
         rows = rows.where(F.col("metric_id") == F.lit(metric_id))
-    labelled = rows.join(labels, on=["account_id", "brand_id"], how="left")
-    shown = labels.join(rows.select("account_id", "brand_id").distinct(), ["account_id", "brand_id"], "left_semi")
-    names = sorted(r[0] for r in shown.select("column_label").distinct().collect() if r[0] is not None)
-    matrix = labelled.groupBy("metric_id", "metric_date").pivot("column_label", names).agg(F.first("value_amount"))
-    average = labelled.groupBy("metric_id", "metric_date").agg(exact_mean("value_amount").alias(AVERAGE_COLUMN))
-    out = matrix.join(average, on=["metric_id", "metric_date"], how="inner")
-    return out.select(
-        F.lit(account_id).cast("long").alias("account_id"),
-        "metric_id",
-        metric_label().alias("metric_label"),
-        "metric_date",
-        *[F.col(f"`{n}`") for n in names],
-        F.col(f"`{AVERAGE_COLUMN}`"),
+    rows = rows.select("metric_id", "metric_date", "brand_id", "brand_name", "value_amount").persist()
+    brands = [(r[0], r[1]) for r in rows.select("brand_id", "brand_name").distinct().collect()]
+    fixed = ["account_id", "metric_id", "metric_label", "metric_date"]
+    labels = distinct_labels(brands, (*fixed, AVERAGE_COLUMN, "No brand"))
+    columns = sorted(("No brand" if brand is None else label, brand) for label, (brand, _) in zip(labels, brands))
+    cells = [F.max(F.when(F.col("brand_id").eqNullSafe(F.lit(brand)), F.col("value_amount"))).alias(f"_{k}") for k, (_, brand) in enumerate(columns)]
+    matrix = rows.groupBy("metric_id", "metric_date").agg(*cells, F.avg("value_amount").alias("_average"))
+    shown = matrix.select(
+        F.lit(account_id).cast("long"), "metric_id", metric_label(), "metric_date", *[f"_{k}" for k in range(len(columns))], "_average"
     ).orderBy("metric_id", "metric_date")
+    return shown.toDF(*fixed, *[label for label, _ in columns], AVERAGE_COLUMN)
 
 
 _BRAND_DETAIL_BODY = f"""WITH readings AS ({sqltext.clean_readings_sql('metrics_amer')}{{where}}),
@@ -223,12 +261,12 @@ DATE_RANGE_TRENDS_SQL = _TRENDS_BODY.format(
 
 ACCOUNT_DAILY_AVERAGE_SQL = f"""WITH t AS ({BRAND_TRENDS_ALL_SQL}),
 labels(metric_id, metric_label) AS (VALUES ('article_ai_readiness', 'AI Readiness'), ('content_coverage', 'Content Coverage'), ('article_freshness', 'Article Freshness'))
-SELECT t.account_id, t.metric_id, l.metric_label, t.metric_date, {sqltext.exact_avg_sql('t.value_amount')} AS account_average, count(t.value_amount) AS brand_values
+SELECT t.account_id, t.metric_id, l.metric_label, t.metric_date, avg(t.value_amount) AS account_average, count(t.value_amount) AS brand_values
 FROM t JOIN labels l ON t.metric_id = l.metric_id
 GROUP BY t.account_id, t.metric_id, l.metric_label, t.metric_date"""
 
 PORTFOLIO_DAILY_TREND_SQL = f"""WITH a AS ({ACCOUNT_DAILY_AVERAGE_SQL})
-SELECT metric_id, metric_date, count(account_average) AS accounts, {sqltext.exact_avg_sql('account_average')} AS portfolio_average
+SELECT metric_id, metric_date, count(account_average) AS accounts, avg(account_average) AS portfolio_average
 FROM a GROUP BY metric_id, metric_date"""
 
 METRIC_AVAILABILITY_SQL = f"""WITH t AS ({BRAND_TRENDS_ALL_SQL}),

@@ -12,13 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kbpulse.functions.columns import exact_mean, facet_predicate, format_grouped, percent_text, search_predicate
+from kbpulse.functions.columns import facet_predicate, format_grouped, percent_text, search_predicate
 from kbpulse.model import ALL, CATALOGUE_IDS, FACETS, value_column
 from kbpulse.plans import sqltext
 
 
 def _avg_columns(catalogue: Sequence[str] = CATALOGUE_IDS):
-    return [exact_mean(value_column(m)).alias(f"{m}_avg") for m in catalogue]
+    return [F.avg(value_column(m)).alias(f"{m}_avg") for m in catalogue]
 
 
 def portfolio_kpis(summary: DataFrame) -> DataFrame:
@@ -130,7 +130,12 @@ def kpis_by_crm_region(summary: DataFrame) -> DataFrame:
         F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("accounts"), *_avg_columns()
     )
     level = F.when(F.col("_gid") == 0, "country").when(F.col("_gid") == 1, "region").otherwise("total")
-    return agg.select(level.alias("level"), "crm_region", "country", "accounts", *[f"{m}_avg" for m in CATALOGUE_IDS])
+    averages = [f"{m}_avg" for m in CATALOGUE_IDS]
+    rows = agg.select(level.alias("level"), "crm_region", "country", "accounts", *averages)
+    # A rollup of no rows has no total either.
+    total = summary.sparkSession.createDataFrame([("total", 0)], "level string, accounts long")
+    both = rows.unionByName(total, allowMissingColumns=True).groupBy("level", "crm_region", "country")
+    return both.agg(*[F.max(c).alias(c) for c in ("accounts", *averages)])
 
 
 def region_kpi_comparison(regional_summaries: dict[str, DataFrame]) -> DataFrame:
@@ -239,7 +244,7 @@ def score_arr_correlation(summary: DataFrame) -> DataFrame:
 
 
 _SUMMARY = f"({sqltext.account_summary_sql('metrics_amer')})"
-_AVGS = ", ".join(f"{sqltext.exact_avg_sql(m + '_value')} AS {m}_avg" for m in CATALOGUE_IDS)
+_AVGS = ", ".join(f"avg({m + '_value'}) AS {m}_avg" for m in CATALOGUE_IDS)
 
 PORTFOLIO_KPIS_SQL = f"SELECT count(*) AS total_accounts, {_AVGS} FROM {_SUMMARY}"
 

@@ -142,10 +142,11 @@ def incomplete_brands(metrics: DataFrame) -> DataFrame:
     the brands that are fully scored. ``missing`` lists the catalogue ids
     with no series, ``null_latest`` those whose newest reading has no value
     (both in catalogue order)."""
-    latest = latest_per_series(clean_readings(metrics)).where(F.col("metric_id").isin(*CATALOGUE_IDS))
+    latest = latest_per_series(clean_readings(metrics))
+    known = F.col("metric_id").isin(*CATALOGUE_IDS)
     per_brand = latest.groupBy("account_id", "brand_id").agg(
-        F.collect_set("metric_id").alias("_present"),
-        F.collect_set(F.when(F.col("value_amount").isNull(), F.col("metric_id"))).alias("_null"),
+        F.collect_set(F.when(known, F.col("metric_id"))).alias("_present"),
+        F.collect_set(F.when(known & F.col("value_amount").isNull(), F.col("metric_id"))).alias("_null"),
     )
     catalogue = F.array(*[F.lit(m) for m in CATALOGUE_IDS])
     missing = F.filter(catalogue, lambda m: ~F.array_contains(F.col("_present"), m))
@@ -303,9 +304,8 @@ FROM latest WHERE created_at < TIMESTAMP '2025-12-01 00:00:00'"""
 
 INCOMPLETE_BRANDS_SQL = f"""WITH readings AS ({sqltext.clean_readings_sql('metrics_amer')}),
 latest AS ({sqltext.latest_sql('readings')}),
-c AS (SELECT * FROM latest WHERE metric_id IN ({_CAT})),
 b AS (SELECT account_id, brand_id, list(metric_id) AS present, list(metric_id) FILTER (WHERE value_amount IS NULL) AS nulls
-      FROM c GROUP BY account_id, brand_id),
+      FROM latest GROUP BY account_id, brand_id),
 o AS (SELECT account_id, brand_id,
              list_filter([{_CAT}], lambda x: NOT list_contains(present, x)) AS missing,
              list_filter([{_CAT}], lambda x: list_contains(coalesce(nulls, []), x)) AS null_latest FROM b)

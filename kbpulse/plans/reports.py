@@ -109,7 +109,7 @@ def read_exported_report(spark, folder: str, like: DataFrame) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
-        .option("nullValue", "")
+        .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -9,13 +9,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kbpulse.functions.columns import exact_mean
+from kbpulse.functions.columns import rank_order
 from kbpulse.model import CATALOGUE_IDS, SERIES_KEYS
 from kbpulse.operators.readings import clean_readings, daily_close, latest_per_series, readings_as_of, top_per_group, window_start
 from kbpulse.plans import sqltext
 
-EXACT = "decimal(38,18)"
-
 
 def _date(d: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(d) if isinstance(d, str) else d
@@ -34,47 +32,33 @@ def forward_filled_daily_scores(metrics: DataFrame, start: dt.date | str, end: d
     """Account-level daily score of each catalogue metric for ``start``..``end``,
     each series carrying its last known reading forward (no age limit).
 
-    Instead of expanding every series to every day, each series contributes
-    only its change points: +new and -old value (and count) on the day its
-    carried value changes. Running sums of those deltas over the days of an
-    account and metric give the sum and count of the carried values; sums are
-    exact decimals, so no rounding drift builds up.
+    Readings before ``start`` count for ``start``, so one choice of the newest
+    reading per series and day leaves the days on which a series changes. Each
+    lasts until the next one.
     """
     start, end = _date(start), _date(end)
-    closes = catalogue_closes(metrics, until=end).select(*SERIES_KEYS, "metric_date", "value_amount")
-    before = top_per_group(
-        closes.where(F.col("metric_date") < F.lit(start)), list(SERIES_KEYS), [F.col("metric_date").desc()]
-    ).withColumn("metric_date", F.lit(start))
-    inside = closes.where(F.col("metric_date") >= F.lit(start))
-    points = top_per_group(
-        before.withColumn("_p", F.lit(0)).unionByName(inside.withColumn("_p", F.lit(1))),
-        [*SERIES_KEYS, "metric_date"],
-        [F.col("_p").desc()],
-    )
-    w = Window.partitionBy(*SERIES_KEYS).orderBy("metric_date")
-    v = F.col("value_amount").cast(EXACT)
-    prev = F.lag(v).over(w)
-    first = F.lag("metric_date").over(w).isNull()
-    deltas = points.select(
-        "account_id",
-        "metric_id",
-        "metric_date",
-        (F.coalesce(v, F.lit(0).cast(EXACT)) - F.when(first, F.lit(0).cast(EXACT)).otherwise(F.coalesce(prev, F.lit(0).cast(EXACT)))).alias("_dsum"),
-        (v.isNotNull().cast("long") - F.when(first, F.lit(0)).otherwise(prev.isNotNull().cast("long"))).alias("_dcnt"),
+    rows = metrics.where(F.col("metric_id").isin(*CATALOGUE_IDS) & (F.col("created_at") < window_start(end + dt.timedelta(days=1), 0)))
+    days = clean_readings(rows).withColumn("metric_date", F.greatest(F.to_date("created_at"), F.lit(start)))
+    points = top_per_group(days, [*SERIES_KEYS, "metric_date"], rank_order())
+    following = F.lead("metric_date").over(Window.partitionBy(*SERIES_KEYS).orderBy("metric_date"))
+    until = F.coalesce(F.date_sub(following, 1), F.lit(end))
+    carried = points.withColumn("_until", until).select(
+        "account_id", "metric_id", "value_amount", F.explode(F.sequence("metric_date", "_until")).alias("metric_date")
     )
-    per_day = deltas.groupBy("account_id", "metric_id", "metric_date").agg(F.sum("_dsum").alias("_dsum"), F.sum("_dcnt").alias("_dcnt"))
-    grid = (
-        per_day.groupBy("account_id", "metric_id")
-        .agg(F.min("metric_date").alias("_from"))
-        .select("account_id", "metric_id", F.explode(F.sequence(F.col("_from"), F.lit(end))).alias("metric_date"))
+    return carried.groupBy("account_id", "metric_id", "metric_date").agg(
+        F.avg("value_amount").alias("score"), F.count("value_amount").alias("brands_with_value")
     )
-    filled = grid.join(per_day, ["account_id", "metric_id", "metric_date"], "left")
-    run = Window.partitionBy("account_id", "metric_id").orderBy("metric_date").rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum(F.coalesce("_dsum", F.lit(0).cast(EXACT))).over(run)
-    count = F.sum(F.coalesce("_dcnt", F.lit(0).cast("long"))).over(run)
-    out = filled.select("account_id", "metric_id", "metric_date", total.alias("_sum"), count.alias("brands_with_value"))
-    score = F.when(F.col("brands_with_value") > 0, (F.col("_sum") / F.col("brands_with_value")).cast("double"))
-    return out.select("account_id", "metric_id", "metric_date", score.alias("score"), "brands_with_value")
+
+
+def threshold_notifications(scores: DataFrame, threshold: float = 50.0) -> DataFrame:
+    """Days on which a score in ``scores`` (forward-filled daily scores) is on
+    the other side of ``threshold`` than on the previous day with a score.
+    Scores within 1e-9 of the threshold aren't below it."""
+    days = Window.partitionBy("account_id", "metric_id").orderBy("metric_date")
+    known = scores.where("score is not null").withColumn("previous_score", F.lag("score").over(days))
+    low, was_low = (F.col(c) <= F.lit(threshold) - 1e-9 for c in ("score", "previous_score"))
+    event = F.when(low, "fell").otherwise("recovered")
+    return known.where(low != was_low).select("account_id", "metric_id", "metric_date", event.alias("event"), "previous_score", "score")
 
 
 def decline_streaks(metrics: DataFrame) -> DataFrame:
@@ -119,7 +103,7 @@ def _metric_values_at(metrics: DataFrame, at: str) -> DataFrame:
     return (
         latest.where(F.col("metric_id").isin(*CATALOGUE_IDS))
         .groupBy("account_id", "metric_id")
-        .agg(exact_mean("value_amount").alias("value"))
+        .agg(F.avg("value_amount").alias("value"))
     )
 
 
@@ -157,7 +141,7 @@ FROM m"""
 
 
 def _values_at_sql(at: str) -> str:
-    return f"""SELECT account_id, metric_id, {sqltext.exact_avg_sql('value_amount')} AS value FROM (
+    return f"""SELECT account_id, metric_id, avg(value_amount) AS value FROM (
   SELECT * FROM ({sqltext.clean_readings_sql('metrics_amer')} WHERE created_at <= TIMESTAMP '{at}')
   QUALIFY row_number() OVER (PARTITION BY account_id, brand_id, metric_id ORDER BY {sqltext.RANK_ORDER_SQL}) = 1)
 WHERE metric_id IN ('article_ai_readiness', 'content_coverage', 'article_freshness') GROUP BY account_id, metric_id"""

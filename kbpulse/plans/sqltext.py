@@ -23,18 +23,12 @@ def latest_sql(source: str) -> str:
 QUALIFY row_number() OVER (PARTITION BY account_id, brand_id, metric_id ORDER BY {RANK_ORDER_SQL}) = 1"""
 
 
-def exact_avg_sql(expr: str) -> str:
-    """Mean from an exact decimal sum, as the library computes it."""
-    return f"CAST(avg(CAST({expr} AS DECIMAL(38,12))) AS DOUBLE)"
-
-
 def measures_sql(agg: str) -> str:
     parts = []
     for m in CATALOGUE_IDS:
         for col, suffix in (("value_amount", "value"), ("trend_change_amount", "trend")):
             expr = f"CASE WHEN metric_id = '{m}' THEN {col} END"
-            text = exact_avg_sql(expr) if agg == "avg" else f"{agg}({expr})"
-            parts.append(f"{text} AS {m}_{suffix}")
+            parts.append(f"{agg}({expr}) AS {m}_{suffix}")
     return ",\n       ".join(parts)
 
 

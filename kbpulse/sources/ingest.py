@@ -18,6 +18,7 @@ from kbpulse.model import ACCOUNT_SNAPSHOT_SCHEMA, BRAND_SNAPSHOT_SCHEMA, METRIC
 from kbpulse.operators.readings import clean_readings
 from kbpulse.sources.tables import read_checked, region_table
 
+FILES_PER_DAY = 8
 METRIC_KEY_COLUMNS = ("account_id", "brand_id", "metric_id", "created_at")
 
 
@@ -36,9 +37,9 @@ def ingest_metrics(spark: SparkSession, data_dir: str, region: str, out_dir: str
     NaN scores and trends become NULL; rows with a NULL key column go to
     ``<out_dir>/quarantine/region=<region>`` with a reason; the distinct valid
     rows go to ``<out_dir>/readings``, one table for all regions partitioned
-    by ``region``. A run replaces only its own region's partitions, so regions
-    can be ingested independently and rerun. Files are sorted by series and
-    time so that Parquet statistics prune account filters.
+    by ``region``. A run replaces its own region's partitions as a whole, also by
+    empty ones, so regions can be ingested independently and rerun. Each file
+    holds a range of accounts in order, so that filters on accounts skip files.
     """
     table = region_table(region, REGION_TABLES)
     raw = read_checked(spark, os.path.join(data_dir, f"{table}.parquet"), METRICS_SCHEMA)
@@ -46,25 +47,24 @@ def ingest_metrics(spark: SparkSession, data_dir: str, region: str, out_dir: str
     valid = (
         rows.where(F.col("_reason") == "")
         .drop("_reason")
+        .repartitionByRange(*METRIC_KEY_COLUMNS)
         .distinct()
-        .withColumn("region", F.lit(region))
         .sortWithinPartitions("account_id", "brand_id", "metric_id", "created_at")
     )
-    quarantine = rows.where(F.col("_reason") != "").withColumnRenamed("_reason", "reason").distinct().withColumn("region", F.lit(region))
+    quarantine = rows.where(F.col("_reason") != "").withColumnRenamed("_reason", "reason").distinct()
     readings_path = os.path.join(out_dir, "readings")
-    _replace_partitions(quarantine, os.path.join(out_dir, "quarantine"), "region")
-    _replace_partitions(valid, readings_path, "region")
+    for table_rows, path in ((quarantine, os.path.join(out_dir, "quarantine")), (valid, readings_path)):
+        table_rows.write.mode("overwrite").parquet(os.path.join(path, f"region={region}"))
     schema = T.StructType([*METRICS_SCHEMA.fields, T.StructField("region", T.StringType())])
     return spark.read.schema(schema).parquet(readings_path).where(F.col("region") == F.lit(region))
 
 
-def _replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    # Dynamic overwrite: partitions present in ``df`` are replaced, others kept.
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-
-
-def _write_by_day(df: DataFrame, path: str) -> None:
-    _replace_partitions(df, path, "snapshot_date")
+def _write_by_day(df: DataFrame, path: str, key: str) -> None:
+    # Dynamic overwrite: days present in ``df`` are replaced, others kept. A day's
+    # rows are spread over a few tasks, not over all, to keep its files few.
+    spread = F.pmod(F.xxhash64(key), F.lit(FILES_PER_DAY))
+    rows = df.repartition("snapshot_date", spread)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(path)
 
 
 def ingest_account_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def ingest_account_snapshot(spark: SparkSession, data_dir: str, out_dir: str) ->
     quarantine = raw.where(F.col("snapshot_date").isNull()).withColumn("reason", F.lit("null snapshot_date"))
     quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     path = os.path.join(out_dir, "account_snapshot")
-    _write_by_day(raw.where(F.col("snapshot_date").isNotNull()).distinct(), path)
+    _write_by_day(raw.where(F.col("snapshot_date").isNotNull()).distinct(), path, "account_id")
     return spark.read.schema(ACCOUNT_SNAPSHOT_SCHEMA).parquet(path).select(*[f.name for f in ACCOUNT_SNAPSHOT_SCHEMA.fields])
 
 
@@ -91,5 +91,5 @@ def ingest_brand_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> D
         named = ", ".join(f"brand {r.brand_id} on {r.snapshot_date}" for r in clashes)
         raise DuplicateSnapshotRows(f"brand snapshot holds different rows for one brand and date: {named}")
     path = os.path.join(out_dir, "brand_snapshot")
-    _write_by_day(rows, path)
+    _write_by_day(rows, path, "brand_id")
     return spark.read.schema(BRAND_SNAPSHOT_SCHEMA).parquet(path).select(*[f.name for f in BRAND_SNAPSHOT_SCHEMA.fields])

@@ -7,14 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from kbpulse.functions.columns import rank_order, rank_struct
 from kbpulse.model import ACCOUNT_SUMMARY_COLUMNS, CATALOGUE_IDS, METRICS_SCHEMA, SERIES_KEYS
 from kbpulse.operators.readings import clean_readings, latest_per_series
 from kbpulse.operators.rollups import account_rollup, attach_customers
 from kbpulse.operators.snapshots import current_customers
-from kbpulse.streaming.ranked import RankedTable
-from kbpulse.streaming.store import VersionedStore, series_key, upsert
+from kbpulse.streaming.merged import MergedTable
+from kbpulse.streaming.store import VersionedStore
 
 READING_COLUMNS = ["account_id", "brand_id", "metric_id", "value_amount", "trend_change_amount", "created_at"]
 DAILY_CLOSE_SCHEMA = T.StructType([*METRICS_SCHEMA.fields, T.StructField("metric_date", T.DateType())])
@@ -22,15 +23,14 @@ DAILY_CLOSE_SCHEMA = T.StructType([*METRICS_SCHEMA.fields, T.StructField("metric
 
 def metric_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The metric history at ``source`` (a Parquet folder, or one Parquet
-    file) read as a stream in file order, one or more files per micro-batch."""
-    files = spark.read.parquet(source).inputFiles()
-    reader = spark.readStream.schema(METRICS_SCHEMA)
+    file) read as a stream in file order, one or more files per micro-batch.
+    Files count whatever their age, so backfills and old files are read too."""
+    reader = spark.readStream.schema(METRICS_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if len(files) == 1 and files[0].rstrip("/").endswith(os.path.basename(source.rstrip("/"))):
-        folder, name = os.path.split(source.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(source)
+    source = source.rstrip("/")
+    # Only a path pattern may name a single file as well as a folder.
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")
 
 
 def _run(query) -> None:
@@ -43,33 +43,32 @@ def _flatten_rank(df: DataFrame, keys) -> DataFrame:
     return df.select(*keys, F.col("_r.value_amount").alias("value_amount"), F.col("_r.trend_change_amount").alias("trend_change_amount"), F.col("_r.created_at").alias("created_at"))
 
 
-def latest_table(spark: SparkSession, root: str, bucket_by: str | None = None) -> RankedTable:
-    """Newest reading per series, kept as a ranked change log (optionally
-    bucketed by a key column for selective reads)."""
-    return RankedTable(spark, root, SERIES_KEYS, rank_order, METRICS_SCHEMA, bucket_by=bucket_by)
+def latest_table(spark: SparkSession, root: str, bucket_by: list[str] | None = None) -> MergedTable:
+    """Newest reading per series."""
+    return MergedTable(spark, root, SERIES_KEYS, rank_order, METRICS_SCHEMA, bucket_by=bucket_by)
 
 
-def daily_close_table(spark: SparkSession, root: str) -> RankedTable:
-    """Daily close per series and day, kept as a ranked change log."""
-    return RankedTable(spark, root, [*SERIES_KEYS, "metric_date"], rank_order, DAILY_CLOSE_SCHEMA)
+def daily_close_table(spark: SparkSession, root: str) -> MergedTable:
+    """Daily close per series and day."""
+    return MergedTable(spark, root, [*SERIES_KEYS, "metric_date"], rank_order, DAILY_CLOSE_SCHEMA, bucket_by=["metric_date"])
 
 
-def stream_latest_metrics(stream: DataFrame, table: RankedTable, checkpoint: str) -> None:
+def stream_latest_metrics(stream: DataFrame, table: MergedTable, checkpoint: str) -> None:
     """Latest reading per series kept in Spark's state store (a streaming
     aggregation keeping the greatest reading under the ranking order, partially
-    aggregated before its shuffle); each micro-batch appends the series it
-    changed to the ``latest`` table. No reading is dropped for lateness: a late
+    aggregated before its shuffle); each micro-batch merges the series it
+    changed into the ``latest`` table. No reading is dropped for lateness: a late
     reading replaces the state only if it ranks higher."""
     agg = clean_readings(stream).groupBy(*SERIES_KEYS).agg(F.max(rank_struct()).alias("_r"))
 
     def sink(updates: DataFrame, batch_id: int) -> None:
-        table.append(batch_id, _flatten_rank(updates, SERIES_KEYS).select(*READING_COLUMNS))
+        table.merge(batch_id, _flatten_rank(updates, SERIES_KEYS).select(*READING_COLUMNS))
 
     q = agg.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
 
 
-def stream_daily_close(stream: DataFrame, table: RankedTable, checkpoint: str) -> None:
+def stream_daily_close(stream: DataFrame, table: MergedTable, checkpoint: str) -> None:
     """Daily close per series kept in the state store keyed by series and
     day; a late reading updates an already emitted day when it ranks
     higher."""
@@ -77,7 +76,7 @@ def stream_daily_close(stream: DataFrame, table: RankedTable, checkpoint: str) -
     agg = clean_readings(stream).withColumn("metric_date", F.to_date("created_at")).groupBy(*keys).agg(F.max(rank_struct()).alias("_r"))
 
     def sink(updates: DataFrame, batch_id: int) -> None:
-        table.append(batch_id, _flatten_rank(updates, keys).select(*READING_COLUMNS, "metric_date"))
+        table.merge(batch_id, _flatten_rank(updates, keys).select(*READING_COLUMNS, "metric_date"))
 
     q = agg.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
@@ -86,70 +85,46 @@ def stream_daily_close(stream: DataFrame, table: RankedTable, checkpoint: str) -
 def _normal_double(c: str) -> F.Column:
     # One NaN and one zero, so that equal readings compare equal bit for bit.
     v = F.col(c)
-    return F.when(F.isnan(v), F.lit(float("nan"))).when(v == 0, F.lit(0.0)).otherwise(v)
+    return F.when(F.isnan(v), F.lit(float("nan"))).when(v == 0, F.lit(0.0)).otherwise(v).alias(c)
 
 
-def stream_quality_counts(stream: DataFrame, store: VersionedStore, checkpoint: str) -> None:
-    """Per-day counters of incoming readings. Two stateful queries share the
-    stream: additive counters per day, and distinct readings per day after a
-    streaming de-duplication (whose state remembers every reading seen).
-    Repeats are rows minus distinct rows."""
+def stream_quality_counts(stream: DataFrame, root: str, checkpoint: str) -> None:
+    """Copies of every distinct reading, counted in Spark's state store. Each
+    micro-batch writes the readings it saw with their copies so far to a folder
+    of its own under ``root``."""
+    doubles = ("value_amount", "trend_change_amount")
+    reading = [_normal_double(c) if c in doubles else F.col(c) for c in READING_COLUMNS]
+    copies = stream.groupBy(*reading).agg(F.count(F.lit(1)).alias("copies"))
+
+    def sink(updates: DataFrame, batch_id: int) -> None:
+        updates.write.mode("overwrite").parquet(os.path.join(root, f"batch_id={batch_id}"))
+
+    _run(copies.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def quality_counts_result(spark: SparkSession, root: str) -> DataFrame:
+    """Per-day counters of the readings that :func:`stream_quality_counts` counted."""
+    schema = T.StructType([*METRICS_SCHEMA.fields, T.StructField("copies", T.LongType())])
+    try:
+        counted = spark.read.schema(schema).parquet(root)
+    except AnalysisException:
+        counted = spark.createDataFrame([], schema)
+    copies = counted.groupBy(*READING_COLUMNS).agg(F.max("copies").alias("copies"))
     v = F.col("value_amount")
-    day = F.to_date("created_at").alias("metric_date")
-    counters = stream.groupBy(day).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(v.isNull(), 1)).alias("null_values"),
-        F.count(F.when(F.isnan(v) | (v < 0) | ((v > 100) & ~F.isnan(v)), 1)).alias("bad_values"),
-        F.count(F.when(~F.col("metric_id").isin(*CATALOGUE_IDS), 1)).alias("other_metric"),
-    )
-    normal = stream.withColumns({"value_amount": _normal_double("value_amount"), "trend_change_amount": _normal_double("trend_change_amount")})
-    distinct = normal.dropDuplicates(READING_COLUMNS).groupBy(day).agg(F.count(F.lit(1)).alias("distinct_rows"))
-
-    counts_store = VersionedStore(store.spark, os.path.join(store.root, "counters"))
-    distinct_store = VersionedStore(store.spark, os.path.join(store.root, "distinct"))
-
-    def sink_counts(updates: DataFrame, batch_id: int) -> None:
-        counts_store.write(batch_id, {"t": upsert(counts_store.read("t"), updates, ["metric_date"])})
-
-    def sink_distinct(updates: DataFrame, batch_id: int) -> None:
-        distinct_store.write(batch_id, {"t": upsert(distinct_store.read("t"), updates, ["metric_date"])})
-
-    for df, sink, name in ((counters, sink_counts, "counters"), (distinct, sink_distinct, "distinct")):
-        q = (
-            df.writeStream.outputMode("update")
-            .foreachBatch(sink)
-            .option("checkpointLocation", os.path.join(checkpoint, name))
-            .trigger(availableNow=True)
-            .start()
-        )
-        _run(q)
-
-
-def quality_counts_result(store: VersionedStore) -> DataFrame:
-    counts = VersionedStore(store.spark, os.path.join(store.root, "counters")).read("t")
-    distinct = VersionedStore(store.spark, os.path.join(store.root, "distinct")).read("t")
-    joined = counts.join(distinct, "metric_date", "inner")
-    return joined.select(
-        "metric_date", "rows", "null_values", "bad_values", "other_metric", (F.col("rows") - F.col("distinct_rows")).alias("repeats")
-    )
 
+    def rows_where(condition: F.Column) -> F.Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(F.lit(0).cast("long")))
 
-def merge_latest(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of readings into a latest-state table: a batch reading
-    replaces the stored reading of its series only if it ranks higher (older
-    late readings never replace it); new series are inserted."""
-    newest = latest_per_series(clean_readings(batch)).select(*READING_COLUMNS)
-    if previous is None:
-        return newest
-    k = series_key(SERIES_KEYS)
-    touched_keys = newest.select(k.alias("_k"))
-    prev = previous.withColumn("_k", k)
-    untouched = prev.join(touched_keys, "_k", "left_anti").drop("_k")
-    touched = prev.join(touched_keys, "_k", "left_semi").drop("_k")
-    return untouched.unionByName(latest_per_series(touched.unionByName(newest)))
+    return copies.groupBy(F.to_date("created_at").alias("metric_date")).agg(
+        F.sum("copies").alias("rows"),
+        rows_where(v.isNull()).alias("null_values"),
+        rows_where(F.isnan(v) | (v < 0) | (v > 100)).alias("bad_values"),
+        rows_where(~F.col("metric_id").isin(*CATALOGUE_IDS)).alias("other_metric"),
+        F.sum(F.col("copies") - 1).alias("repeats"),
+    )
 
 
-def merge_batches(stream: DataFrame, table: RankedTable, checkpoint: str) -> None:
+def merge_batches(stream: DataFrame, table: MergedTable, checkpoint: str) -> None:
     """Merge each micro-batch of readings into the stored latest-state table
     (no Spark state: the table is the state). A batch contributes its newest
     reading per series; a stored reading is replaced only by a higher-ranked
@@ -157,17 +132,17 @@ def merge_batches(stream: DataFrame, table: RankedTable, checkpoint: str) -> Non
     Progress is Spark's checkpoint."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch_id, latest_per_series(clean_readings(batch)).select(*READING_COLUMNS))
+        table.merge(batch_id, latest_per_series(clean_readings(batch)).select(*READING_COLUMNS))
 
     q = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
 
 
 def stream_account_summary(
-    stream: DataFrame, account_snapshot: DataFrame, latest: RankedTable, store: VersionedStore, checkpoint: str
+    stream: DataFrame, account_snapshot: DataFrame, latest: MergedTable, store: VersionedStore, checkpoint: str
 ) -> None:
-    """Account summary kept current: each micro-batch appends its newest
-    reading per series to the ``latest`` change log, recomputes the rows of the
+    """Account summary kept current: each micro-batch merges its newest
+    reading per series into the ``latest`` table, recomputes the rows of the
     accounts it touched from the current newest readings (joined to the
     static current customer snapshot) and rewrites just those accounts' rows
     in the ``summary`` table."""
@@ -176,7 +151,8 @@ def stream_account_summary(
     def sink(batch: DataFrame, batch_id: int) -> None:
         if store.is_done(batch_id):
             return
-        latest.append(batch_id, latest_per_series(clean_readings(batch)).select(*READING_COLUMNS))
+        batch = batch.persist()
+        latest.merge(batch_id, latest_per_series(clean_readings(batch)).select(*READING_COLUMNS))
         touched = batch.select("account_id").distinct()
         rollup = account_rollup(latest.current(restrict=touched))
         rows = attach_customers(rollup, customers).select(*ACCOUNT_SUMMARY_COLUMNS)
@@ -184,6 +160,7 @@ def stream_account_summary(
         summary = rows if previous is None else previous.join(touched, "account_id", "left_anti").unionByName(rows)
         store.put(batch_id, "summary", summary)
         store.commit(batch_id)
+        batch.unpersist()
 
     q = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)

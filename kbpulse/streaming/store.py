@@ -65,17 +65,3 @@ class VersionedStore:
             self.put(batch_id, name, df)
         self.commit(batch_id)
         return True
-
-
-def series_key(keys) -> F.Column:
-    """One comparable key column; NULL key parts compare equal."""
-    return F.struct(*[F.col(k) for k in keys])
-
-
-def upsert(previous: DataFrame | None, updates: DataFrame, keys) -> DataFrame:
-    """``previous`` with the rows of ``updates`` replacing those of equal key."""
-    if previous is None:
-        return updates
-    k = series_key(keys)
-    kept = previous.withColumn("_k", k).join(updates.select(k.alias("_k")), "_k", "left_anti").drop("_k")
-    return kept.unionByName(updates)

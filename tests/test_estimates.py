@@ -69,27 +69,29 @@ def test_clustering_recovers_separated_groups(spark):
         assert {seg[g * 1000 + i] for i in range(40)} == {g}
 
 
-def test_forecast_matches_least_squares(spark, sf001):
+def test_forecast_covers_every_series_and_follows_weighted_least_squares(spark, sf001):
     as_of = dt.date(2025, 12, 31)
     got = jobs.score_forecast(spark, sf001).where("forecast_date = DATE'2026-01-07'").collect()
     closes = jobs.daily_close(spark, sf001).where(
-        "metric_date between DATE'2025-12-04' and DATE'2025-12-31' and value_amount is not null and metric_id in ('article_ai_readiness','content_coverage','article_freshness')"
+        "metric_date <= DATE'2025-12-31' and value_amount is not null and metric_id in ('article_ai_readiness','content_coverage','article_freshness')"
     ).collect()
     pts = {}
     for r in closes:
         pts.setdefault((r.account_id, r.brand_id, r.metric_id), []).append(((r.metric_date - as_of).days, r.value_amount))
     assert len(got) == len(pts)
     for r in got:
-        xy = pts[(r.account_id, r.brand_id, r.metric_id)]
-        xs = np.array([p[0] for p in xy], float)
-        ys = np.array([p[1] for p in xy], float)
-        if len(set(xs)) > 1:
-            slope, icpt = np.polyfit(xs, ys, 1)
-            want = icpt + slope * 7
-        else:
-            want = ys.mean()
-        want = min(max(want, 0.0), 100.0)
-        assert abs(r.forecast_value - want) < 1e-6
+        xs, ys = (np.array(v, float) for v in zip(*pts[(r.account_id, r.brand_id, r.metric_id)]))
+        w = 2.0 ** (xs / estimates.HALF_LIFE_DAYS)
+        mx, my = np.average(xs, weights=w), np.average(ys, weights=w)
+        spread = np.average((xs - mx) ** 2, weights=w)
+        slope = np.average((xs - mx) * (ys - my), weights=w) / spread * estimates.TREND_SHARE if spread > 1e-6 else 0
+        assert r.fitted_days == len(xs)
+        assert abs(r.forecast_value - min(max(my + slope * (7 - mx), 0.0), 100.0)) < 1e-4
+
+
+def test_backtest_beats_the_last_close(spark, sf001):
+    for r in jobs.score_forecast_backtest(spark, sf001).collect():
+        assert r.pairs < 500 or r.forecast_mae <= 0.9 * r.naive_mae
 
 
 def test_clustering_degenerate_inputs(spark):

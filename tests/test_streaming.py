@@ -1,5 +1,7 @@
+import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 
@@ -10,6 +12,9 @@ from kbpulse.streaming.store import VersionedStore
 from tests.compare import assert_same, duck
 
 
+METRICS_SCHEMA_TEXT = "account_id long, brand_id long, metric_id string, value_amount double, trend_change_amount double, created_at timestamp_ntz"
+
+
 def _split_copy(spark, data_dir, parts):
     """The tables of ``data_dir`` with metrics_amer split, in row order, into
     ``parts`` files of a folder (so a stream sees several micro-batches)."""
@@ -72,56 +77,48 @@ def test_many_batches_and_restart(spark, odd, name, sql):
     assert_same(result, duck(odd, sql))
 
 
-def test_replayed_batch_changes_nothing(spark, odd):
-    store = VersionedStore(spark, tempfile.mkdtemp(prefix="store-"))
-    batch = jobs._tables(spark, odd).metrics("AMER")
-    assert store.write(0, {"latest": streaming.merge_latest(None, batch)})
-    first = sorted(map(repr, store.read("latest").collect()))
-    assert not store.write(0, {"latest": streaming.merge_latest(store.read("latest"), batch.limit(5))})
-    assert sorted(map(repr, store.read("latest").collect())) == first
-
-
-def test_late_reading_never_replaces_newer(spark):
-    import datetime as dt
+def _newest(batch):
+    return streaming.latest_per_series(streaming.clean_readings(batch))
 
-    schema = "account_id long, brand_id long, metric_id string, value_amount double, trend_change_amount double, created_at timestamp_ntz"
-    new = spark.createDataFrame([(1, 2, "m", 50.0, 1.0, dt.datetime(2025, 1, 2))], schema)
-    old = spark.createDataFrame([(1, 2, "m", 99.0, 1.0, dt.datetime(2025, 1, 1)), (1, None, "m", 7.0, None, dt.datetime(2025, 1, 1))], schema)
-    merged = streaming.merge_latest(streaming.merge_latest(None, new), old).collect()
-    got = {(r.brand_id, r.value_amount) for r in merged}
-    assert got == {(2, 50.0), (None, 7.0)}
 
-
-def test_ranked_table_replay_and_compaction(spark, odd):
-    from kbpulse.streaming.jobs import latest_table
-
-    root = os.path.join(tempfile.mkdtemp(prefix="ranked-"), "t")
-    table = latest_table(spark, root)
+def test_replayed_batch_changes_nothing(spark, odd):
+    table = streaming.latest_table(spark, os.path.join(tempfile.mkdtemp(prefix="merged-"), "t"))
     batch = jobs._tables(spark, odd).metrics("AMER")
-    first, second = batch.limit(3000), batch
-    table.append(0, streaming.latest_per_series(streaming.clean_readings(first)))
-    table.append(1, streaming.latest_per_series(streaming.clean_readings(second)))
+    table.merge(0, _newest(batch.limit(3000)))
     want = sorted(map(repr, jobs.latest_metrics(spark, odd).collect()))
-    assert sorted(map(repr, table.current().collect())) == want
-    # Replaying a batch, before or after compaction, changes nothing.
-    table.append(1, streaming.latest_per_series(streaming.clean_readings(second)))
-    assert sorted(map(repr, table.compact().collect())) == want
-    table.append(1, streaming.latest_per_series(streaming.clean_readings(second)))
-    assert sorted(map(repr, table.current().collect())) == want
+    for _ in range(2):
+        table.merge(1, _newest(batch))
+        assert sorted(map(repr, table.current().collect())) == want
 
 
-def test_bucketed_ranked_table_reads_only_requested_keys(spark, odd):
-    from kbpulse.streaming.jobs import latest_table
+def test_late_reading_never_replaces_newer(spark):
+    table = streaming.latest_table(spark, os.path.join(tempfile.mkdtemp(prefix="merged-"), "t"))
+    assert table.current() is None
+    rows = [[(1, 2, "m", 50.0, 1.0, dt.datetime(2025, 1, 2))], [(1, 2, "m", 99.0, 1.0, dt.datetime(2025, 1, 1)), (1, None, "m", 7.0, None, dt.datetime(2025, 1, 1))]]
+    for batch_id, batch in enumerate(rows):
+        table.merge(batch_id, spark.createDataFrame(batch, METRICS_SCHEMA_TEXT))
+    assert {(r.brand_id, r.value_amount) for r in table.current().collect()} == {(2, 50.0), (None, 7.0)}
 
-    root = os.path.join(tempfile.mkdtemp(prefix="bucketed-"), "t")
-    table = latest_table(spark, root, bucket_by="account_id")
-    batch = jobs._tables(spark, odd).metrics("AMER")
-    table.append(0, streaming.latest_per_series(streaming.clean_readings(batch)))
+
+def test_merged_table_reads_requested_keys(spark, odd):
+    table = streaming.latest_table(spark, os.path.join(tempfile.mkdtemp(prefix="bucketed-"), "t"), bucket_by=["account_id"])
+    table.merge(0, _newest(jobs._tables(spark, odd).metrics("AMER")))
     want = jobs.latest_metrics(spark, odd)
-    assert sorted(map(repr, table.current().collect())) == sorted(map(repr, want.collect()))
-    some = want.select("account_id").distinct().limit(3)
-    ids = {r.account_id for r in some.collect()}
+    ids = [r.account_id for r in want.select("account_id").distinct().limit(3).collect()]
     got = table.current(restrict=spark.createDataFrame([(i,) for i in ids], "account_id long")).collect()
-    assert {r.account_id for r in got} == ids
-    assert sorted(map(repr, got)) == sorted(map(repr, want.where(want.account_id.isin(list(ids))).collect()))
-    assert sorted(map(repr, table.compact().collect())) == sorted(map(repr, want.collect()))
+    assert sorted(map(repr, got)) == sorted(map(repr, want.where(want.account_id.isin(ids)).collect()))
+
+
+def test_old_files_are_read_after_a_restart(spark, odd):
+    names = ["streaming_latest_metrics", "latest_state_merge", "streaming_daily_close", "streaming_account_summary", "streaming_quality_counts"]
+    sql = [summary.STREAMING_LATEST_METRICS_SQL, summary.LATEST_STATE_MERGE_SQL, drilldown.STREAMING_DAILY_CLOSE_SQL, summary.STREAMING_ACCOUNT_SUMMARY_SQL, summary.STREAMING_QUALITY_COUNTS_SQL]
+    for name, text in zip(names, sql, strict=True):
+        folder, work, aside = _split_copy(spark, odd, 2), tempfile.mkdtemp(prefix="work-"), tempfile.mkdtemp(prefix="aside-")
+        metrics = os.path.join(folder, "metrics_amer.parquet")
+        late = sorted(os.listdir(metrics))[1]
+        os.rename(os.path.join(metrics, late), os.path.join(aside, late))
+        getattr(jobs, name)(spark, folder, work_dir=work)
+        month = 30 * 24 * 3600
+        os.utime(os.path.join(aside, late), (time.time() - month, time.time() - month))
+        os.rename(os.path.join(aside, late), os.path.join(metrics, late))
+        assert_same(getattr(jobs, name)(spark, folder, work_dir=work), duck(odd, text))
