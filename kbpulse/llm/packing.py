@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kbpulse.llm.store import table
-from kbpulse.llm.text import RUN_BYTES, runs
+from kbpulse.llm.text import runs
 from kbpulse.llm.tokens import WordTokenizer
 
 WINDOW = 2048
@@ -128,7 +128,7 @@ def packed(documents: DataFrame, tokenizer: str, window: int = WINDOW, separator
                     offset += length
                 sequence += 1
 
-        for run in runs(batches, "text", RUN_BYTES):
+        for run in runs(batches, "text"):
             rows: list[tuple] = []
             for doc, ids in zip(run.column("doc_id").to_pylist(), encode(run.column("text"), separator), strict=True):
                 full = len(ids) // window * window

@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-RUN_BYTES = 6 << 20
+RUN_BYTES = 2 << 20
 
 
 def byte_table(is_separator) -> bytes:
@@ -92,6 +92,7 @@ def runs(batches: Iterator[pa.RecordBatch], column: str, size: int = RUN_BYTES)
             end = max(begin + 1, int(np.searchsorted(ends, base + size, "right")))
             yield batch.slice(begin, end - begin)
             begin = end
+        pa.default_memory_pool().release_unused()  # workers live on between tasks
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from kbpulse.llm.text import split_words
 
 #: Latin letters that have a single lower-case form and never combine with one another.
 LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ" + "".join(map(chr, [*range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100)]))
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 
 
 class WordTokenizer:
