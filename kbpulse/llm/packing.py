@@ -141,6 +141,7 @@ def packed(documents: DataFrame, tokenizer: str, window: int = WINDOW, separator
                     sequences(pending, rows)
                     pending = []
             yield _batch(rows)
+        encode.forget()
         rows = []
         sequences(pending, rows)
         yield _batch(rows)

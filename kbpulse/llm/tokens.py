@@ -29,9 +29,13 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.letters = str.maketrans({x: self._pieces(x)[0] for x in LETTERS})
         self.plain = re.compile(rf"([{LETTERS}]*)([.,;:!?|$%&#*()]*)")
+        self.model = self.tokenizer.model
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the remembered words; worker processes live on between tasks."""
         self.known: dict[str, int] = {}
         self.ids, self.starts = np.empty(1 << 20, np.uint32), np.zeros(REMEMBERED + 1, np.int64)
-        self.model = self.tokenizer.model
 
     @staticmethod
     @cache
