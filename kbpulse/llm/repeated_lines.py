@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kbpulse.llm.membership import with_possible
 from kbpulse.llm.store import saved, table
 from kbpulse.llm.text import mix, runs
 
@@ -124,10 +125,15 @@ def without_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS)
     which stays null); a text that only repeats others becomes empty. All columns
     and rows stay, in any order.
     """
+    documents = documents.drop("removed_lines")
     cuts = repeated_runs(documents, least_words).select(F.col("doc_id").alias("_doc"), F.col("content").alias("_content"), F.col("runs").alias("_runs"))
-    same = documents["doc_id"].cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64(documents["text"]) == F.col("_content"))
-    joined = documents.drop("removed_lines").join(cuts, same, "left").drop("_doc", "_content")
-    schema = joined.drop("_runs").withColumn("removed_lines", F.lit(0).cast("long")).schema
+    cuts = saved(cuts, "repeated-lines")
+    # Only texts that may have a cut are shuffled.
+    asked = with_possible(documents, F.xxhash64("text"), cuts.select("_content"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_content"))
+    joined = asked.where("_possible").drop("_possible").join(cuts, same, "left").drop("_doc", "_content")
+    whole = asked.where("not _possible").drop("_possible").withColumn("removed_lines", F.lit(0).cast("long"))
+    schema = whole.schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +149,7 @@ def without_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS)
             names = [x for x in batch.schema.names if x != "_runs"]
             yield pa.RecordBatch.from_arrays([*(changed.get(x, batch.column(x)) for x in names), pa.array(removed, pa.int64())], names=[*names, "removed_lines"])
 
-    return joined.mapInArrow(cut, schema)
+    return whole.union(joined.mapInArrow(cut, schema))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
