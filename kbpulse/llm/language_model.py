@@ -5,21 +5,28 @@ in training. If the context never saw the byte, the model escapes to the next
 shorter context and leaves out the symbols that it has already ruled out. The
 escape probability follows the number of distinct symbols that a context saw.
 
-Every training text counts. The counts of all six-byte strings form a table in
-shared storage that grows with the corpus; counts of shorter strings are sums of
-it. Contexts of any length share their last byte, so the table is cut by that
-byte into blocks of bounded size. The texts are scored in one pass that applies
-one block after the other, each to the bytes that it concerns.
+Every training text counts, and no table has to fit into one place:
+
+1. Texts are numbered in chunks of bounded size. Each chunk lists its distinct
+   six-byte strings with their counts in training texts.
+2. The summed counts are dealt by the three bytes before the predicted one.
+   Longer contexts are thereby complete in one task; shorter ones come from the
+   counts of three-byte strings, of which at most 256 ** 3 exist. Every string
+   gets its probability once.
+3. The probabilities go back to the chunks that hold the strings, and each text
+   adds up its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kbpulse.llm.features import is_held_out
@@ -29,7 +36,10 @@ from kbpulse.llm.text import SPACED, raw_bytes, runs, split_words, word_hashes
 ORDER = 5
 #: Ends every text; as white space it can't be part of a word.
 END = 10
-BLOCK_STRINGS = 8_000_000
+#: Contexts of up to this many bytes are looked up in a table that every task holds.
+SHORT = 2
+CHUNK_BYTES = 16 << 20
+BLOCK_STRINGS = 1_000_000
 FREQUENT_WORDS = 1 << 18
 COUNTED = 1_000_000
 
@@ -72,33 +82,48 @@ def _mask(order: int) -> np.uint64:
     return np.uint64((1 << 8 * (order + 1)) - 1)
 
 
+@dataclass
+class Level:
+    """Rising strings of one length and how often each was seen; the contexts they follow, with totals.
+
+    ``kinds`` counts a context's distinct symbols; ``ruled_out`` is what the next
+    shorter context counts for those symbols.
+    """
+
+    strings: np.ndarray
+    seen: np.ndarray
+    contexts: np.ndarray
+    total: np.ndarray
+    kinds: np.ndarray
+    ruled_out: np.ndarray
+
+
+def level(keys: np.ndarray, counts: np.ndarray, order: int, shorter: Level | None) -> Level:
+    """Counts after contexts of ``order`` bytes. ``shorter`` must know all strings of these contexts."""
+    strings_, which = np.unique(keys & _mask(order), return_inverse=True)
+    seen = np.bincount(which, counts, len(strings_)).astype(float)
+    contexts, of = np.unique(strings_ >> np.uint64(8), return_inverse=True)
+    known = shorter.seen[np.searchsorted(shorter.strings, strings_ & _mask(order - 1))] if shorter and len(strings_) else np.zeros(len(strings_))
+    total, kinds, ruled_out = (np.bincount(of, x, len(contexts)).astype(float) for x in (seen, np.ones(len(of)), known))
+    return Level(strings_, seen, contexts, total, kinds, ruled_out)
+
+
 class Model:
-    """Counts of one block of strings, for all context lengths."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, singles: np.ndarray):
-        """``keys`` are rising numbers of strings, the predicted byte last; ``singles`` counts all bytes of the corpus."""
-        single = np.flatnonzero(singles).astype(np.uint64)
-        seen, kinds = singles[single.astype(np.int64)].astype(float), np.array([float(len(single))])
-        none = np.zeros(1 if len(single) else 0, np.uint64)
-        self.levels = [(single, seen, none, np.array([seen.sum()]), kinds, np.zeros(1))]
-        for order in range(1, ORDER + 1):
-            strings_, which = np.unique(keys & _mask(order), return_inverse=True)
-            seen = np.bincount(which, counts, len(strings_)) if len(strings_) else np.empty(0)
-            contexts, of = np.unique(strings_ >> np.uint64(8), return_inverse=True)
-            total = np.bincount(of, seen, len(contexts)) if len(contexts) else np.empty(0)
-            kinds = np.bincount(of, minlength=len(contexts)).astype(float)
-            # What the shorter context counts for the symbols that this one saw.
-            shorter, shorter_seen = self.levels[-1][:2]
-            known = shorter_seen[np.searchsorted(shorter, strings_ & _mask(order - 1))] if len(strings_) else np.empty(0)
-            ruled_out = np.bincount(of, known, len(contexts)) if len(contexts) else np.empty(0)
-            self.levels.append((strings_, seen, contexts, total, kinds, ruled_out))
+    """Counts of strings for all context lengths, the predicted byte last."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, levels: tuple[Level, ...] = (), longest: int = ORDER):
+        """``levels`` are those of the shortest contexts, if known already."""
+        self.levels = list(levels)
+        for order in range(len(levels), longest + 1):
+            self.levels.append(level(keys, counts, order, self.levels[-1] if self.levels else None))
 
     def log10(self, keys: np.ndarray) -> np.ndarray:
         """Log probability of the last byte of each string after the bytes before it."""
         result, open_ = np.zeros(len(keys)), np.arange(len(keys))
         out_count, out_kinds = np.zeros(len(keys)), np.zeros(len(keys))
         for order in range(ORDER, -1, -1):
-            strings_, seen, contexts, total, kinds, ruled_out = self.levels[order]
+            known = self.levels[order]
+            strings_, seen, contexts, total, kinds, ruled_out = known.strings, known.seen, known.contexts, known.total, known.kinds, known.ruled_out
             if not len(open_) or not len(contexts):
                 continue
             asked = keys[open_] & _mask(order)
@@ -117,81 +142,125 @@ class Model:
         return result
 
 
-def training_counts(documents: DataFrame) -> DataFrame:
-    """``word, key, count``: how often each six-byte string and each word hash occurs in all texts."""
+def in_chunks(documents: DataFrame, learns: Column, size: int = CHUNK_BYTES) -> DataFrame:
+    """``documents`` with ``_learns`` and ``_chunk``, a number that rows with about ``size`` bytes of text share."""
+    marked = documents.withColumns({"_learns": F.coalesce(learns, F.lit(False)), "_chunk": F.lit(0).cast("long")})
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, held = TaskContext.get().partitionId() << 33, 0
+        for run in runs(batches, "text"):
+            if held >= size:
+                chunk, held = chunk + 1, 0
+            held += run.column("text").nbytes
+            place = run.schema.get_field_index("_chunk")
+            yield run.set_column(place, run.schema.field(place), pa.array(np.full(len(run), chunk)))
+
+    return saved(marked.mapInArrow(number, marked.schema), "language-model")
+
+
+def chunk_counts(chunks: DataFrame) -> DataFrame:
+    """``word, _chunk, key, count``: the six-byte strings and word hashes of each chunk.
+
+    ``count`` is how often each occurs in the texts to learn from: 0 for a string
+    that only others hold; words of others alone are left out. A chunk may list a
+    string several times, with a part of its count each.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[bool, list] = {False: [], True: []}
+        chunk = None
 
-        def merged(word: bool) -> tuple[np.ndarray, np.ndarray]:
+        def merge(word: bool) -> None:
             which, keys = pd.factorize(np.concatenate([k for k, _ in held[word]]))
-            return keys, np.bincount(which, np.concatenate([n for _, n in held[word]]), len(keys)).astype(np.int64)
+            held[word] = [(keys, np.bincount(which, np.concatenate([n for _, n in held[word]]), len(keys)).astype(np.int64))]
 
         def rows(word: bool) -> pa.RecordBatch:
-            keys, counts = merged(word)
-            return pa.RecordBatch.from_pydict({"word": pa.array(np.full(len(keys), word)), "key": pa.array(keys.view(np.int64)), "count": pa.array(counts)})
-
-        for run in runs(batches, "text"):
-            words = split_words(run.column("text"))
-            held[True].append((word_hashes(words.vocabulary), np.bincount(words.codes, minlength=len(words.vocabulary))))
-            which, keys = pd.factorize(strings(run.column("text"))[0])
-            held[False].append((keys, np.bincount(which, minlength=len(keys))))
-            for word in held:
-                held[word] = [merged(word)]
-                if len(held[word][0][0]) > COUNTED:
-                    yield rows(word)
-                    held[word] = []
-        for word in held:
-            if held[word]:
-                yield rows(word)
-
-    parts = documents.select("text").mapInArrow(count, "word boolean, key long, count long")
-    return parts.groupBy("word", "key").agg(F.sum("count").alias("count"))
-
-
-def _blocks(counts: DataFrame, size: int) -> Iterator[tuple[np.ndarray, Model]]:
-    """The strings in blocks of about ``size``, by the byte before the predicted one: the bytes, and their model."""
-    context = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit(255)).alias("context")
-    kept = counts.where("not word").select(context, "key", "count")
-    singles = np.zeros(256, np.int64)
-    for byte, count in kept.groupBy(F.col("key").bitwiseAND(F.lit(255))).agg(F.sum("count")).collect():  # 256 rows at most
-        singles[byte] = count
-    sizes = {r["context"]: r["count"] for r in kept.groupBy("context").count().collect()}  # 256 rows at most
-    group: list[int] = []
-    held = 0
-    for byte in range(256):
-        group.append(byte)
-        held += sizes.get(byte, 0)
-        if byte == 255 or held + sizes.get(byte + 1, 0) > size:
-            rows = kept.where(F.col("context").isin(group)).select("key", "count").toArrow().sort_by("key")
-            yield np.isin(np.arange(256), group), Model(rows.column("key").to_numpy().view(np.uint64), rows.column("count").to_numpy(), singles)
-            group, held = [], 0
-
-
-def text_scores(documents: DataFrame, counts: DataFrame, block_strings: int = BLOCK_STRINGS) -> DataFrame:
-    """``documents`` with ``score``, the log10 probability of each whole text (a null text is empty)."""
-    scored = documents.withColumn("score", F.lit(0.0))
-    schema = scored.schema
-    for concerned, model in _blocks(counts, block_strings):
-        scored = scored.mapInArrow(_scorer(documents.sparkSession.sparkContext.broadcast((concerned, model))), schema)
-    return scored
-
-
-def _scorer(shared):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        concerned, model = shared.value
-        for run in runs(batches, "text"):
-            keys, starts = strings(run.column("text"))
-            which, distinct = pd.factorize(keys)
-            mine = concerned[(distinct >> np.uint64(8)).astype(np.uint8)]
-            each = np.zeros(len(distinct))
-            each[mine] = model.log10(distinct[mine])
-            total = np.concatenate([[0.0], np.cumsum(each[which])])
-            columns = {name: run.column(name) for name in run.schema.names}
-            columns["score"] = pa.array(columns["score"].to_numpy() + total[starts[1:]] - total[starts[:-1]])
-            yield pa.RecordBatch.from_arrays(list(columns.values()), schema=run.schema)
-
-    return score
+            [(keys, counts)], held[word] = held[word], []
+            columns = [np.full(len(keys), word), np.full(len(keys), chunk, np.int64), keys.view(np.int64), counts]
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["word", "_chunk", "key", "count"])
+
+        for batch in runs(batches, "text"):
+            numbers = batch.column("_chunk").to_numpy()
+            for begin, end in zip(bounds := np.flatnonzero(np.diff(numbers, prepend=-1)), [*bounds[1:], len(numbers)], strict=True):
+                if numbers[begin] != chunk:
+                    yield from [rows(word) for word in held if held[word]]
+                    chunk = numbers[begin]
+                run = batch.slice(begin, end - begin)
+                learns = run.column("_learns").to_numpy(zero_copy_only=False)
+                words = split_words(run.column("text").filter(run.column("_learns")))
+                held[True].append((word_hashes(words.vocabulary), np.bincount(words.codes, minlength=len(words.vocabulary))))
+                keys, starts = strings(run.column("text"))
+                which, keys = pd.factorize(keys)
+                held[False].append((keys, np.bincount(which, np.repeat(learns, np.diff(starts)), len(keys))))
+                for word in held:
+                    merge(word)
+                    if len(held[word][0][0]) > COUNTED:
+                        yield rows(word)
+        yield from [rows(word) for word in held if held[word]]
+
+    return saved(chunks.select("text", "_learns", "_chunk").mapInArrow(count, "word boolean, _chunk long, key long, count long"), "language-model")
+
+
+def string_scores(counts: DataFrame, block_strings: int = BLOCK_STRINGS) -> DataFrame:
+    """``key, score``: the log10 probability of each string's last byte, from ``key, count`` of all distinct strings."""
+    spark = counts.sparkSession
+    short = counts.where("count > 0").groupBy(F.col("key").bitwiseAND(F.lit(int(_mask(SHORT)))).alias("key")).agg(F.sum("count").alias("count"))
+    short = short.toArrow()  # 256 ** 3 rows at most, far fewer in any real text
+    levels = Model(short.column("key").to_numpy().view(np.uint64), short.column("count").to_numpy(), longest=SHORT).levels
+    shared = spark.sparkContext.broadcast(tuple(levels))
+
+    def rated(rows: pa.Table) -> pa.RecordBatch:
+        keys, seen = rows.column("key").to_numpy().view(np.uint64), rows.column("count").to_numpy()
+        model = Model(keys[seen > 0], seen[seen > 0], shared.value)
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(model.log10(keys))], names=["key", "score"])
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        size, goal = 0, block_strings
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= goal:
+                rows = pa.Table.from_batches(held)
+                # The last context may go on in the next batch.
+                whole = int(np.searchsorted(rows.column("context").to_numpy(), rows.column("context")[-1].as_py()))
+                if whole:
+                    yield rated(rows.slice(0, whole))
+                held = rows.slice(whole).to_batches()
+                size -= whole
+                goal = size + block_strings
+        if size:
+            yield rated(pa.Table.from_batches(held))
+
+    context = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit(int(_mask(SHORT))))
+    dealt = counts.select(context.alias("context"), "key", "count").repartition("context").sortWithinPartitions("context")
+    return dealt.mapInArrow(rate, "key long, score double")
+
+
+def text_scores(chunks: DataFrame, counts: DataFrame, block_strings: int = BLOCK_STRINGS) -> DataFrame:
+    """The documents of ``chunks`` with ``score``, the log10 probability of each whole text (a null text is empty).
+
+    ``counts`` are those of ``chunk_counts``.
+    """
+    asked = counts.where("not word")
+    total = saved(asked.groupBy("key").agg(F.sum("count").alias("count")), "language-model")
+    answers = asked.select("_chunk", "key").join(string_scores(total, block_strings), "key")
+    schema = chunks.drop("_learns", "_chunk").withColumn("score", F.lit(0.0)).schema
+    names = schema.names[:-1]
+
+    def add_up(texts: pa.Table, known: pa.Table) -> pa.Table:
+        keys, scores = known.column("key").to_numpy().view(np.uint64), known.column("score").to_numpy()
+        order = np.argsort(keys)
+        keys, scores = keys[order], scores[order]
+        found = []
+        for run in runs(iter(texts.to_batches()), "text"):
+            asked, starts = strings(run.column("text"))
+            which, distinct = pd.factorize(asked)
+            total = np.concatenate([[0.0], np.cumsum(scores[np.searchsorted(keys, distinct)][which])])
+            found.append(total[starts[1:]] - total[starts[:-1]])
+        return texts.select(names).append_column("score", pa.array(np.concatenate(found) if found else [], pa.float64()))
+
+    return chunks.groupBy("_chunk").cogroup(answers.groupBy("_chunk")).applyInArrow(add_up, schema)
 
 
 def word_scores(documents: DataFrame, counts: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
@@ -203,7 +272,7 @@ def word_scores(documents: DataFrame, counts: DataFrame, frequent_words: int = F
     none of which has many rows, meet their counts in a join.
     """
     spark = documents.sparkSession
-    words = counts.where("word").select("key", "count")
+    words = saved(counts.where("word").groupBy("key").agg(F.sum("count").alias("count")), "language-model")
     total, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     texts = counts.where("not word").where(F.col("key").bitwiseAND(F.lit(255)) == END).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     total, kinds = total + texts, kinds + (texts > 0)
@@ -238,7 +307,8 @@ def word_scores(documents: DataFrame, counts: DataFrame, frequent_words: int = F
 def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under the byte model and a plain word model, both learned without the held-out seventh."""
     documents = table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", is_held_out(7, 2))
-    counts = saved(training_counts(documents.where("not held_out")), "language-model")
-    return word_scores(text_scores(documents, counts), counts).select(
+    chunks = in_chunks(documents, ~F.col("held_out"))
+    counts = chunk_counts(chunks)
+    return word_scores(text_scores(chunks, counts), counts).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

@@ -8,8 +8,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from kbpulse.llm.language_model import ORDER, Model, strings, text_scores, training_counts, word_scores
+from kbpulse.llm.language_model import ORDER, Model, chunk_counts, in_chunks, strings, text_scores, word_scores
 
 TEXTS = ["The cat sat.", "the  cat\tran", "", None, "a cat", "Über cat " * 5, "cat"]
 
@@ -23,7 +24,7 @@ def test_texts_are_read_as_words_with_single_spaces():
 
 def test_probabilities_after_any_context_sum_to_one():
     keys, counts = np.unique(strings(pa.array(TEXTS))[0], return_counts=True)
-    model = Model(keys, counts, np.bincount((keys & np.uint64(255)).astype(int), counts, 256).astype(int))
+    model = Model(keys, counts)
     for context in (b"\n" * ORDER, b"\n\n\n\n\n\n\nthe ", b"the cat ", b"zzzzzzzcat", b"zzzzzzzzzz", b"\n\n\n\n\n\n\n\nt"):
         asked = np.array([int.from_bytes(context[-ORDER:] + bytes([k]), "big") for k in range(256)], np.uint64)
         assert (10 ** model.log10(asked)).sum() == pytest.approx(1)
@@ -31,12 +32,17 @@ def test_probabilities_after_any_context_sum_to_one():
 
 def test_word_model_and_blocks(spark):
     documents = spark.createDataFrame([(k, t) for k, t in enumerate([*TEXTS, "new cat"])], "doc_id long, text string")
-    counts = training_counts(documents.where("doc_id < 7")).cache()
+    chunks = in_chunks(documents, F.col("doc_id") < 7)
+    counts = chunk_counts(chunks)
     tokens = [[*(t or "").replace("T", "t").split(), None] for t in [*TEXTS, "new cat"]]
     seen = Counter(x for t in tokens[:7] for x in t)
-    whole = {r.doc_id: r.score for r in text_scores(documents, counts).collect()}
-    cut = {r.doc_id: r.score for r in text_scores(documents, counts, block_strings=5).collect()}
-    assert cut == pytest.approx(whole)
+    learned, seen_ = np.unique(strings(pa.array(TEXTS))[0], return_counts=True)
+    keys, starts = strings(pa.array([*TEXTS, "new cat"]))
+    direct = dict(enumerate(np.add.reduceat(Model(learned, seen_).log10(keys), starts[:-1])))
+    small = in_chunks(documents, F.col("doc_id") < 7, size=1)
+    for pieces, block in ((chunks, 1000), (chunks, 5), (small, 5)):
+        scores = text_scores(pieces, chunk_counts(pieces), block).collect()
+        assert {r.doc_id: r.score for r in scores} == pytest.approx(direct)
     for frequent in (2, 1000):
         rows = word_scores(documents, counts, frequent).collect()
         assert len(rows) == 8
@@ -48,6 +54,7 @@ def test_word_model_and_blocks(spark):
 
 def test_nothing_to_learn_from(spark):
     documents = spark.createDataFrame([(1, "ab")], "doc_id long, text string")
-    counts = training_counts(documents.limit(0))
-    assert text_scores(documents, counts).first().score == pytest.approx(-3 * math.log10(256))
+    chunks = in_chunks(documents, F.lit(False))
+    counts = chunk_counts(chunks)
+    assert text_scores(chunks, counts).first().score == pytest.approx(-3 * math.log10(256))
     assert word_scores(documents, counts).first().base_score == pytest.approx(0)
