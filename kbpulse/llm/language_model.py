@@ -38,10 +38,10 @@ ORDER = 5
 END = 10
 #: Contexts of up to this many bytes are looked up in a table that every task holds.
 SHORT = 2
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 32 << 20
 BLOCK_STRINGS = 1_000_000
 FREQUENT_WORDS = 1 << 18
-COUNTED = 1_000_000
+COUNTED = 2_000_000
 
 
 def strings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -176,6 +176,8 @@ def chunk_counts(chunks: DataFrame) -> DataFrame:
 
         def rows(word: bool) -> pa.RecordBatch:
             [(keys, counts)], held[word] = held[word], []
+            order = np.argsort(keys)  # neighbours share their first bytes, which compresses well
+            keys, counts = keys[order], counts[order]
             columns = [np.full(len(keys), word), np.full(len(keys), chunk, np.int64), keys.view(np.int64), counts]
             return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["word", "_chunk", "key", "count"])
 
@@ -202,8 +204,9 @@ def chunk_counts(chunks: DataFrame) -> DataFrame:
 
 
 def string_scores(counts: DataFrame, block_strings: int = BLOCK_STRINGS) -> DataFrame:
-    """``key, score``: the log10 probability of each string's last byte, from ``key, count`` of all distinct strings."""
+    """``key, score``: the log10 probability of each string's last byte, from ``key, count`` of all strings; counts of a repeated string add up."""
     spark = counts.sparkSession
+    counts = counts.select("key", "count")
     short = counts.where("count > 0").groupBy(F.col("key").bitwiseAND(F.lit(int(_mask(SHORT)))).alias("key")).agg(F.sum("count").alias("count"))
     short = short.toArrow()  # 256 ** 3 rows at most, far fewer in any real text
     levels = Model(short.column("key").to_numpy().view(np.uint64), short.column("count").to_numpy(), longest=SHORT).levels
@@ -212,7 +215,7 @@ def string_scores(counts: DataFrame, block_strings: int = BLOCK_STRINGS) -> Data
     def rated(rows: pa.Table) -> pa.RecordBatch:
         keys, seen = rows.column("key").to_numpy().view(np.uint64), rows.column("count").to_numpy()
         model = Model(keys[seen > 0], seen[seen > 0], shared.value)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(model.log10(keys))], names=["key", "score"])
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(model.log10(keys).astype(np.float32))], names=["key", "score"])
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -233,8 +236,9 @@ def string_scores(counts: DataFrame, block_strings: int = BLOCK_STRINGS) -> Data
             yield rated(pa.Table.from_batches(held))
 
     context = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit(int(_mask(SHORT))))
-    dealt = counts.select(context.alias("context"), "key", "count").repartition("context").sortWithinPartitions("context")
-    return dealt.mapInArrow(rate, "key long, score double")
+    total = counts.groupBy("key").agg(F.sum("count").alias("count"))
+    dealt = total.select(context.alias("context"), "key", "count").repartition("context").sortWithinPartitions("context")
+    return dealt.mapInArrow(rate, "key long, score float")
 
 
 def text_scores(chunks: DataFrame, counts: DataFrame, block_strings: int = BLOCK_STRINGS) -> DataFrame:
@@ -243,8 +247,7 @@ def text_scores(chunks: DataFrame, counts: DataFrame, block_strings: int = BLOCK
     ``counts`` are those of ``chunk_counts``.
     """
     asked = counts.where("not word")
-    total = saved(asked.groupBy("key").agg(F.sum("count").alias("count")), "language-model")
-    answers = asked.select("_chunk", "key").join(string_scores(total, block_strings), "key")
+    answers = asked.select("_chunk", "key").join(string_scores(asked, block_strings), "key")
     schema = chunks.drop("_learns", "_chunk").withColumn("score", F.lit(0.0)).schema
     names = schema.names[:-1]
 
@@ -256,7 +259,7 @@ def text_scores(chunks: DataFrame, counts: DataFrame, block_strings: int = BLOCK
         for run in runs(iter(texts.to_batches()), "text"):
             asked, starts = strings(run.column("text"))
             which, distinct = pd.factorize(asked)
-            total = np.concatenate([[0.0], np.cumsum(scores[np.searchsorted(keys, distinct)][which])])
+            total = np.concatenate([[0.0], np.cumsum(scores[np.searchsorted(keys, distinct)][which], dtype=np.float64)])
             found.append(total[starts[1:]] - total[starts[:-1]])
         return texts.select(names).append_column("score", pa.array(np.concatenate(found) if found else [], pa.float64()))
 
@@ -297,8 +300,8 @@ def word_scores(documents: DataFrame, counts: DataFrame, frequent_words: int = F
 
     schema = documents.drop("text").selectExpr("*", "0L n_tokens", "0L n_known", "0D base_score", "array(0L) rare").schema
     rows = saved(documents.mapInArrow(look_up, schema).withColumn("_row", F.monotonically_increasing_id()), "language-model")
-    asked = rows.select("_row", F.explode("rare").alias("key")).groupBy("_row", "key").agg(F.count("*").alias("times"))
-    found = asked.join(words, "key").groupBy("_row").agg(F.sum("times").alias("_known"), F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("_score"))
+    asked = rows.select("_row", F.explode("rare").alias("key"))
+    found = asked.join(words, "key").groupBy("_row").agg(F.count("*").alias("_known"), F.sum(F.log10(F.col("count") + 1)).alias("_score"))
     base = F.col("base_score") + F.coalesce("_score", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(total + kinds + 1)))
     added = {"n_known": F.col("n_known") + F.coalesce("_known", F.lit(0)), "base_score": base, "train_tokens": F.lit(total).cast("long")}
     return rows.join(found, "_row", "left").withColumns(added).drop("_row", "_known", "_score", "rare")

@@ -18,5 +18,5 @@ def saved(frame: DataFrame, purpose: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = run_folder(spark, purpose)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
