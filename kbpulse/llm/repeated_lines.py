@@ -1,16 +1,17 @@
 """Removal of passages that repeat earlier text, by winnowing over line hashes.
 
-A window is the shortest run of whole lines from some line on that holds
-``least_words`` words. The line with the smallest hash in a window is its
-fingerprint. Every passage of that many words contains a whole window, so two
-copies of a passage always share a fingerprint.
+A window is the shortest run of whole lines that holds ``least_words`` words,
+either from some line on or up to some line. The line with the smallest hash in a
+window is its fingerprint. Every passage of that many words contains a whole
+window, so two copies of a passage always share a fingerprint.
 
 1. Every text yields its selected lines, each with the windows it stands for.
 2. Fingerprints that occur once drop out. Occurrences of the others meet by the
    hash of their whole windows.
-3. The earliest occurrence of a window stays. Later ones are deleted; windows
-   that overlap extend one another in both directions, so the whole repeated run
-   goes.
+3. The earliest occurrence of a window stays and later ones are deleted. Each
+   line of a repeated passage has ``least_words`` words of it from there on, or up
+   to there, or lies in the window that ends the passage. So the windows of both
+   directions cover the whole passage, whichever earlier text holds it.
 
 Counts and earliest places are aggregated before they are shuffled, so a line
 that a third of all documents share costs no more than others.
@@ -43,12 +44,13 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 def windows(lines: np.ndarray, words: np.ndarray, owners: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
-    """Every window of ``least`` words within one text: first line, last line, hash, and fingerprint line."""
+    """Every window of ``least`` words within one text, once: first line, last line, hash, and fingerprint line."""
     total = np.concatenate([[0], np.cumsum(words)])
-    first = np.flatnonzero(words > 0)
-    last = np.searchsorted(total, total[first] + least) - 1
-    inside = last < len(lines)
-    first, last = first[inside], last[inside]
+    filled = np.flatnonzero(words > 0)
+    first = np.concatenate([filled, np.searchsorted(total, total[filled + 1] - least, "right") - 1])
+    last = np.concatenate([np.searchsorted(total, total[filled] + least) - 1, filled])
+    inside = (first >= 0) & (last < len(lines))
+    first, last = np.divmod(np.unique(first[inside] * len(lines) + last[inside]), max(1, len(lines)))
     inside = owners[first] == owners[last]
     first, last = first[inside], last[inside]
     if not len(first):
@@ -116,11 +118,26 @@ def repeated_runs(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataF
     return later.groupBy("doc_id", "content").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
 
+def _with_blank_lines(lines: list[str], gone: set[int]) -> set[int]:
+    """``gone`` and the blank lines that have only lines of ``gone``, or an end of the text, on both sides."""
+    found, blank, cut = set(gone), [], True
+    for k, line in enumerate(lines):
+        if k in gone:
+            found.update(blank if cut else ())
+            blank, cut = [], True
+        elif line.strip(" \t\n\v\f\r"):
+            blank, cut = [], False
+        else:
+            blank.append(k)
+    return found.union(blank if cut else ())
+
+
 def without_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``documents`` with later copies of passages cut out of ``text``.
 
     A passage is a run of whole lines with ``least_words`` words or more; shorter
-    repeated lines stay. Lines are compared without surrounding white space. Adds
+    repeated lines stay. Lines are compared without surrounding white space. Blank
+    lines go where only cut lines, or an end of the text, are beside them. Adds
     ``removed_lines``, the number of lines cut from each text (0 for a null text,
     which stays null); a text that only repeats others becomes empty. All columns
     and rows stay, in any order.
@@ -143,7 +160,11 @@ def without_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS)
                 for span in spans.as_py() or ():
                     gone.update(range(span["first"], span["last"] + 1))
                 text = text.as_py()
-                texts.append("\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone) if gone else text)
+                if gone:
+                    lines = text.split("\n")
+                    gone = _with_blank_lines(lines, gone)
+                    text = "\n".join(x for k, x in enumerate(lines) if k not in gone)
+                texts.append(text)
                 removed.append(len(gone))
             changed = {"text": pa.array(texts, batch.schema.field("text").type)}
             names = [x for x in batch.schema.names if x != "_runs"]

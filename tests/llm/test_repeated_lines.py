@@ -8,19 +8,22 @@ from kbpulse.llm.repeated_lines import without_repeated_lines
 
 
 def expected(rows, least):
-    seen, result = {}, {}
+    """Cut every run of lines that has enough words and starts and ends with some, if it stands further up too."""
+    seen, result = set(), {}
     for doc, text in sorted(rows):
         lines = [x.strip() for x in text.split("\n")]
         gone = set()
         for a in range(len(lines)):
-            b, words = a, len(lines[a].split())
-            while words < least and b + 1 < len(lines):
-                b += 1
-                words += len(lines[b].split())
-            if words >= least and lines[a]:
-                if tuple(lines[a : b + 1]) in seen:
-                    gone.update(range(a, b + 1))
-                seen.setdefault(tuple(lines[a : b + 1]), (doc, a))
+            for b in range(a, len(lines)):
+                if lines[a] and lines[b] and sum(len(x.split()) for x in lines[a : b + 1]) >= least:
+                    if tuple(lines[a : b + 1]) in seen:
+                        gone.update(range(a, b + 1))
+                    seen.add(tuple(lines[a : b + 1]))
+        for k in range(len(lines) if gone else 0):
+            before = next((j for j in range(k, -1, -1) if lines[j]), None)
+            after = next((j for j in range(k, len(lines)) if lines[j]), None)
+            if not lines[k] and {before, after} <= gone | {None}:
+                gone.add(k)
         result[doc] = "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone)
     return result
 
@@ -51,3 +54,12 @@ def test_odd_rows_and_extra_columns(spark):
         "a": (1, long, 0), "b": (2, "own\nlast", 1), "c": (None, "", 1), "d": (4, None, 0), "e": (5, "", 0), "f": (6, "short", 0), "g": (7, "short", 0),
     }
     assert without_repeated_lines(documents.limit(0)).collect() == []
+
+
+def test_short_ends_of_copies_go(spark):
+    # Made-up passages: the first two share their long line, and the last two copy them whole.
+    long = " ".join(["word"] * 60)
+    texts = [f"{long}\none end", f"start\n{long}\n\nother end", f"{long}\none end", f"start\n{long}\n\nother end\n"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in without_repeated_lines(documents).collect()}
+    assert got == {0: (texts[0], 0), 1: ("start\n\nother end", 1), 2: ("", 2), 3: ("", 5)}
