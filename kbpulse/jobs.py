@@ -19,7 +19,7 @@ from kbpulse.model import ACCOUNT_SUMMARY_COLUMNS, METRICS_SCHEMA, REGION_TABLES
 from kbpulse.operators import snapshots
 from kbpulse.operators.readings import clean_readings, latest_per_series
 from kbpulse.operators.rollups import account_rollup
-from kbpulse.plans import drilldown, estimates, explore, history, quality, refresh, reports, series, summary
+from kbpulse.plans import drilldown, estimates, explore, history, peers, publish, quality, refresh, reports, series, summary, upkeep
 from kbpulse.sources import ingest
 from kbpulse.sources.tables import Tables, region_table
 from kbpulse.streaming import jobs as streaming
@@ -290,6 +290,19 @@ def score_arr_correlation(spark: SparkSession, data_dir: str, region: str = "AME
     return explore.score_arr_correlation(_summary(_tables(spark, data_dir), region))
 
 
+def peer_standing(spark: SparkSession, data_dir: str, region: str = "AMER") -> DataFrame:
+    """Where each account's scores stand among the accounts of its ARR band, segment and industry."""
+    return peers.peer_standing(_summary(_tables(spark, data_dir), region))
+
+
+def improvement_plan(spark: SparkSession, data_dir: str, threshold: float = 50.0, region: str = "AMER") -> DataFrame:
+    """For accounts that score below the threshold, the fewest brands to improve so that they reach it."""
+    t = _tables(spark, data_dir)
+    plan = peers.improvement_plan(summary.latest_metrics(t.metrics(region)), threshold)
+    named = snapshots.with_brand_names(plan, t.brand_snapshot())
+    return named.select("account_id", "metric_id", "step", "brand_id", "brand_name", "value", "score_after")
+
+
 # --- reports ------------------------------------------------------------------
 
 
@@ -456,6 +469,15 @@ def score_change_between_dates(
     return series.score_change_between_dates(_tables(spark, data_dir).metrics("AMER"), start, end)
 
 
+def score_change_by_brand(
+    spark: SparkSession, data_dir: str, start: str = "2025-12-01 00:00:00", end: str = "2025-12-31 23:59:59.999999", region: str = "AMER"
+) -> DataFrame:
+    """What each brand contributed to the change of its account's scores between two moments."""
+    t = _tables(spark, data_dir)
+    named = snapshots.with_brand_names(series.score_change_by_brand(t.metrics(region), start, end), t.brand_snapshot())
+    return named.select("account_id", "metric_id", "brand_id", "brand_name", "value_start", "value_end", "contribution", "status")
+
+
 # --- distributions, sketches and models --------------------------------------
 
 
@@ -531,6 +553,27 @@ def dashboard_refresh(
     return refresh.dashboard_refresh(spark, data_dir, root, region, now, ttl_seconds)
 
 
+def publish_regional_dashboards(
+    spark: SparkSession, data_dir: str, as_of=REPORT_DATE, now: dt.datetime = dt.datetime(2026, 1, 1), root: str | None = None
+) -> DataFrame:
+    """Publish every dashboard table of both data regions from one run, and return the published account report."""
+    t = _tables(spark, data_dir)
+    root = root or run_folder(spark, "regional_dashboards")
+    publish.publish_dashboards(_regional(t), t.account_snapshot(), t.brand_snapshot(), root, as_of, now, TREND_DAYS)
+    report = publish.published(spark, root, "account_report")
+    return report.select("region", *[name for name, _, _ in reports.ACCOUNT_REPORT_COLUMNS], "refreshed_at")
+
+
+def consolidate_histories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge both regional histories into one reading per documented key; conflicts and incomplete rows are set aside."""
+    return upkeep.consolidate_histories(_regional(_tables(spark, data_dir)), out_dir or run_folder(spark, "consolidated"))
+
+
+def compact_history(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, days: int = TREND_DAYS, out_dir: str | None = None) -> DataFrame:
+    """Reduce each regional history to the readings that the dashboard shows, and archive the rest."""
+    return upkeep.compact_history(_regional(_tables(spark, data_dir)), out_dir or run_folder(spark, "compacted"), as_of, days)
+
+
 # --- streaming and incremental maintenance ------------------------------------
 
 

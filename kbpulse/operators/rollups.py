@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kbpulse.model import CATALOGUE_IDS, CUSTOMER_ATTRIBUTES, trend_column, value_column
@@ -25,15 +25,16 @@ def _measures(agg, catalogue: Sequence[str]):
     return cols
 
 
-def account_rollup(latest: DataFrame, catalogue: Sequence[str] = CATALOGUE_IDS) -> DataFrame:
+def account_rollup(latest: DataFrame, catalogue: Sequence[str] = CATALOGUE_IDS, extra: Sequence[Column] = ()) -> DataFrame:
     """One row per account: distinct non-NULL brands, the plain mean over its
     series of each catalogue metric's value and trend (NULLs skipped), and the
     newest reading time. Metric ids outside the catalogue count only for the
-    brand count and the last update."""
+    brand count and the last update. ``extra`` aggregates are added."""
     return latest.groupBy("account_id").agg(
         F.count_distinct("brand_id").alias("brand_count"),
         *_measures(F.avg, catalogue),
         F.max("created_at").alias("last_updated"),
+        *extra,
     )
 
 

@@ -42,11 +42,16 @@ def with_brand_names(df: DataFrame, brand_snapshot: DataFrame) -> DataFrame:
     when the brand is absent from the newest snapshot or its name is NULL.
 
     The join is on brand id alone and left outer; Spark broadcasts the current
-    brands only when their measured size is under the broadcast threshold.
+    brands only when their measured size is under the broadcast threshold. If it
+    shuffles instead, rows without a brand id are dealt by their other columns,
+    as they match nothing and would all meet in one task.
     """
-    names = current_brand_names(brand_snapshot)
-    joined = df.join(names, on="brand_id", how="left")
-    out = joined.withColumn("brand_name", brand_display_name("_current_name", "brand_id")).drop("_current_name")
+    others = [F.col(c) for c in df.columns if c != "brand_id"]
+    spread = F.when(F.col("brand_id").isNull(), F.xxhash64(*others)).otherwise(F.lit(0))
+    # Always 0, but not a constant that the optimizer would take out of the join keys.
+    names = current_brand_names(brand_snapshot).withColumn("_spread", F.col("brand_id") % 1)
+    joined = df.withColumn("_spread", spread).join(names, on=["brand_id", "_spread"], how="left")
+    out = joined.withColumn("brand_name", brand_display_name("_current_name", "brand_id"))
     return out.select(*df.columns, "brand_name")
 
 

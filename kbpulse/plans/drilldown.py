@@ -149,23 +149,7 @@ def brand_name_map(detail: DataFrame) -> DataFrame:
     return detail.groupBy("account_id").agg(F.map_from_entries(F.collect_list(entry)).alias("brand_names"))
 
 
-def trend_matrix_labels(trends: DataFrame) -> DataFrame:
-    """Column label of each brand of each account's trend matrix: the brand
-    name, with ' (<id>)' appended when it is empty, equals the average
-    column's label, or collides ignoring case with another brand's name."""
-    brands = trends.select("account_id", "brand_id", "brand_name").distinct()
-    key = F.lower(F.col("brand_name"))
-    w = Window.partitionBy("account_id", key)
-    others = F.size(F.collect_set("brand_id").over(w))
-    collide = (F.col("brand_name") == F.lit("")) | (key == F.lit(AVERAGE_COLUMN.lower())) | (others > 1)
-    label = F.when(
-        F.col("brand_id").isNotNull() & collide,
-        F.concat(F.col("brand_name"), F.lit(" ("), F.col("brand_id").cast("string"), F.lit(")")),
-    ).otherwise(F.col("brand_name"))
-    return brands.select("account_id", "brand_id", label.alias("column_label"))
-
-
-def distinct_labels(brands: list[tuple[int | None, str | None]], taken: tuple[str, ...] = (AVERAGE_COLUMN,)) -> list[str | None]:
+def distinct_labels(brands: list[tuple[int | str | None, str | None]], taken: tuple[str, ...] = (AVERAGE_COLUMN,)) -> list[str | None]:
     """A label for each (id, name) of one account's brands, all different
     ignoring case and different from ``taken``: the name, with the id appended
     where needed. A brand without an id keeps its name."""
@@ -182,22 +166,33 @@ def distinct_labels(brands: list[tuple[int | None, str | None]], taken: tuple[st
             named[k], appended[k] = f"{named[k]} ({brands[k][0]})", True
 
 
+def trend_matrix_labels(trends: DataFrame) -> DataFrame:
+    """Column label of each brand of each account's trend matrix: the brand
+    name, with ' (<id>)' appended where it is empty, equals the average column's
+    label or another label of the account, ignoring case. Readings without a
+    brand have no label.
+
+    A label depends on all others of its account, so one account's brand names
+    have to meet in one place; they are the only rows that do.
+    """
+
+    def label(brands: pd.DataFrame) -> pd.DataFrame:
+        ids, names = ([None if pd.isna(x) else x for x in brands[c]] for c in ("brand", "brand_name"))
+        return brands[["account", "brand"]].assign(column_label=distinct_labels(list(zip(ids, names, strict=True))))
+
+    # Ids travel as text: pandas would turn a column with a missing id into rounded numbers.
+    names = trends.select(F.col("account_id").cast("string").alias("account"), F.col("brand_id").cast("string").alias("brand"), "brand_name")
+    labels = names.distinct().groupBy("account").applyInPandas(label, "account string, brand string, column_label string")
+    return labels.select(F.col("account").cast("long").alias("account_id"), F.col("brand").cast("long").alias("brand_id"), "column_label")
+
+
 def trend_matrix_long(trends: DataFrame) -> DataFrame:
     """The filled cells of every account's trend matrix: one row per daily
     close of a catalogue metric under its brand's label, and the ``Account
-    Average`` rows. One account's brand names are the only rows that have to
-    meet in one place."""
-
-    def label(brands: pd.DataFrame) -> pd.DataFrame:
-        ids = [None if missing else int(text) for text, missing in zip(brands["brand"], brands["brand"].isna(), strict=True)]
-        names = [None if missing else name for name, missing in zip(brands["brand_name"], brands["brand_name"].isna(), strict=True)]
-        return brands[["account_id", "brand"]].assign(column_label=distinct_labels(list(zip(ids, names, strict=True))))
-
-    key = F.col("brand_id").cast("string").alias("brand")
-    brands = trends.where("account_id is not null").select("account_id", key, "brand_name").distinct()
-    labels = brands.groupBy("account_id").applyInPandas(label, "account_id long, brand string, column_label string").where("brand is not null")
-    rows = trends.where(F.col("metric_id").isin(*CATALOGUE_IDS)).withColumn("brand", key)
-    cells = rows.join(labels, ["account_id", "brand"], "left").select(
+    Average`` rows."""
+    rows = trends.where(F.col("metric_id").isin(*CATALOGUE_IDS))
+    labels = trend_matrix_labels(trends).where("brand_id is not null")
+    cells = rows.join(labels, ["account_id", "brand_id"], "left").select(
         "account_id", "metric_id", "metric_date", "column_label", F.col("value_amount").alias("value")
     )
     average = rows.groupBy("account_id", "metric_id", "metric_date").agg(F.avg("value_amount").alias("value"))
@@ -209,25 +204,24 @@ def trend_matrix(trends: DataFrame, account_id: int, metric_id: str | None = Non
     ``Account Average`` column, one block of rows per catalogue metric.
 
     Columns: account_id, metric_id, metric_label, metric_date, one column per
-    brand in the order of their labels, then Account Average. Readings without a
-    brand have the column ``No brand``. The account's brands are brought to the
-    driver, as they name the columns; use :func:`trend_matrix_long` for accounts
-    with very many.
+    brand in the order of their labels, then Account Average. Labels are those
+    of :func:`trend_matrix_labels`, made from all brands in ``trends``; brands
+    without a catalogue reading have no column. Readings without a brand have the
+    column ``No brand``. The account's brands are brought to the driver, as they
+    name the columns; use :func:`trend_matrix_long` for accounts with very many.
     """
-    rows = trends.where((F.col("account_id") == F.lit(account_id)) & F.col("metric_id").isin(*CATALOGUE_IDS))
-    if metric_id is not None:
-        rows = rows.where(F.col("metric_id") == F.lit(metric_id))
-    rows = rows.select("metric_id", "metric_date", "brand_id", "brand_name", "value_amount").persist()
-    brands = [(r[0], r[1]) for r in rows.select("brand_id", "brand_name").distinct().collect()]
+    rows = trends.where(F.col("account_id") == F.lit(account_id)).select("metric_id", "metric_date", "brand_id", "brand_name", "value_amount").persist()
+    shown = F.col("metric_id").isin(*CATALOGUE_IDS) if metric_id is None else F.col("metric_id") == F.lit(metric_id)
+    brands = rows.groupBy("brand_id", "brand_name").agg(F.bool_or(shown).alias("shown")).collect()
     fixed = ["account_id", "metric_id", "metric_label", "metric_date"]
-    labels = distinct_labels(brands, (*fixed, AVERAGE_COLUMN, "No brand"))
-    columns = sorted(("No brand" if brand is None else label, brand) for label, (brand, _) in zip(labels, brands))
+    labels = distinct_labels([(r.brand_id, r.brand_name) for r in brands], (*fixed, AVERAGE_COLUMN, "No brand"))
+    columns = sorted(("No brand" if r.brand_id is None else label, r.brand_id) for label, r in zip(labels, brands, strict=True) if r.shown)
     cells = [F.max(F.when(F.col("brand_id").eqNullSafe(F.lit(brand)), F.col("value_amount"))).alias(f"_{k}") for k, (_, brand) in enumerate(columns)]
-    matrix = rows.groupBy("metric_id", "metric_date").agg(*cells, F.avg("value_amount").alias("_average"))
-    shown = matrix.select(
+    matrix = rows.where(shown).groupBy("metric_id", "metric_date").agg(*cells, F.avg("value_amount").alias("_average"))
+    ordered = matrix.select(
         F.lit(account_id).cast("long"), "metric_id", metric_label(), "metric_date", *[f"_{k}" for k in range(len(columns))], "_average"
     ).orderBy("metric_id", "metric_date")
-    return shown.toDF(*fixed, *[label for label, _ in columns], AVERAGE_COLUMN)
+    return ordered.toDF(*fixed, *[label for label, _ in columns], AVERAGE_COLUMN)
 
 
 _BRAND_DETAIL_BODY = f"""WITH readings AS ({sqltext.clean_readings_sql('metrics_amer')}{{where}}),

@@ -79,19 +79,21 @@ def account_options(filtered: DataFrame) -> DataFrame:
     return filtered.select("account_id", label.alias("label")).dropDuplicates(["account_id"]).orderBy("account_id")
 
 
-def account_profile(filtered: DataFrame, account_id: int) -> DataFrame:
-    """Header of one account: title, subdomain, industry, revenue text. One
-    row if the account is present (any one of its rows), else none."""
+def account_profiles(filtered: DataFrame) -> DataFrame:
+    """Headers of all accounts: title, subdomain, industry, revenue text. An
+    account with several rows has one header, made from any one of them."""
     title = F.coalesce(
         F.concat(F.col("account_name"), F.lit(" (Account "), F.col("account_id").cast("string"), F.lit(")")),
         F.concat(F.lit("Account "), F.col("account_id").cast("string")),
     )
     arr_text = F.when(F.col("arr_usd").isNotNull(), F.concat(F.lit("$"), format_grouped("arr_usd", 0)))
-    return (
-        filtered.where(F.col("account_id") == F.lit(account_id))
-        .limit(1)
-        .select("account_id", title.alias("title"), "subdomain", "industry", arr_text.alias("arr_text"))
-    )
+    one = filtered.dropDuplicates(["account_id"])
+    return one.select("account_id", title.alias("title"), "subdomain", "industry", arr_text.alias("arr_text"))
+
+
+def account_profile(filtered: DataFrame, account_id: int) -> DataFrame:
+    """Header of one account, or no row if it isn't among ``filtered``."""
+    return account_profiles(filtered.where(F.col("account_id") == F.lit(account_id)))
 
 
 def facet_value_counts(

@@ -23,7 +23,7 @@ from pyspark.sql.utils import AnalysisException
 from kbpulse.plans import explore, summary
 from kbpulse.sources.tables import Tables, region_table
 
-MANIFEST_SCHEMA = "key string, refreshed_at string, folder string"
+MANIFEST_SCHEMA = "key string, refreshed_at string, folder string, committed_at string"
 TTL_SECONDS = 3600
 
 
@@ -39,19 +39,28 @@ class ResultStore:
     def key(query: str, source: str, args: dict) -> str:
         return json.dumps({"query": query, "source": source, "args": args}, sort_keys=True, default=str)
 
+    def _entries(self, key: str) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest).where(F.col("key") == key)
+        except AnalysisException:
+            return None
+
+    def newest(self, key: str) -> dict | None:
+        """The entry for ``key`` that was committed last."""
+        entries = self._entries(key)
+        row = None if entries is None else entries.orderBy(F.desc_nulls_last("committed_at")).first()
+        return row.asDict() if row else None
+
     def lookup(self, key: str, now: dt.datetime, ttl_seconds: float) -> dict | None:
         """Newest entry for ``key`` refreshed less than ``ttl_seconds`` before
         ``now`` (a manifest of small rows; one row is collected)."""
-        try:
-            entries = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest)
-        except AnalysisException:
+        entries = self._entries(key)
+        if entries is None:
             return None
         low = (now - dt.timedelta(seconds=ttl_seconds)).isoformat(sep=" ")
-        fresh = entries.where(
-            (F.col("key") == key) & (F.col("refreshed_at") > F.lit(low)) & (F.col("refreshed_at") <= F.lit(now.isoformat(sep=" ")))
-        )
-        row = fresh.orderBy(F.col("refreshed_at").desc()).limit(1).collect()
-        return row[0].asDict() if row else None
+        fresh = entries.where((F.col("refreshed_at") > F.lit(low)) & (F.col("refreshed_at") <= F.lit(now.isoformat(sep=" "))))
+        row = fresh.orderBy(F.col("refreshed_at").desc()).first()
+        return row.asDict() if row else None
 
     def new_folder(self) -> str:
         return os.path.join(self.root, uuid.uuid4().hex)
@@ -59,7 +68,8 @@ class ResultStore:
     def commit(self, key: str, now: dt.datetime, folder: str) -> dict:
         """Record a fully written folder in the manifest (written last, so a
         refresh that stops half way is never reused)."""
-        entry = {"key": key, "refreshed_at": now.isoformat(sep=" "), "folder": folder}
+        committed = dt.datetime.now(dt.timezone.utc).isoformat()
+        entry = {"key": key, "refreshed_at": now.isoformat(sep=" "), "folder": folder, "committed_at": committed}
         self.spark.createDataFrame([entry], MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(self.manifest)
         return entry
 

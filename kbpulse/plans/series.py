@@ -9,9 +9,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kbpulse.functions.columns import rank_order
+from kbpulse.functions.columns import rank_order, rank_struct
 from kbpulse.model import CATALOGUE_IDS, SERIES_KEYS
-from kbpulse.operators.readings import clean_readings, daily_close, latest_per_series, readings_as_of, top_per_group, window_start
+from kbpulse.operators.readings import clean_readings, daily_close, readings_as_of, top_per_group, window_start
 from kbpulse.plans import sqltext
 
 
@@ -98,22 +98,48 @@ def score_anomalies(metrics: DataFrame, min_changes: int = 10, threshold_sd: flo
     ).select(*SERIES_KEYS, "metric_date", "value_amount", "change", "sd")
 
 
-def _metric_values_at(metrics: DataFrame, at: str) -> DataFrame:
-    latest = latest_per_series(clean_readings(readings_as_of(metrics, at)))
-    return (
-        latest.where(F.col("metric_id").isin(*CATALOGUE_IDS))
-        .groupBy("account_id", "metric_id")
-        .agg(F.avg("value_amount").alias("value"))
+def _standing_values(metrics: DataFrame, start: str, end: str) -> DataFrame:
+    """Each catalogue series with ``_at_start`` and ``_at_end``: its newest
+    reading made by then, as a struct, NULL where there was none. One pass over
+    the history, reduced to one row per series before the shuffle."""
+    readings = clean_readings(readings_as_of(metrics.where(F.col("metric_id").isin(*CATALOGUE_IDS)), end))
+    by_start = F.col("created_at") <= F.lit(start).cast("timestamp_ntz")
+    return readings.groupBy(*SERIES_KEYS).agg(
+        F.max(F.when(by_start, rank_struct())).alias("_at_start"), F.max(rank_struct()).alias("_at_end")
     )
 
 
 def score_change_between_dates(metrics: DataFrame, start: str, end: str) -> DataFrame:
     """Each account's catalogue scores at ``start`` and ``end`` (as in the
     point-in-time summary) and their difference."""
-    at_end = _metric_values_at(metrics, end).withColumnRenamed("value", "value_end")
-    at_start = _metric_values_at(metrics, start).withColumnRenamed("value", "value_start")
-    joined = at_end.join(at_start, ["account_id", "metric_id"], "left")
-    return joined.select("account_id", "metric_id", "value_start", "value_end", (F.col("value_end") - F.col("value_start")).alias("change"))
+    scores = _standing_values(metrics, start, end).groupBy("account_id", "metric_id").agg(
+        F.avg("_at_start.value_amount").alias("value_start"), F.avg("_at_end.value_amount").alias("value_end")
+    )
+    return scores.withColumn("change", F.col("value_end") - F.col("value_start"))
+
+
+def score_change_by_brand(metrics: DataFrame, start: str, end: str) -> DataFrame:
+    """What each brand contributed to its account's score change: one row per
+    series with a value at either moment, for accounts and metrics scored at both.
+
+    Every brand is set against the account's score at ``start``, so a brand that
+    joined or dropped out counts by how far it lies from that score, and the
+    contributions add up to the change.
+    """
+    series = _standing_values(metrics, start, end).select(
+        *SERIES_KEYS, F.col("_at_start.value_amount").alias("value_start"), F.col("_at_end.value_amount").alias("value_end")
+    )
+    key = ["account_id", "metric_id"]
+    accounts = series.groupBy(*key).agg(
+        F.count("value_start").alias("_n_start"), F.count("value_end").alias("_n_end"), F.avg("value_start").alias("_score")
+    )
+    both = series.where("value_start is not null or value_end is not null").join(accounts.where("_n_start > 0 and _n_end > 0"), key)
+    ended, started = ((F.col(f"value_{m}") - F.col("_score")) / F.col(f"_n_{m}") for m in ("end", "start"))
+    contribution = F.coalesce(ended, F.lit(0.0)) - F.coalesce(started, F.lit(0.0))
+    status = F.when(F.col("value_start").isNull(), "joined").when(F.col("value_end").isNull(), "dropped").otherwise("stayed")
+    return both.select(
+        *key, "brand_id", "value_start", "value_end", F.round(contribution, 9).alias("contribution"), status.alias("status")
+    )
 
 
 _CLOSES = f"""readings AS ({sqltext.clean_readings_sql('metrics_amer')}),
@@ -162,3 +188,20 @@ state AS (SELECT s.account_id, s.brand_id, s.metric_id, d.metric_date,
           FROM series s CROSS JOIN days d)
 SELECT account_id, metric_id, metric_date, avg(v) AS score, count(v) AS brands_with_value
 FROM state WHERE first_date <= metric_date GROUP BY account_id, metric_id, metric_date"""
+
+SCORE_CHANGE_BY_BRAND_SQL = f"""WITH readings AS ({sqltext.clean_readings_sql('metrics_amer')}
+  WHERE metric_id IN ('article_ai_readiness', 'content_coverage', 'article_freshness')),
+a AS (SELECT * FROM (SELECT * FROM readings WHERE created_at <= TIMESTAMP '2025-12-01 00:00:00')
+      QUALIFY row_number() OVER (PARTITION BY account_id, brand_id, metric_id ORDER BY {sqltext.RANK_ORDER_SQL}) = 1),
+b AS (SELECT * FROM (SELECT * FROM readings WHERE created_at <= TIMESTAMP '2025-12-31 23:59:59.999999')
+      QUALIFY row_number() OVER (PARTITION BY account_id, brand_id, metric_id ORDER BY {sqltext.RANK_ORDER_SQL}) = 1),
+v AS (SELECT b.account_id, b.metric_id, b.brand_id, a.value_amount AS value_start, b.value_amount AS value_end
+      FROM b LEFT JOIN a ON a.account_id = b.account_id AND a.metric_id = b.metric_id AND a.brand_id IS NOT DISTINCT FROM b.brand_id),
+s AS (SELECT account_id, metric_id, count(value_start) AS n_start, count(value_end) AS n_end, avg(value_start) AS score
+      FROM v GROUP BY ALL HAVING count(value_start) > 0 AND count(value_end) > 0),
+cur AS ({sqltext.current_brands_sql()})
+SELECT v.account_id, metric_id, v.brand_id, {sqltext.brand_name_sql('v', 'cur')} AS brand_name, value_start, value_end,
+       round(coalesce((value_end - score) / n_end, 0) - coalesce((value_start - score) / n_start, 0), 9) AS contribution,
+       CASE WHEN value_start IS NULL THEN 'joined' WHEN value_end IS NULL THEN 'dropped' ELSE 'stayed' END AS status
+FROM v JOIN s USING (account_id, metric_id) LEFT JOIN cur ON v.brand_id = cur.brand_id
+WHERE value_start IS NOT NULL OR value_end IS NOT NULL"""

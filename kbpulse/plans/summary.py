@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kbpulse.model import ACCOUNT_SUMMARY_COLUMNS, REGION_TABLES
+from kbpulse.functions.columns import rank_struct
+from kbpulse.model import ACCOUNT_SUMMARY_COLUMNS, REGION_TABLES, SERIES_KEYS
 from kbpulse.operators.readings import clean_readings, latest_per_series, readings_as_of
 from kbpulse.operators.rollups import account_rollup, attach_customers
 from kbpulse.operators.snapshots import current_customers
@@ -53,12 +54,12 @@ def cross_region_summary(region_metrics: dict[str, DataFrame], account_snapshot:
     for region, df in sorted(region_metrics.items()):
         part = df.withColumn("_region", F.lit(region))
         tagged = part if tagged is None else tagged.unionByName(part)
-    readings = tagged.drop("_region")
-    summary = account_summary(readings, account_snapshot, sort=False)
-    regions = tagged.groupBy("account_id").agg(
-        F.array_join(F.sort_array(F.collect_set("_region")), ",").alias("regions")
-    )
-    out = summary.join(regions, on="account_id", how="left").select(*summary.columns, "regions")
+    # One reading per region and series holds all that is asked, so the histories are read once.
+    newest = latest_per_series(clean_readings(tagged), ["_region", *SERIES_KEYS])
+    series = newest.groupBy(*SERIES_KEYS).agg(F.max(rank_struct()).alias("_newest"), F.collect_set("_region").alias("_regions"))
+    regions = F.array_join(F.sort_array(F.array_distinct(F.flatten(F.collect_set("_regions")))), ",").alias("regions")
+    rollup = account_rollup(series.select(*SERIES_KEYS, "_newest.*", "_regions"), extra=[regions])
+    out = attach_customers(rollup, current_customers(account_snapshot)).select(*ACCOUNT_SUMMARY_COLUMNS, "regions")
     return out.orderBy("account_id") if sort else out
 
 

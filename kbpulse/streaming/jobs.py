@@ -149,8 +149,8 @@ def stream_account_summary(
     customers = current_customers(account_snapshot)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if store.is_done(batch_id):
-            return
+        if store.is_done(batch_id) or batch.isEmpty():
+            return  # a batch without readings leaves both tables as they are
         batch = batch.persist()
         latest.merge(batch_id, latest_per_series(clean_readings(batch)).select(*READING_COLUMNS))
         touched = batch.select("account_id").distinct()

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class NoSharedFolder(RuntimeError):
@@ -29,3 +29,12 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared root for one run of ``purpose``."""
     return os.path.join(shared_root(spark), "kbpulse", purpose, uuid.uuid4().hex)
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written to a new shared folder and read back, so that later
+    steps see the same rows in the same place and a lost executor costs no
+    recomputation of earlier ones."""
+    path = run_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from kbpulse import jobs
@@ -65,16 +67,50 @@ def test_trend_matrix_average_column(spark, sf001):
 def test_trend_matrix_cells_equal_daily_closes(spark, sf001):
     m = jobs.trend_matrix(spark, sf001)
     labels = {r.brand_id: r.column_label for r in jobs.trend_matrix_labels(spark, sf001).where("account_id = 4200017").collect()}
+    labels[None] = "No brand"
     closes = jobs.brand_trends(spark, sf001).where("metric_id in ('article_ai_readiness','content_coverage','article_freshness')").collect()
-    # A NULL brand id has no label and so no column; it still counts in the average.
-    want = {(r.metric_id, r.metric_date, labels[r.brand_id]): r.value_amount for r in closes if labels[r.brand_id] is not None}
-    brand_cols = [c for c in m.columns[4:-1]]
-    got = {}
-    for r in m.collect():
-        for c in brand_cols:
-            if (r.metric_id, r.metric_date, c) in want or r[c] is not None:
-                got[(r.metric_id, r.metric_date, c)] = r[c]
-    assert got == want
+    want = {(r.metric_id, r.metric_date, labels[r.brand_id]): r.value_amount for r in closes}
+    assert set(m.columns[4:-1]) == {label for _, _, label in want}
+    got = {(r.metric_id, r.metric_date, c): r[c] for r in m.collect() for c in m.columns[4:-1]}
+    assert {k: v for k, v in got.items() if k in want or v is not None} == want
+
+
+# Readings of made-up brands: two share a name, and a third is called what that makes of one of them.
+TRENDS = "account_id long, brand_id long, metric_id string, metric_date date, value_amount double, brand_name string"
+DAY = dt.date(2025, 12, 1)
+NAMED = [
+    (1, 5, "content_coverage", DAY, 10.0, "Help"),
+    (1, 6, "content_coverage", DAY, 20.0, "help"),
+    (1, 7, "content_coverage", DAY, None, "Help (5)"),
+    (1, 8, "signup", DAY, 1.0, "Account average"),
+    (1, None, "content_coverage", DAY, 30.0, None),
+    (2, 9, "content_coverage", DAY, 40.0, ""),
+]
+
+
+def test_labels_stay_apart(spark):
+    labels = {(r.account_id, r.brand_id): r.column_label for r in drilldown.trend_matrix_labels(spark.createDataFrame(NAMED, TRENDS)).collect()}
+    assert labels == {
+        (1, 5): "Help (5)",
+        (1, 6): "help (6)",
+        (1, 7): "Help (5) (7)",
+        (1, 8): "Account average (8)",
+        (1, None): None,
+        (2, 9): " (9)",
+    }
+
+
+def test_long_matrix(spark):
+    cells = {tuple(r) for r in drilldown.trend_matrix_long(spark.createDataFrame(NAMED, TRENDS)).collect()}
+    assert cells == {
+        (1, "content_coverage", DAY, "Help (5)", 10.0),
+        (1, "content_coverage", DAY, "help (6)", 20.0),
+        (1, "content_coverage", DAY, "Help (5) (7)", None),
+        (1, "content_coverage", DAY, None, 30.0),
+        (1, "content_coverage", DAY, "Account Average", 20.0),
+        (2, "content_coverage", DAY, " (9)", 40.0),
+        (2, "content_coverage", DAY, "Account Average", 40.0),
+    }
 
 
 def test_drilldown_follows_the_region(spark, sf001):

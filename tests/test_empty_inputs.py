@@ -9,7 +9,7 @@ from kbpulse.__main__ import available
 from kbpulse.model import ACCOUNT_SNAPSHOT_SCHEMA, BRAND_SNAPSHOT_SCHEMA, METRICS_SCHEMA
 
 # Queries that return rows even without readings: fixed grids and global aggregates.
-ALWAYS_ROWS = {"facet_options", "portfolio_kpis", "portfolio_kpi_text", "region_kpi_comparison", "score_arr_correlation", "score_histogram"}
+ALWAYS_ROWS = {"facet_options", "kpis_by_crm_region", "portfolio_kpis", "portfolio_kpi_text", "region_kpi_comparison", "score_arr_correlation", "score_histogram"}
 
 
 @pytest.fixture(scope="module")
