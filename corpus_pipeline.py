@@ -16,36 +16,48 @@ from pyspark.sql import functions as F
 from kbpulse.llm.contamination import without_contaminated
 from kbpulse.llm.near_duplicates import without_near_duplicates
 from kbpulse.llm.packing import packed
-from kbpulse.llm.quality import fit_quality, quality_scores
+from kbpulse.llm.quality import fit_quality, without_rejected
 from kbpulse.llm.repeated_lines import without_repeated_lines
 from kbpulse.llm.store import saved, table
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    model = fit_quality(docs, table(spark, sf_dir, "labels"))
-    return quality_scores(docs.select("text", F.struct("*").alias("_row")), model).where("predicted = 1").select("_row.*")
+    """Drop documents that the quality classifier rejects.
+
+    It learns from those of ``docs`` that have labels. Null texts are judged as
+    empty ones, repeated rows alike; without labels of both kinds all stay.
+    """
+    return without_rejected(docs, fit_quality(docs, table(spark, sf_dir, "labels")))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that repeat earlier text; documents with nothing left go."""
+    """Cut passages that repeat earlier text; documents with nothing left go.
+
+    ``n_chars``, if there is one, follows the text. Documents that were null or
+    blank before stay as they are; of exact repeats the earliest is left.
+    """
     cut = without_repeated_lines(docs).where("removed_lines = 0 or text rlike '[^ \\t-\\r]'")
-    lengths = {"n_chars": F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)}
-    return cut.withColumns(lengths if "n_chars" in docs.columns else {}).select(docs.columns)
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        cut = cut.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Null and blank texts resemble nothing and stay, as do rows without an id.
+    """
     return without_near_duplicates(docs)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark text."""
+    """Drop documents that consist of benchmark text to a twentieth or more. Null and empty texts stay."""
     return without_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' token ids into training sequences."""
+    """Pack the documents' token ids into training sequences. A null or empty text is a lone separator."""
     return packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

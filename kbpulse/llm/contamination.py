@@ -5,10 +5,11 @@ per symbol. Every suffix of the benchmark items is looked up in each shard's
 array by binary search, which gives all verbatim occurrences of its first
 words and the longest match. Words covered by an occurrence are marked.
 
-The benchmark goes to the tasks in blocks of bounded size. More blocks mean
-more searches of the same shards within one pass over the documents, without a
-shuffle, so neither the benchmark's size nor a passage shared by a third of
-all documents gathers data in one place.
+The benchmark's windows are listed once, in blocks of bounded size that are sent to
+the workers one by one. Each shard is sorted once and searched for every block, in
+one pass over the documents and without a shuffle, so a passage that a third of all
+documents share gathers no data in one place. The driver holds one block at a time,
+a worker all of them: about a hundred bytes per benchmark word.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kbpulse.llm.store import table
-from kbpulse.llm.text import ALPHANUMERIC, runs, split_words
+from kbpulse.llm.text import ALPHANUMERIC, Words, runs, split_words
 
 WINDOW_WORDS = 13
 LEAST_PERCENT = 5
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
 SPANS = "array<struct<start:int,length:int,item:string>>"
 
@@ -81,45 +82,82 @@ class Patterns:
     def __init__(self, ids: list[str | None], texts: pa.Array, window: int):
         found = split_words(texts, ALPHANUMERIC)
         hashes = found.hashes()
-        rows, lengths, owners = [], [], []
-        for item, (a, b) in enumerate(zip(found.starts[:-1], found.starts[1:], strict=True)):
-            for k in range(a, max(a + 1, b - window + 1) if b > a else a):
-                row = np.zeros(window, np.uint64)
-                piece = hashes[k : min(k + window, b)]
-                row[: len(piece)] = piece
-                rows.append(row)
-                lengths.append(len(piece))
-                owners.append(item)
-        table = np.array(rows, np.uint64).reshape(-1, window)
-        keys = np.column_stack([table, np.array(lengths, np.uint64)])
+        sizes = np.diff(found.starts)
+        counts = np.where(sizes > 0, np.maximum(sizes - window + 1, 1), 0)
+        owners = np.repeat(np.arange(len(sizes)), counts)
+        begin = np.repeat(found.starts[:-1] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        lengths = np.minimum(window, sizes)[owners]
+        steps = np.arange(window)
+        table = np.append(hashes, np.zeros(window, np.uint64))[begin[:, None] + steps] * (steps < lengths[:, None])
+        keys = np.column_stack([table, lengths.astype(np.uint64)])
         distinct, which = np.unique(keys, axis=0, return_inverse=True)
         self.words, self.lengths = np.ascontiguousarray(distinct[:, :window]), distinct[:, window].astype(np.int64)
         order = np.argsort(which.ravel(), kind="stable")
-        self.owners = np.array(owners, np.int64)[order]
+        self.owners = owners[order]
         self.first = np.searchsorted(which.ravel()[order], np.arange(len(distinct) + 1))
         self.ids = ids
 
 
-def occurrences(hashes: np.ndarray, starts: np.ndarray, patterns: Patterns) -> tuple[np.ndarray, np.ndarray]:
-    """Every place of the shard where a pattern occurs within one text: positions and pattern numbers."""
-    if not len(hashes) or not len(patterns.lengths):
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    suffixes, ranks = suffix_array(hashes, patterns.words.shape[1])
-    known = np.unique(hashes)
-    places = np.searchsorted(known, patterns.words)
-    present = known[np.minimum(places, len(known) - 1)] == patterns.words
-    counted = np.arange(patterns.words.shape[1]) < patterns.lengths[:, None]
-    asked = np.flatnonzero((present | ~counted).all(axis=1))  # a pattern with an unknown word can't occur
-    rows = places[asked].astype(np.uint64) + np.uint64(1)
-    padded = np.concatenate([ranks, np.zeros(patterns.words.shape[1], np.uint64)])
-    low = search(padded, suffixes, rows, patterns.lengths[asked], after=False)
-    high = search(padded, suffixes, rows, patterns.lengths[asked], after=True)
-    counts = high - low
-    numbers = np.repeat(asked, counts)
-    positions = suffixes[np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
-    ends = starts[np.searchsorted(starts, positions, "right")]
-    inside = positions + patterns.lengths[numbers] <= ends
-    return positions[inside], numbers[inside]
+class Shard:
+    """The words of some texts in a row, and their suffixes in order."""
+
+    def __init__(self, words: Words, window: int):
+        self.starts = words.starts
+        hashes = words.hashes()
+        self.known = np.unique(hashes)
+        self.suffixes, ranks = suffix_array(hashes, window)
+        self.padded = np.concatenate([ranks, np.zeros(window, np.uint64)])
+
+    def occurrences(self, patterns: Patterns) -> tuple[np.ndarray, np.ndarray]:
+        """Every place where a pattern occurs within one text: positions and pattern numbers."""
+        if not len(self.known) or not len(patterns.lengths):
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        places = np.searchsorted(self.known, patterns.words)
+        present = self.known[np.minimum(places, len(self.known) - 1)] == patterns.words
+        counted = np.arange(patterns.words.shape[1]) < patterns.lengths[:, None]
+        asked = np.flatnonzero((present | ~counted).all(axis=1))  # a pattern with an unknown word can't occur
+        rows = places[asked].astype(np.uint64) + np.uint64(1)
+        low, high = (search(self.padded, self.suffixes, rows, patterns.lengths[asked], after=after) for after in (False, True))
+        counts = high - low
+        numbers = np.repeat(asked, counts)
+        positions = self.suffixes[np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+        ends = self.starts[np.searchsorted(self.starts, positions, "right")]
+        inside = positions + patterns.lengths[numbers] <= ends
+        return positions[inside], numbers[inside]
+
+
+class Search:
+    """Finds benchmark passages in runs of texts. ``blocks`` are broadcast patterns."""
+
+    def __init__(self, benchmark: DataFrame, window: int, block_bytes: int):
+        context = benchmark.sparkSession.sparkContext
+        self.window = window
+        self.blocks = [context.broadcast(Patterns(ids, pa.array(texts, pa.string()), window)) for ids, texts in _blocks(benchmark, block_bytes)]
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, list[list[dict]]]:
+        """The number of words of each text, and its matches."""
+        words = split_words(texts, ALPHANUMERIC)
+        spans: list[list[dict]] = [[] for _ in range(len(texts))]
+        shard = Shard(words, self.window)
+        for block in self.blocks:
+            patterns = block.value
+            positions, numbers = shard.occurrences(patterns)
+            for text, start, length, item in _joined(positions, numbers, words.starts, patterns):
+                spans[text].append({"start": start, "length": length, "item": patterns.ids[item]})
+        return np.diff(words.starts), spans
+
+
+def _judged(n_words: np.ndarray, spans: list[list[dict]], least_percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many words of each text its matches cover, and whether that is too much."""
+    hits = []
+    for found in spans:
+        covered = reached = 0
+        for a, n in sorted((x["start"], x["length"]) for x in found):
+            covered += max(0, a + n - max(a, reached))
+            reached = max(reached, a + n)
+        hits.append(covered)
+    n_hit = np.array(hits, np.int64)
+    return n_hit, (n_hit > 0) & (100 * n_hit >= least_percent * n_words)
 
 
 def matches(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -128,15 +166,11 @@ def matches(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WOR
     A match is the longest run of a text's words that overlapping windows of one
     item cover: ``start`` and ``length`` in words, and ``item``. A window is
     ``window`` consecutive words of an item, or a shorter item as a whole. A null
-    text has no words; items without words match nothing. All columns stay.
+    text has no words; items without words match nothing. Columns of ``documents``
+    with these names are replaced, all others stay.
     """
-    spark = documents.sparkSession
-    found = documents.withColumns({"n_words": F.lit(None).cast("long"), "matches": F.array().cast(SPANS)})
-    schema = found.schema
-    for ids, texts in _blocks(benchmark, block_bytes):
-        block = spark.sparkContext.broadcast((ids, texts))
-        found = found.mapInArrow(_searcher(block, window), schema)
-    return found
+    columns = ["n_words", "matches"]
+    return contamination(documents.drop(*columns), benchmark, window, block_bytes=block_bytes).select(*documents.drop(*columns).columns, *columns)
 
 
 def _blocks(benchmark: DataFrame, size: int) -> Iterator[tuple[list, list]]:
@@ -152,24 +186,6 @@ def _blocks(benchmark: DataFrame, size: int) -> Iterator[tuple[list, list]]:
     yield ids, texts
 
 
-def _searcher(block, window: int):
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts = block.value
-        patterns = Patterns(ids, pa.array(texts, pa.string()), window)
-        for run in runs(batches, "text"):
-            words = split_words(run.column("text"), ALPHANUMERIC)
-            positions, numbers = occurrences(words.hashes(), words.starts, patterns)
-            spans = [list(x or ()) for x in run.column("matches").to_pylist()]
-            for text, start, length, item in _joined(positions, numbers, words.starts, patterns):
-                spans[text].append({"start": start, "length": length, "item": ids[item]})
-            columns = {name: run.column(name) for name in run.schema.names}
-            columns["n_words"] = pa.array(np.diff(words.starts), pa.int64())
-            columns["matches"] = pa.array(spans, run.schema.field("matches").type)
-            yield pa.RecordBatch.from_arrays(list(columns.values()), schema=run.schema)
-
-    return find
-
-
 def _joined(positions: np.ndarray, numbers: np.ndarray, starts: np.ndarray, patterns: Patterns) -> Iterator[tuple[int, int, int, int]]:
     """Occurrences of one item in one text as runs: text, first word, words, item."""
     holders = patterns.first[numbers + 1] - patterns.first[numbers]
@@ -195,43 +211,42 @@ def contamination(
 ) -> DataFrame:
     """``documents`` with the share of each text that is benchmark text.
 
-    Adds to the columns of :func:`matches`: ``n_hit`` (words inside any match),
+    Adds the columns of :func:`matches`, and ``n_hit`` (words inside any match),
     ``n_items`` (items that match), ``items_sha256`` (digest of their ids, sorted
     as strings and joined by commas; of the empty string if there are none) and
     ``contaminated`` (at least ``least_percent`` % of the words are hit, and one at
     least). An item without an id hits words but isn't listed. Columns of
     ``documents`` with one of these names are replaced.
     """
-    documents = documents.drop("n_hit", "n_items", "items_sha256", "contaminated")
-    found = matches(documents, benchmark, window, block_bytes)
-    extra = "n_hit long, n_items long, items_sha256 string, contaminated boolean"
-    schema = found.limit(0).selectExpr("*", *[f"cast(null as {x.split()[1]}) as {x.split()[0]}" for x in extra.split(", ")]).schema
+    added = {"n_words": "long", "matches": SPANS, "n_hit": "long", "n_items": "long", "items_sha256": "string", "contaminated": "boolean"}
+    documents = documents.drop(*added)
+    schema = documents.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
+    find = Search(benchmark, window, block_bytes)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hits, items, digests = [], [], []
-            for spans in batch.column("matches").to_pylist():
-                covered = reached = 0
-                for a, n in sorted((x["start"], x["length"]) for x in spans or ()):
-                    covered += max(0, a + n - max(a, reached))
-                    reached = max(reached, a + n)
-                names = sorted({x["item"] for x in spans or () if x["item"] is not None})
-                hits.append(covered)
-                items.append(len(names))
-                digests.append(hashlib.sha256(",".join(names).encode()).hexdigest())
-            n_hit, n_words = np.array(hits, np.int64), batch.column("n_words").to_numpy(zero_copy_only=False)
-            judged = (n_hit > 0) & (100 * n_hit >= least_percent * n_words)
-            columns = [pa.array(n_hit), pa.array(items, pa.int64()), pa.array(digests, pa.string()), pa.array(judged)]
-            names = [*batch.schema.names, "n_hit", "n_items", "items_sha256", "contaminated"]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=names)
-
-    return found.mapInArrow(judge, schema)
-
-
-def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents``, with the same columns, without the contaminated ones."""
-    judged = contamination(documents.select("*", F.struct("*").alias("_row")), benchmark)
-    return judged.where("not contaminated").select("_row.*")
+        for run in runs(batches, "text"):
+            n_words, spans = find(run.column("text"))
+            n_hit, judged = _judged(n_words, spans, least_percent)
+            items = [sorted({x["item"] for x in found if x["item"] is not None}) for found in spans]
+            digests = [hashlib.sha256(",".join(names).encode()).hexdigest() for names in items]
+            kind = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("item", pa.string())]))
+            columns = [pa.array(n_words, pa.int64()), pa.array(spans, kind), pa.array(n_hit), pa.array([len(x) for x in items], pa.int64()), pa.array(digests, pa.string()), pa.array(judged)]
+            yield pa.RecordBatch.from_arrays([*run.columns, *columns], names=[*run.schema.names, *added])
+
+    return documents.mapInArrow(judge, schema)
+
+
+def without_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, least_percent: int = LEAST_PERCENT, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """``documents``, with the same columns, without the contaminated ones. Null and empty texts stay, and so do repeated rows."""
+    find = Search(benchmark, window, block_bytes)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in runs(batches, "text"):
+            yield run.filter(pa.array(~_judged(*find(run.column("text")), least_percent)[1]))
+
+    return documents.mapInArrow(clean, documents.schema)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,6 +141,16 @@ def score_texts(documents: DataFrame, extract: Extract, score: Callable[[Indicat
     return documents.mapInArrow(judge, schema)
 
 
+def accepted_texts(documents: DataFrame, extract: Extract, score: Callable[[Indicators], np.ndarray], threshold: float) -> DataFrame:
+    """The rows of ``documents`` whose whole text scores ``threshold`` or more, with the same columns."""
+
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in runs(batches, "text"):
+            yield run.filter(pa.array(score(extract(run.column("text"))) >= threshold))
+
+    return documents.mapInArrow(accept, documents.schema)
+
+
 def is_held_out(folds: int, fold: int):
     """Whether ``doc_id`` belongs to the fold that models don't learn from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))

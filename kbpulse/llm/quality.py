@@ -13,7 +13,17 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from kbpulse.llm.features import BITS, Indicators, indicators, is_held_out, labelled_sample, sample_texts, score_texts, style_indicators
+from kbpulse.llm.features import (
+    BITS,
+    Indicators,
+    accepted_texts,
+    indicators,
+    is_held_out,
+    labelled_sample,
+    sample_texts,
+    score_texts,
+    style_indicators,
+)
 from kbpulse.llm.store import table
 
 SAMPLE_PER_CLASS = 2500
@@ -97,6 +107,12 @@ def quality_scores(documents: DataFrame, model: QualityModel, threshold: float =
     return score_texts(documents, style_indicators, lambda found: shared.value.score(found), threshold)
 
 
+def without_rejected(documents: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """``documents``, with the same columns, without those that score below ``threshold``; null texts count as empty."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    return accepted_texts(documents, style_indicators, lambda found: shared.value.score(found), threshold)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document by a model that never saw the held-out fifth."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
