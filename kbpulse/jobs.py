@@ -19,7 +19,7 @@ from kbpulse.model import ACCOUNT_SUMMARY_COLUMNS, METRICS_SCHEMA, REGION_TABLES
 from kbpulse.operators import snapshots
 from kbpulse.operators.readings import clean_readings, latest_per_series
 from kbpulse.operators.rollups import account_rollup
-from kbpulse.plans import drilldown, estimates, explore, history, peers, publish, quality, refresh, reports, series, summary, upkeep
+from kbpulse.plans import delivery, drilldown, estimates, explore, history, peers, publish, quality, refresh, reports, series, summary, sync, upkeep
 from kbpulse.sources import ingest
 from kbpulse.sources.tables import Tables, region_table
 from kbpulse.streaming import jobs as streaming
@@ -409,6 +409,16 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrivals(_tables(spark, data_dir).metrics("AMER"))
 
 
+def restated_closes(spark: SparkSession, data_dir: str, region: str = "AMER") -> DataFrame:
+    """Daily closes that late readings changed after trend charts had shown them."""
+    return delivery.restated_closes(_tables(spark, data_dir).metrics(region))
+
+
+def scoring_outages(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, days: int = TREND_DAYS) -> DataFrame:
+    """Periods in which accounts got no scores, and how much of their region was affected."""
+    return delivery.scoring_outages(_regional(_tables(spark, data_dir)), as_of, days)
+
+
 def accounts_in_both_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts with readings in both regional histories."""
     t = _tables(spark, data_dir)
@@ -574,6 +584,17 @@ def compact_history(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, days:
     return upkeep.compact_history(_regional(_tables(spark, data_dir)), out_dir or run_folder(spark, "compacted"), as_of, days)
 
 
+def rehome_accounts(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, root: str | None = None) -> DataFrame:
+    """Bring the whole history of every account together in its home region, after accounts moved between regions."""
+    return upkeep.rehome_accounts(_regional(_tables(spark, data_dir)), root or run_folder(spark, "rehomed"), as_of)
+
+
+def crm_score_sync(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """What changed in the customers' scores since the previous snapshot date, for the CRM; a new ``root`` starts without stored states."""
+    t = _tables(spark, data_dir)
+    return sync.crm_score_sync(list(_regional(t).values()), t.account_snapshot(), root or run_folder(spark, "crm_scores"))
+
+
 # --- streaming and incremental maintenance ------------------------------------
 
 

@@ -1,21 +1,28 @@
 """Upkeep of the regional histories: one clean history with its conflicts on
-record, and a compact history that still answers every dashboard query."""
+record, a compact history that still answers every dashboard query, and
+histories in which every account lies in one region."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kbpulse.functions.columns import rank_order
 from kbpulse.model import METRICS_SCHEMA, SERIES_KEYS
 from kbpulse.operators.readings import clean_readings, window_start
 from kbpulse.plans import sqltext
+from kbpulse.plans.refresh import ResultStore
 
 READING_KEY = ("account_id", "brand_id", "metric_id", "created_at")
 MEASURES = ("value_amount", "trend_change_amount")
+REHOMED = "rehomed histories"
+REHOMED_SCHEMA = T.StructType([*METRICS_SCHEMA.fields, T.StructField("region", T.StringType()), T.StructField("moved", T.BooleanType())])
+#: Parts that the readings of an account found in several regions are dealt over.
+ACCOUNT_PARTS = 32
 
 
 def tagged_histories(region_metrics: dict[str, DataFrame]) -> DataFrame:
@@ -101,6 +108,51 @@ def compact_history(region_metrics: dict[str, DataFrame], out_dir: str, as_of: d
     )
 
 
+def rehome_accounts(region_metrics: dict[str, DataFrame], root: str, as_of: dt.date | str) -> DataFrame:
+    """Bring each account's distinct readings together in its home region and
+    return them, with whether the reading ``moved`` there.
+
+    Home is the region that holds the account's newest reading made by the end of
+    ``as_of``, or, for accounts without one, its newest reading; the first region by
+    name wins a tie. All regions are written in one run under ``root`` and take the
+    place of the earlier ones at once, so readers of ``rehomed_history`` find every
+    account in exactly one region.
+    """
+    rows = tagged_histories(region_metrics)
+    regions = sorted(region_metrics)
+    spark = rows.sparkSession
+    names = [f.name for f in METRICS_SCHEMA.fields]
+    held = rows.groupBy(*names).agg(F.sort_array(F.collect_set("region")).alias("_held"))
+
+    # Only accounts found in several regions need a home; the others stay where they are.
+    in_time = F.coalesce(F.col("created_at") < window_start(as_of, -1), F.lit(False))
+    preference = F.lit(len(regions)) - F.array_position(F.array(*[F.lit(r) for r in regions]), F.col("region"))
+    newest = F.max(F.struct(in_time.alias("in_time"), "created_at", preference.alias("preference"), "region"))
+    spread = rows.groupBy("account_id").agg(newest.alias("_newest"), (F.min("region") != F.max("region")).alias("_spread")).where("_spread")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(ACCOUNT_PARTS - 1))).alias("_part")
+    homes = spread.select(F.col("account_id").alias("_account"), F.col("_newest.region").alias("_home"), parts)
+
+    dealt = held.withColumn("_of", F.pmod(F.xxhash64(*names), F.lit(ACCOUNT_PARTS)).cast("int"))
+    placed = dealt.join(homes, F.col("account_id").eqNullSafe(F.col("_account")) & (F.col("_of") == F.col("_part")), "left")
+    region = F.coalesce("_home", F.element_at("_held", 1))
+    repaired = placed.select(*names, region.alias("region"), (~F.array_contains("_held", region)).alias("moved"))
+
+    store = ResultStore(spark, root)
+    folder = store.new_folder()
+    repaired.write.partitionBy("region").parquet(folder)
+    store.commit(REHOMED, dt.datetime.now(), folder)
+    return rehomed_history(spark, root)
+
+
+def rehomed_history(spark: SparkSession, root: str, region: str | None = None) -> DataFrame:
+    """The repaired readings that ``rehome_accounts`` wrote last, of all regions or of one."""
+    entry = ResultStore(spark, root).newest(REHOMED)
+    if entry is None:
+        raise LookupError(f"no repaired histories under {root}")
+    rows = spark.read.schema(REHOMED_SCHEMA).parquet(entry["folder"]).select(*REHOMED_SCHEMA.names)
+    return rows if region is None else rows.where(F.col("region") == region)
+
+
 _TAGGED = f"""SELECT *, 'AMER' AS region FROM ({sqltext.clean_readings_sql('metrics_amer')})
 UNION ALL SELECT *, 'EMEA' AS region FROM ({sqltext.clean_readings_sql('metrics_emea')})"""
 
@@ -119,3 +171,9 @@ r AS (SELECT *, row_number() OVER (PARTITION BY region, account_id, brand_id, me
              row_number() OVER (PARTITION BY region, account_id, brand_id, metric_id, CAST(created_at AS DATE) ORDER BY {sqltext.RANK_ORDER_SQL}) AS of_day FROM t)
 SELECT region, account_id, brand_id, metric_id, created_at, value_amount, trend_change_amount FROM r
 WHERE newest = 1 OR (of_day = 1 AND created_at >= TIMESTAMP '2025-10-02 00:00:00')"""
+
+REHOME_ACCOUNTS_SQL = f"""WITH t AS ({_TAGGED}),
+h AS (SELECT account_id, region AS home FROM t QUALIFY row_number() OVER (PARTITION BY account_id
+      ORDER BY created_at < TIMESTAMP '2026-01-01 00:00:00' DESC, created_at DESC, region) = 1),
+d AS (SELECT account_id, brand_id, metric_id, value_amount, trend_change_amount, created_at, list(region) AS held FROM t GROUP BY ALL)
+SELECT d.* EXCLUDE (held), home AS region, NOT list_contains(held, home) AS moved FROM d JOIN h ON d.account_id = h.account_id"""

@@ -26,7 +26,14 @@ def histories(spark, folder):
     return {region: t.metrics(region) for region in ("AMER", "EMEA")}
 
 
-@pytest.mark.parametrize("name,sql", [("consolidate_histories", upkeep.CONSOLIDATE_HISTORIES_SQL), ("compact_history", upkeep.COMPACT_HISTORY_SQL)])
+@pytest.mark.parametrize(
+    "name,sql",
+    [
+        ("consolidate_histories", upkeep.CONSOLIDATE_HISTORIES_SQL),
+        ("compact_history", upkeep.COMPACT_HISTORY_SQL),
+        ("rehome_accounts", upkeep.REHOME_ACCOUNTS_SQL),
+    ],
+)
 def test_matches_sql(spark, sf001, odd, name, sql):
     for folder in (sf001, odd):
         assert_same(getattr(jobs, name)(spark, folder), duck(folder, sql))
@@ -67,6 +74,21 @@ def test_dashboard_reads_the_same_from_a_compact_history(spark, odd, tmp_path):
     assert rows(everything) == rows(upkeep.tagged_histories(full).select("region", *COLUMNS).distinct())
 
 
+def test_every_account_gets_one_home(spark, odd, tmp_path):
+    t = Tables(spark, odd)
+    root = str(tmp_path)
+    repaired = upkeep.rehome_accounts(histories(spark, odd), root, "2025-12-31")
+    assert repaired.where("moved").count() > 0
+    assert repaired.select("account_id", "region").distinct().count() == repaired.select("account_id").distinct().count()
+    parts = {region: upkeep.rehomed_history(spark, root, region).select(*COLUMNS) for region in ("AMER", "EMEA")}
+    regional = [summary.regional_account_summary(region, parts, t.account_snapshot()).drop("region") for region in parts]
+    whole = summary.cross_region_summary(histories(spark, odd), t.account_snapshot()).drop("regions")
+    assert rows(regional[0].union(regional[1])) == rows(whole)
+    again = upkeep.rehome_accounts(parts, root, "2025-12-31")
+    assert again.where("moved").count() == 0
+    assert rows(again.drop("moved")) == rows(repaired.drop("moved"))
+
+
 def test_change_by_brand_adds_up(spark, sf001):
     sql = duck(sf001, series.SCORE_CHANGE_BY_BRAND_SQL)
     by_brand = jobs.score_change_by_brand(spark, sf001)
