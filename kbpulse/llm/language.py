@@ -21,11 +21,12 @@ from kbpulse.llm.features import LETTERS, is_held_out
 from kbpulse.llm.store import table
 from kbpulse.llm.text import raw_bytes, runs
 
-#: Sample: so many texts of a language, so many characters of each, and so many bytes of all languages together.
-SAMPLE_TEXTS = 150
-SAMPLE_CHARACTERS = 300
-SAMPLE_BYTES = 600_000
-#: Texts are parsed in stretches of so many bytes side by side; each stretch starts a new phrase.
+#: Sample: at most so many whole texts of a language, and of all languages together.
+SAMPLE_TEXTS = 40
+SAMPLE_TOTAL = 400
+#: Texts up to this many characters are preferred for the sample; so many on average fill it.
+SAMPLE_CHARACTERS = 4000
+#: Texts are parsed in stretches of so many bytes side by side, which are joined afterwards.
 STRETCH = 4096
 UNKNOWN = "und"
 
@@ -88,38 +89,66 @@ def _automata(samples: tuple[tuple[str, bytes], ...]) -> tuple[np.ndarray, list[
     return symbols, [(lang, suffix_automaton(text, symbols), float(np.log2(len(text) + 1))) for lang, text in samples]
 
 
-def phrases(data: np.ndarray, starts: np.ndarray, symbols: np.ndarray, automata: list[np.ndarray]) -> np.ndarray:
-    """Number of phrases of every text under every automaton."""
-    texts = np.repeat(np.arange(len(starts) - 1), -(-np.diff(starts) // STRETCH))
-    first = starts[texts] + STRETCH * (np.arange(len(texts)) - np.searchsorted(texts, texts))
-    sizes = np.minimum(starts[texts + 1] - first, STRETCH)
-    order = np.argsort(-sizes, kind="stable")
-    texts, first, sizes = texts[order], first[order], sizes[order]
+def phrases(data: np.ndarray, starts: np.ndarray, symbols: np.ndarray, automata: list[np.ndarray], stretch: int = STRETCH) -> np.ndarray:
+    """Number of phrases of every text under every automaton.
+
+    Each stretch of a long text is first parsed as if a phrase began with it. Then
+    the phrase that really runs into it is followed until it ends where one of the
+    stretch's own phrases does; from there on both parses are the same.
+    """
+    texts = np.repeat(np.arange(len(starts) - 1), -(-np.diff(starts) // stretch))
+    first = starts[texts] + stretch * (np.arange(len(texts)) - np.searchsorted(texts, texts))
+    sizes = np.minimum(starts[texts + 1] - first, stretch)
     result = np.zeros((len(starts) - 1, len(automata)))
     if not len(texts):
         return result
-    coded = symbols[data]
-    reading = np.searchsorted(-sizes, -np.arange(sizes[0]), "left")  # stretches longer than each step
+    order = np.argsort(-sizes, kind="stable")
+    begin, coded = first[order], symbols[data]
+    reading = np.searchsorted(-sizes[order], -np.arange(sizes.max()), "left")  # stretches longer than each step
+    continued = (np.flatnonzero(texts[1:] == texts[:-1]) + 1).tolist()
     for column, automaton in enumerate(automata):
         flat, width = automaton.ravel(), automaton.shape[1]
-        state, count = np.zeros(len(texts), np.int64), np.ones(len(texts))
+        state, count = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
+        breaks = np.zeros(len(data), bool)
         for step, lanes in enumerate(reading.tolist()):
-            found = flat[state[:lanes] * width + coded[first[:lanes] + step]]
+            at = begin[:lanes] + step
+            found = flat[state[:lanes] * width + coded[at]]
             over = found < 0
+            breaks[at] = over
             count[:lanes] += over
             state[:lanes] = np.where(over, ~found, found)
-        result[:, column] = np.bincount(texts, count, minlength=len(result))
+        last, ended = np.empty_like(state), np.empty_like(count)
+        last[order], ended[order] = state, count
+        for k in continued:
+            ended[k], last[k] = _resumed(flat, width, coded, breaks, int(first[k]), int(first[k] + sizes[k]), int(last[k - 1]), int(last[k]))
+        result[:, column] = np.bincount(texts, ended, minlength=len(result)) + (np.diff(starts) > 0)
     return result
 
 
-def language_samples(documents: DataFrame, texts: int = SAMPLE_TEXTS, characters: int = SAMPLE_CHARACTERS, total: int = SAMPLE_BYTES) -> tuple:
-    """Sample text of each language in ``lang``: excerpts of texts chosen by a hash of their ids."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "excerpt")
-    begin = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - characters, F.lit(1))) + 1
-    excerpt = F.substring(F.col("text").cast("string"), begin.cast("int"), F.lit(characters)).alias("excerpt")
+def _resumed(flat: np.ndarray, width: int, coded: np.ndarray, breaks: np.ndarray, begin: int, end: int, state: int, last: int) -> tuple[int, int]:
+    """Phrases that end within a stretch, and the state after it, when it is entered in ``state``."""
+    ended = 0
+    for at in range(begin, end):
+        state = flat.item(state * width + coded.item(at))
+        if state < 0:
+            state, ended = ~state, ended + 1
+            if at == begin or breaks.item(at):
+                return ended + int(np.count_nonzero(breaks[at + 1 : end])), last
+    return ended, state
+
+
+def language_samples(documents: DataFrame, texts: int = SAMPLE_TEXTS, characters: int = SAMPLE_CHARACTERS, total: int = SAMPLE_TOTAL) -> tuple:
+    """Sample text of each language in ``lang``: whole texts, chosen by a hash of their ids.
+
+    A language has at most ``texts`` of them, fewer if there are so many languages
+    that ``total`` would be exceeded. Texts of more than ``characters`` characters come
+    last, shortest first, and are left out once the sample holds as much text as
+    ``texts`` of that length; every language has at least one.
+    """
+    order = Window.partitionBy("lang").orderBy(F.greatest(F.length("text"), F.lit(characters)), F.xxhash64("doc_id"), "doc_id", "text")
     rows = (
         documents.where("text is not null and lang is not null")
-        .select("doc_id", F.col("lang").cast("string"), excerpt)
+        .select("doc_id", F.col("lang").cast("string"), F.col("text").cast("string"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= texts)
         .orderBy("lang", "place")
@@ -127,9 +156,14 @@ def language_samples(documents: DataFrame, texts: int = SAMPLE_TEXTS, characters
     )
     found: dict[str, list[str]] = {}
     for row in rows:
-        found.setdefault(row["lang"], []).append(row["excerpt"])
-    each = total // max(len(found), 1)
-    return tuple((lang, letters_only(pa.array([" ".join(x)]))[0].tobytes()[:each]) for lang, x in sorted(found.items()))
+        found.setdefault(row["lang"], []).append(row["text"])
+    each = max(1, total // max(len(found), 1))
+    samples = []
+    for lang, chosen in sorted(found.items()):
+        sizes = np.cumsum([len(x) for x in chosen[:each]])
+        count = max(1, int(np.searchsorted(sizes, texts * characters, "right")))
+        samples.append((lang, letters_only(pa.array([" ".join(chosen[:count])]))[0].tobytes()))
+    return tuple(samples)
 
 
 def language_scores(documents: DataFrame, samples: tuple[tuple[str, bytes], ...]) -> DataFrame:
