@@ -25,7 +25,8 @@ BEST = 5
 SCALE = 256
 BLOCK_ROWS = 8192
 QUERY_ROWS = 2048
-DEPTHS = (0.125, 0.5)
+#: Shares of the lists after which the bounds are compared; at last all is read.
+DEPTHS = (0.125, 0.5, 0.9, 0.97, 1)
 #: Queries whose bounds are held in memory together.
 TOGETHER = 128
 
@@ -61,24 +62,19 @@ def best_of_block(queries: np.ndarray, candidates: np.ndarray, ids: np.ndarray,
     ordered = np.sort(candidates, axis=0)
     best_rows: list = [None] * len(queries)
     reading = np.arange(len(queries))
-    for depth in depths if len(candidates) > 4 * best else ():
+    count = min(best, len(candidates))
+    for depth in depths:
         if not len(reading):
             break
         lowest, highest = bounds(queries[reading], candidates, ordered, max(1, int(depth * len(candidates))))
-        reach = np.partition(lowest, -best, axis=1)[:, -best]
+        reach = np.partition(lowest, -count, axis=1)[:, -count]
         possible = highest >= reach[:, None]
-        done = possible.sum(axis=1) <= 4 * best
+        # With everything read both bounds are the score, so only ties are left.
+        done = (possible.sum(axis=1) <= 4 * best) | (depth == 1)
         for k in np.flatnonzero(done):
             rows = np.flatnonzero(possible[k])
             best_rows[reading[k]] = _first(rows, candidates[rows] @ queries[reading[k]], ids, best)
         reading = reading[~done]
-    if len(reading):
-        scores = queries[reading] @ candidates.T
-        count = min(best, len(candidates))
-        reach = np.partition(scores, -count, axis=1)[:, -count]
-        for k, query in enumerate(reading):
-            rows = np.flatnonzero(scores[k] >= reach[k])
-            best_rows[query] = _first(rows, scores[k][rows], ids, best)
     return best_rows
 
 
