@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 #: How a turn is rendered around its text.
 HEAD, TAIL = "<|im_start|>{role}\n", "<|im_end|>\n"
-TURNS_PER_ROW = 256
 
 
 def _rendered(turn: Column) -> Column:
@@ -39,7 +38,7 @@ def _learned(turns: Column) -> Column:
     return F.aggregate(turns, state, step, lambda done: done["spans"])
 
 
-def preference_examples(turns: DataFrame, turns_per_row: int = TURNS_PER_ROW) -> DataFrame:
+def preference_examples(turns: DataFrame) -> DataFrame:
     """One row per pair of conversations: ``prompt``, ``chosen`` and ``rejected``, with what to learn.
 
     ``turns`` has ``pair_id``, ``side`` (``chosen`` or ``rejected``), ``turn`` (a
@@ -50,8 +49,7 @@ def preference_examples(turns: DataFrame, turns_per_row: int = TURNS_PER_ROW) ->
     turn, the one with the smallest role and text counts. Rows without a pair,
     turn or side are ignored. Equal conversations give two empty completions.
 
-    A pair continues in further rows (``part`` 0, 1, ...) every ``turns_per_row``
-    turn numbers, so no conversation has to fit one row or one task.
+    A pair is one training example, so it is one row however many turns it has.
     """
     said = F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     sides = {side: F.min(F.when(F.col("side") == side, said)).alias(side) for side in ("chosen", "rejected")}
@@ -60,8 +58,7 @@ def preference_examples(turns: DataFrame, turns_per_row: int = TURNS_PER_ROW) ->
     parting = aligned.where("not chosen <=> rejected").groupBy("pair_id").agg(F.min("turn").alias("parting"))
     shared = F.col("parting").isNull() | (F.col("turn") < F.col("parting"))
     cells = F.struct("turn", shared.alias("shared"), "chosen", "rejected")
-    part = F.floor(F.col("turn") / turns_per_row).alias("part")
-    rows = aligned.join(parting, "pair_id", "left").groupBy("pair_id", part).agg(F.sort_array(F.collect_list(cells)).alias("cells"))
+    rows = aligned.join(parting, "pair_id", "left").groupBy("pair_id").agg(F.sort_array(F.collect_list(cells)).alias("cells"))
 
     def of(side: str, common: bool) -> Column:
         mine = F.filter("cells", lambda x: (x["shared"] == common) & x[side].isNotNull())
@@ -69,7 +66,6 @@ def preference_examples(turns: DataFrame, turns_per_row: int = TURNS_PER_ROW) ->
 
     return rows.select(
         "pair_id",
-        "part",
         _text(of("chosen", True)).alias("prompt"),
         *[_text(of(side, False)).alias(side) for side in ("chosen", "rejected")],
         *[_learned(of(side, False)).alias(f"{side}_spans") for side in ("chosen", "rejected")],

@@ -26,12 +26,12 @@ def test_common_start_becomes_the_prompt(spark):
     assert (got[3].prompt, got[3].rejected) == ("", "")
 
 
-def test_long_conversations_continue_in_further_rows(spark):
-    rows = [(1, s, t, "assistant", f"{t}{s if t > 5 else ''}", "") for s in ("chosen", "rejected") for t in range(9)]
-    turns = spark.createDataFrame(rows, TURNS)
-    whole = preference_examples(turns).first()
-    parts = preference_examples(turns, turns_per_row=4).orderBy("part").collect()
-    assert len(parts) == 3
-    for column in ("prompt", "chosen", "rejected"):
-        assert "".join(p[column] for p in parts) == whole[column]
+def test_long_conversations_stay_one_example(spark):
+    rows = [(1, s, t, "assistant", f"{t}{s if t > 700 else ''}", "") for s in ("chosen", "rejected") for t in range(1000)]
+    turns = spark.createDataFrame(rows, TURNS).repartition(4)
+    (found,) = preference_examples(turns).collect()
+    said = {s: [f"<|im_start|>assistant\n{x}<|im_end|>\n" for _, side, _, _, x, _ in rows if side == s] for s in ("chosen", "rejected")}
+    assert found.prompt == "".join(said["chosen"][:701])
+    assert (found.chosen, found.rejected) == tuple("".join(said[s][701:]) for s in ("chosen", "rejected"))
+    assert cut(found.rejected, found.rejected_spans) == [f"{t}rejected<|im_end|>\n" for t in range(701, 1000)]
     assert preference_examples(turns.limit(0)).collect() == []
