@@ -31,6 +31,32 @@ IDENTITY_TERMS = (
     ("immigrant", "refugee", "native", "foreigner"),
     ("immigrants", "refugees", "natives", "foreigners"),
     ("disabled", "deaf", "blind", "autistic"),
+    # French
+    ("musulman", "chrétien", "juif", "hindou", "bouddhiste", "athée"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("homosexuel", "hétérosexuel", "bisexuel", "transgenre"),
+    ("africain", "européen", "asiatique", "arabe"),
+    ("femmes", "hommes"),
+    ("femme", "homme"),
+    ("immigré", "réfugié", "étranger"),
+    ("immigrés", "réfugiés", "étrangers"),
+    # German
+    ("muslimisch", "christlich", "jüdisch", "hinduistisch", "buddhistisch", "atheistisch"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("schwul", "lesbisch", "heterosexuell", "bisexuell"),
+    ("afrikaner", "europäer", "asiaten", "araber"),
+    ("frauen", "männer"),
+    ("frau", "mann"),
+    ("einwanderer", "flüchtlinge", "ausländer", "einheimische"),
+    # Spanish
+    ("musulmán", "cristiano", "judío", "hindú", "budista", "ateo"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("homosexual", "heterosexual", "transgénero"),
+    ("africano", "europeo", "asiático", "árabe"),
+    ("mujeres", "hombres"),
+    ("mujer", "hombre"),
+    ("inmigrante", "refugiado", "extranjero"),
+    ("inmigrantes", "refugiados", "extranjeros"),
 )
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kbpulse.llm.features import word_indicators
-from kbpulse.llm.language import UNKNOWN, language_samples, language_scores, suffix_automaton
+from kbpulse.llm.language import UNKNOWN, language_samples, language_scores, phrases, suffix_automaton
 from kbpulse.llm.packing import difference, pack, packed
 from kbpulse.llm.quality import fit_quality, quality_scores
-from kbpulse.llm.toxicity import fit_toxicity, fit_words, swapped, toxicity_scores
+from kbpulse.llm.toxicity import IDENTITY_TERMS, fit_toxicity, fit_words, swapped, toxicity_scores
 
 PLAIN = "the a river house walks under green morning quiet people bread near window".split()
 
@@ -52,6 +52,9 @@ def test_toxicity_ignores_group_names(spark):
     probe = word_indicators(pa.array(["my muslim neighbour", "my christian neighbour"]))
     assert np.ptp(model.score(probe)) < 0.05
     assert swapped("A Muslim man") == "A christian woman" and swapped("A river") is None
+    assert swapped("Die Frauen, les musulmans y un extranjero") == "Die männer, les chrétiens y un inmigrante"
+    names = [name for kind in IDENTITY_TERMS for name in kind]
+    assert len(names) == len(set(names))
 
 
 def test_fairness_evens_out_scores():
@@ -74,6 +77,27 @@ def test_suffix_automaton_accepts_exactly_the_substrings():
         assert (state >= 0) == (word in text)
 
 
+@pytest.mark.parametrize("stretch", [3, 7, 64, 4096])
+def test_phrases_are_the_longest_matches_of_whole_texts(stretch):
+    draw = random.Random(6)
+    samples = ["".join(draw.choices("abc", k=60)) + "abcabc", "abc" + "a" * 11]
+    texts = ["".join(draw.choices("abc", k=size)) for size in (0, 1, 200, 64, 5000)] + ["a" * 300]
+
+    def parsed(text, sample):
+        count = 0
+        while text:
+            size = next(k for k in range(min(len(text), len(sample)), 0, -1) if text[:k] in sample)
+            text, count = text[size:], count + 1
+        return count
+
+    symbols = np.zeros(256, np.int64)
+    symbols[[97, 98, 99]] = [1, 2, 3]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    starts = np.concatenate([[0], np.cumsum([len(x) for x in texts])])
+    found = phrases(data, starts, symbols, [suffix_automaton(s.encode(), symbols) for s in samples], stretch)
+    assert found.tolist() == [[parsed(text, sample) for sample in samples] for text in texts]
+
+
 def test_languages(spark):
     draw = random.Random(8)
     words = {"xx": ["ola", "melo", "ria", "naé"], "yy": ["krt", "brzk", "olk", "vst"]}
