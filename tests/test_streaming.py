@@ -6,8 +6,11 @@ import time
 import pytest
 
 from kbpulse import jobs
+from kbpulse.functions.columns import rank_order
+from kbpulse.model import METRICS_SCHEMA, SERIES_KEYS
 from kbpulse.plans import drilldown, summary
 from kbpulse.streaming import jobs as streaming
+from kbpulse.streaming.merged import MergedTable
 from kbpulse.streaming.store import VersionedStore
 from tests.compare import assert_same, duck
 
@@ -109,6 +112,47 @@ def test_merged_table_reads_requested_keys(spark, odd):
     assert sorted(map(repr, got)) == sorted(map(repr, want.where(want.account_id.isin(ids)).collect()))
 
 
+def _bucket_folders(root):
+    return {(v, b) for v in os.listdir(root) if v.startswith("version=") for b in os.listdir(os.path.join(root, v)) if b.startswith("_bucket=")}
+
+
+def _readings(ids, value, day):
+    return [(i, 1, "m", value, None, dt.datetime(2025, 1, day)) for i in ids]
+
+
+def test_buckets_grow_with_the_table(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="merged-"), "t")
+    table = MergedTable(spark, root, SERIES_KEYS, rank_order, METRICS_SCHEMA, bucket_by=["account_id"], buckets=2, bucket_rows=50)
+    want = {}
+    for batch_id, (ids, value) in enumerate([(range(40), 1.0), (range(20, 900), 2.0), ([5, 6], 3.0), ([5], 4.0), (range(850, 1000), 5.0)]):
+        rows = spark.createDataFrame(_readings(ids, value, batch_id + 1), METRICS_SCHEMA_TEXT)
+        want |= dict.fromkeys(ids, value)
+        for _ in range(2):  # a batch may be run again
+            table.merge(batch_id, rows)
+            assert {r.account_id: r.value_amount for r in table.current().collect()} == want
+    few = table.current(restrict=spark.createDataFrame([(5,), (999,), (5000,)], "account_id long"))
+    assert {(r.account_id, r.value_amount) for r in few.collect()} == {(5, 4.0), (999, 5.0)}
+    folders = _bucket_folders(root)
+    assert len({b for v, b in folders if v == "version=3"}) <= 1 and len({b for _, b in folders}) > 16
+
+
+def test_replaced_buckets_are_removed_one_batch_later(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="merged-"), "t")
+    table = streaming.latest_table(spark, root)
+    rows = [spark.createDataFrame(_readings([1], float(day), day), METRICS_SCHEMA_TEXT) for day in range(1, 6)]
+    table.merge(0, rows[0])
+    table.merge(1, rows[1])
+    assert {v for v, _ in _bucket_folders(root)} == {"version=0", "version=1"}
+    table.merge(2, rows[2])
+    assert {v for v, _ in _bucket_folders(root)} == {"version=1", "version=2"}
+    # Another run leaves what it did not write.
+    restarted = streaming.latest_table(spark, root)
+    restarted.merge(3, rows[3])
+    restarted.merge(4, rows[4])
+    assert {v for v, _ in _bucket_folders(root)} == {"version=1", "version=2", "version=3", "version=4"}
+    assert [r.value_amount for r in restarted.current().collect()] == [5.0]
+
+
 def test_old_files_are_read_after_a_restart(spark, odd):
     names = ["streaming_latest_metrics", "latest_state_merge", "streaming_daily_close", "streaming_account_summary", "streaming_quality_counts"]
     sql = [summary.STREAMING_LATEST_METRICS_SQL, summary.LATEST_STATE_MERGE_SQL, drilldown.STREAMING_DAILY_CLOSE_SQL, summary.STREAMING_ACCOUNT_SUMMARY_SQL, summary.STREAMING_QUALITY_COUNTS_SQL]
