@@ -27,11 +27,13 @@ def duplicate_readings(metrics: DataFrame) -> DataFrame:
 def key_conflicts(metrics: DataFrame) -> DataFrame:
     """Documented keys (account, brand, metric, time) carrying two or more
     distinct readings."""
-    distinct = metrics.select(*READING_COLUMNS).distinct()
+    key = ["account_id", "brand_id", "metric_id", "created_at"]
+    # Equal readings have equal keys: dealt by key, the history moves once for both steps.
+    distinct = metrics.select(*READING_COLUMNS).repartition(*key).distinct()
     v = F.col("value_amount")
     usable = F.when(~F.isnan(v), v)
     return (
-        distinct.groupBy("account_id", "brand_id", "metric_id", "created_at")
+        distinct.groupBy(*key)
         .agg(
             F.count(F.lit(1)).alias("distinct_rows"),
             F.min(usable).alias("min_value"),
