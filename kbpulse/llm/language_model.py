@@ -244,11 +244,12 @@ def string_scores(counts: DataFrame, block_strings: int = BLOCK_STRINGS) -> Data
 def text_scores(chunks: DataFrame, counts: DataFrame, block_strings: int = BLOCK_STRINGS) -> DataFrame:
     """The documents of ``chunks`` with ``score``, the log10 probability of each whole text (a null text is empty).
 
-    ``counts`` are those of ``chunk_counts``.
+    ``counts`` are those of ``chunk_counts``. Repeated rows are scored one by one.
+    Other columns stay as they are, but for one that is named ``score``: it is replaced.
     """
     asked = counts.where("not word")
     answers = asked.select("_chunk", "key").join(string_scores(asked, block_strings), "key")
-    schema = chunks.drop("_learns", "_chunk").withColumn("score", F.lit(0.0)).schema
+    schema = chunks.drop("_learns", "_chunk", "score").withColumn("score", F.lit(0.0)).schema
     names = schema.names[:-1]
 
     def add_up(texts: pa.Table, known: pa.Table) -> pa.Table:
@@ -272,9 +273,11 @@ def word_scores(documents: DataFrame, counts: DataFrame, frequent_words: int = F
     Adds ``n_tokens`` (words and one end), ``n_known`` (those seen in training),
     ``train_tokens`` and ``base_score``, the sum of log10 of add-one smoothed word
     frequencies. The most frequent words are looked up in the tasks; the others,
-    none of which has many rows, meet their counts in a join.
+    none of which has many rows, meet their counts in a join. A null text is an empty
+    one, repeated rows are scored one by one, and columns with the added names are replaced.
     """
     spark = documents.sparkSession
+    documents = documents.drop("n_tokens", "n_known", "train_tokens", "base_score")
     words = saved(counts.where("word").groupBy("key").agg(F.sum("count").alias("count")), "language-model")
     total, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     texts = counts.where("not word").where(F.col("key").bitwiseAND(F.lit(255)) == END).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
@@ -298,13 +301,13 @@ def word_scores(documents: DataFrame, counts: DataFrame, frequent_words: int = F
             columns += [pa.ListArray.from_arrays(pa.array(rare[found.starts], pa.int32()), pa.array(hashes[~known]))]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    schema = documents.drop("text").selectExpr("*", "0L n_tokens", "0L n_known", "0D base_score", "array(0L) rare").schema
+    schema = documents.drop("text").selectExpr("*", "0L n_tokens", "0L n_known", "0D base_score", "array(0L) _rare").schema
     rows = saved(documents.mapInArrow(look_up, schema).withColumn("_row", F.monotonically_increasing_id()), "language-model")
-    asked = rows.select("_row", F.explode("rare").alias("key"))
+    asked = rows.select("_row", F.explode("_rare").alias("key"))
     found = asked.join(words, "key").groupBy("_row").agg(F.count("*").alias("_known"), F.sum(F.log10(F.col("count") + 1)).alias("_score"))
     base = F.col("base_score") + F.coalesce("_score", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(total + kinds + 1)))
     added = {"n_known": F.col("n_known") + F.coalesce("_known", F.lit(0)), "base_score": base, "train_tokens": F.lit(total).cast("long")}
-    return rows.join(found, "_row", "left").withColumns(added).drop("_row", "_known", "_score", "rare")
+    return rows.join(found, "_row", "left").withColumns(added).drop("_row", "_known", "_score", "_rare")
 
 
 def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,3 +58,18 @@ def test_nothing_to_learn_from(spark):
     counts = chunk_counts(chunks)
     assert text_scores(chunks, counts).first().score == pytest.approx(-3 * math.log10(256))
     assert word_scores(documents, counts).first().base_score == pytest.approx(0)
+
+
+def test_columns_named_like_results_are_replaced(spark):
+    plain = spark.createDataFrame([(k, t) for k, t in enumerate([*TEXTS, "cat"])], "doc_id long, text string")
+    clashing = plain.selectExpr("'x' score", "doc_id", "'y' n_tokens", "text", "'z' base_score", "7 train_tokens", "true n_known", "'kept' rare")
+    found = []
+    for documents in (plain, clashing):
+        chunks = in_chunks(documents, F.lit(True))
+        counts = chunk_counts(chunks)
+        scored = word_scores(text_scores(chunks, counts), counts)
+        found.append({r.doc_id: (r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in scored.collect()})
+    assert found[0].keys() == found[1].keys()
+    for doc_id, values in found[0].items():
+        assert values == pytest.approx(found[1][doc_id])
+    assert {r.rare for r in scored.collect()} == {"kept"}
