@@ -14,6 +14,9 @@ from kbpulse.model import CATALOGUE_IDS, SERIES_KEYS
 from kbpulse.operators.readings import clean_readings, daily_close, readings_as_of, top_per_group, window_start
 from kbpulse.plans import sqltext
 
+#: Readings of the history for each further task that spreads scores over days.
+READINGS_PER_TASK = 100_000
+
 
 def _date(d: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(d) if isinstance(d, str) else d
@@ -34,12 +37,15 @@ def forward_filled_daily_scores(metrics: DataFrame, start: dt.date | str, end: d
 
     Readings before ``start`` count for ``start``, so one choice of the newest
     reading per series and day leaves the days on which a series changes. Each
-    lasts until the next one.
+    lasts until the next one. The changes of an account's metric are brought
+    together before they are spread over the days, so that each task holds the
+    days of its own accounts only. There are more tasks for a longer history.
     """
     start, end = _date(start), _date(end)
     rows = metrics.where(F.col("metric_id").isin(*CATALOGUE_IDS) & (F.col("created_at") < window_start(end + dt.timedelta(days=1), 0)))
+    parts = 16 + metrics.count() // READINGS_PER_TASK
     days = clean_readings(rows).withColumn("metric_date", F.greatest(F.to_date("created_at"), F.lit(start)))
-    points = top_per_group(days, [*SERIES_KEYS, "metric_date"], rank_order())
+    points = top_per_group(days, [*SERIES_KEYS, "metric_date"], rank_order()).repartition(parts, "account_id", "metric_id")
     following = F.lead("metric_date").over(Window.partitionBy(*SERIES_KEYS).orderBy("metric_date"))
     until = F.coalesce(F.date_sub(following, 1), F.lit(end))
     carried = points.withColumn("_until", until).select(
