@@ -19,6 +19,8 @@ from kbpulse.operators.readings import clean_readings
 from kbpulse.sources.tables import read_checked, region_table
 
 FILES_PER_DAY = 8
+#: Readings for each further file of the clean table, and task that sorts them.
+READINGS_PER_FILE = 500_000
 METRIC_KEY_COLUMNS = ("account_id", "brand_id", "metric_id", "created_at")
 
 
@@ -47,7 +49,7 @@ def ingest_metrics(spark: SparkSession, data_dir: str, region: str, out_dir: str
     valid = (
         rows.where(F.col("_reason") == "")
         .drop("_reason")
-        .repartitionByRange(*METRIC_KEY_COLUMNS)
+        .repartitionByRange(16 + raw.count() // READINGS_PER_FILE, *METRIC_KEY_COLUMNS)
         .distinct()
         .sortWithinPartitions("account_id", "brand_id", "metric_id", "created_at")
     )

@@ -134,3 +134,8 @@ def test_snapshot_rows_without_date_are_quarantined(spark):
     assert [(r.account_id, r.reason) for r in quarantined] == [(2, "null snapshot_date")]
     days = sorted(f for f in os.listdir(os.path.join(out, "account_snapshot")) if f.startswith("snapshot_date="))
     assert days == ["snapshot_date=2025-01-01", "snapshot_date=2025-01-02"]
+
+
+def test_longer_histories_are_ingested_in_more_files(spark, sf001, monkeypatch):
+    monkeypatch.setattr(ingest, "READINGS_PER_FILE", 1000)
+    assert len(jobs.metrics_ingest(spark, sf001, out_dir=_tmp("files")).inputFiles()) > 40
