@@ -101,3 +101,10 @@ def test_clustering_degenerate_inputs(spark):
     few = spark.createDataFrame([(1, 10.0, None, 5.0, 100.0), (2, 90.0, None, 95.0, None)], schema)
     seg = {r.account_id: r.segment for r in estimates.account_clustering(few, k=4).collect()}
     assert seg == {1: 0, 2: 1}
+
+
+def test_backtest_gathers_each_series_once(spark, sf001, capsys):
+    jobs.score_forecast_backtest(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    # One shuffle for the closes, one for the series, one for the result.
+    assert plan.count("Exchange ") == 3 and "Join" not in plan
