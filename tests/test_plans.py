@@ -61,3 +61,10 @@ PYTHON_ALLOWED = {"customer_changes"}
 def test_no_python_evaluation(spark, sf001, name):
     p = plan(getattr(jobs, name)(spark, sf001))
     assert "EvalPython" not in p and "PythonUDF" not in p
+
+
+@pytest.mark.parametrize("name", ["forward_filled_daily_scores", "threshold_notifications"])
+def test_scores_are_not_shuffled_once_spread_over_days(spark, sf001, capsys, name):
+    getattr(jobs, name)(spark, sf001).explain()
+    plan = capsys.readouterr().out  # from the result down to the scan
+    assert "Generate" in plan.split("Exchange ")[0]
