@@ -45,7 +45,8 @@ def forward_filled_daily_scores(metrics: DataFrame, start: dt.date | str, end: d
     rows = metrics.where(F.col("metric_id").isin(*CATALOGUE_IDS) & (F.col("created_at") < window_start(end + dt.timedelta(days=1), 0)))
     parts = 16 + metrics.count() // READINGS_PER_TASK
     days = clean_readings(rows).withColumn("metric_date", F.greatest(F.to_date("created_at"), F.lit(start)))
-    points = top_per_group(days, [*SERIES_KEYS, "metric_date"], rank_order()).repartition(parts, "account_id", "metric_id")
+    changes = top_per_group(days.repartition(parts, *SERIES_KEYS), [*SERIES_KEYS, "metric_date"], rank_order())
+    points = changes.repartition(parts, "account_id", "metric_id")
     following = F.lead("metric_date").over(Window.partitionBy(*SERIES_KEYS).orderBy("metric_date"))
     until = F.coalesce(F.date_sub(following, 1), F.lit(end))
     carried = points.withColumn("_until", until).select(

@@ -1,9 +1,12 @@
 """Plan shape: filters reach the Parquet scan, top-1 per series is reduced
 before the shuffle, and no query runs Python code in its hot path."""
 
+import re
+
 import pytest
 
 from kbpulse import jobs
+from kbpulse.plans import series
 
 
 def plan(df) -> str:
@@ -68,3 +71,12 @@ def test_scores_are_not_shuffled_once_spread_over_days(spark, sf001, capsys, nam
     getattr(jobs, name)(spark, sf001).explain()
     plan = capsys.readouterr().out  # from the result down to the scan
     assert "Generate" in plan.split("Exchange ")[0]
+
+
+@pytest.mark.parametrize("name,module", [("threshold_notifications", series)])
+def test_every_shuffle_has_more_tasks_for_a_longer_history(spark, sf001, capsys, monkeypatch, name, module):
+    monkeypatch.setattr(module, "READINGS_PER_TASK", 1000)
+    readings = jobs._tables(spark, sf001).metrics("AMER").count()
+    getattr(jobs, name)(spark, sf001).explain()
+    shuffles = re.findall(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)
+    assert set(shuffles) == {str(16 + readings // 1000)}
