@@ -14,6 +14,8 @@ from kbpulse.operators.readings import clean_readings
 from kbpulse.plans.quality import reading_order
 
 CLOSE_KEYS = [*SERIES_KEYS, "metric_date"]
+#: Readings of the history for each further task that replays their arrival.
+READINGS_PER_TASK = 500_000
 
 
 def scoring_outages(region_metrics: dict[str, DataFrame], as_of: dt.date | str, days: int = 90) -> DataFrame:
@@ -62,30 +64,25 @@ def restated_closes(metrics: DataFrame) -> DataFrame:
     ``metrics`` must be a direct file scan, whose file and row positions give the
     order of arrival.
 
-    Each date of a series is first reduced to its close and to the positions of its
-    first and last arrival. These tell when the close was shown and whether anything
-    came later. Only dates with readings on both sides of that moment are looked up
-    in the history again, for the value shown at the time.
+    The readings of a series are brought together once, in more tasks for a longer
+    history. There each reading meets the moment at which its date was shown: the
+    first arrival of any later date. The close among the readings that came before
+    it is the value shown at the time.
     """
-    arrived = clean_readings(reading_order(metrics)).withColumns(
-        {"metric_date": F.to_date("created_at"), "_at": F.struct("_file", "_row")}
+    parts = 16 + metrics.count() // READINGS_PER_TASK
+    arrived = clean_readings(reading_order(metrics)).repartition(parts, *SERIES_KEYS)
+    dated = arrived.withColumns({"metric_date": F.to_date("created_at"), "_at": F.struct("_file", "_row")})
+    later = Window.partitionBy(*SERIES_KEYS).orderBy(F.unix_date("metric_date").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    shown = dated.withColumn("_shown_at", F.min("_at").over(later)).where(F.col("_shown_at").isNotNull())
+    in_time = F.when(F.col("_at") < F.col("_shown_at"), rank_struct())
+    closes = shown.groupBy(*CLOSE_KEYS).agg(F.max(in_time).alias("_shown"), F.max(rank_struct()).alias("_final"))
+    values = closes.select(
+        *CLOSE_KEYS,
+        F.col("_shown").isNull().alias("was_missing"),
+        F.col("_shown.value_amount").alias("shown_value"),
+        F.col("_final.value_amount").alias("final_value"),
     )
-    dates = arrived.groupBy(*CLOSE_KEYS).agg(
-        F.max(rank_struct()).alias("_close"), F.min("_at").alias("_first"), F.max("_at").alias("_last")
-    )
-    later = Window.partitionBy(*SERIES_KEYS).orderBy(F.desc("metric_date")).rowsBetween(Window.unboundedPreceding, -1)
-    shown = dates.withColumn("_shown_at", F.min("_first").over(later)).where(F.col("_last") > F.col("_shown_at"))
-    late = shown.select(
-        *CLOSE_KEYS, (F.col("_first") > F.col("_shown_at")).alias("was_missing"), "_shown_at", F.col("_close.value_amount").alias("final_value")
-    )
-
-    asked = late.where(~F.col("was_missing")).select(*[F.col(k).alias(f"_{k}") for k in CLOSE_KEYS], "_shown_at", "final_value")
-    same_date = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in CLOSE_KEYS]
-    in_time = arrived.join(asked, same_date).where(F.col("_at") < F.col("_shown_at"))
-    known = in_time.groupBy(*CLOSE_KEYS, "final_value").agg(F.max(rank_struct()).alias("_close"))
-    changed = known.select(*CLOSE_KEYS, F.lit(False).alias("was_missing"), F.col("_close.value_amount").alias("shown_value"), "final_value")
-    missing = late.where("was_missing").select(*CLOSE_KEYS, "was_missing", F.lit(None).cast("double").alias("shown_value"), "final_value")
-    return missing.union(changed.where(~F.col("shown_value").eqNullSafe(F.col("final_value"))))
+    return values.where(F.col("was_missing") | ~F.col("shown_value").eqNullSafe(F.col("final_value")))
 
 
 _SCORED = " UNION ".join(

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from kbpulse import jobs
-from kbpulse.plans import series
+from kbpulse.plans import delivery, series
 
 
 def plan(df) -> str:
@@ -73,7 +73,7 @@ def test_scores_are_not_shuffled_once_spread_over_days(spark, sf001, capsys, nam
     assert "Generate" in plan.split("Exchange ")[0]
 
 
-@pytest.mark.parametrize("name,module", [("threshold_notifications", series)])
+@pytest.mark.parametrize("name,module", [("threshold_notifications", series), ("restated_closes", delivery)])
 def test_every_shuffle_has_more_tasks_for_a_longer_history(spark, sf001, capsys, monkeypatch, name, module):
     monkeypatch.setattr(module, "READINGS_PER_TASK", 1000)
     readings = jobs._tables(spark, sf001).metrics("AMER").count()
