@@ -11,7 +11,7 @@ from pyspark.sql.utils import AnalysisException
 
 from kbpulse.functions.columns import rank_order, rank_struct
 from kbpulse.model import ACCOUNT_SUMMARY_COLUMNS, CATALOGUE_IDS, METRICS_SCHEMA, SERIES_KEYS
-from kbpulse.operators.readings import clean_readings, latest_per_series
+from kbpulse.operators.readings import clean_readings, daily_close, latest_per_series
 from kbpulse.operators.rollups import account_rollup, attach_customers
 from kbpulse.operators.snapshots import current_customers
 from kbpulse.streaming.merged import MergedTable
@@ -69,17 +69,16 @@ def stream_latest_metrics(stream: DataFrame, table: MergedTable, checkpoint: str
 
 
 def stream_daily_close(stream: DataFrame, table: MergedTable, checkpoint: str) -> None:
-    """Daily close per series kept in the state store keyed by series and
-    day; a late reading updates an already emitted day when it ranks
-    higher."""
-    keys = [*SERIES_KEYS, "metric_date"]
-    agg = clean_readings(stream).withColumn("metric_date", F.to_date("created_at")).groupBy(*keys).agg(F.max(rank_struct()).alias("_r"))
+    """Daily close per series and day, with ``table`` as the state: each
+    micro-batch merges its own closes into the days that it touches, so a late
+    reading updates an already emitted day when it ranks higher. Kept once, the
+    closes of a long history need no room in executors. Progress is Spark's
+    checkpoint."""
 
-    def sink(updates: DataFrame, batch_id: int) -> None:
-        table.merge(batch_id, _flatten_rank(updates, keys).select(*READING_COLUMNS, "metric_date"))
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch_id, daily_close(clean_readings(batch)).select(*READING_COLUMNS, "metric_date"))
 
-    q = agg.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    _run(q)
+    _run(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def _normal_double(c: str) -> F.Column:

@@ -166,3 +166,9 @@ def test_old_files_are_read_after_a_restart(spark, odd):
         os.utime(os.path.join(aside, late), (time.time() - month, time.time() - month))
         os.rename(os.path.join(aside, late), os.path.join(metrics, late))
         assert_same(getattr(jobs, name)(spark, folder, work_dir=work), duck(odd, text))
+
+
+def test_daily_closes_are_kept_once(spark, odd, tmp_path):
+    jobs.streaming_daily_close(spark, odd, work_dir=str(tmp_path)).collect()
+    assert {"offsets", "commits"} <= set(os.listdir(tmp_path / "checkpoint"))
+    assert "state" not in os.listdir(tmp_path / "checkpoint")
